@@ -66,10 +66,12 @@ def _bucket(score: str, buckets: int, lo: float, hi: float) -> Column:
 
 
 def sum_before(counts: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
-               buckets: int = PREFIX_BUCKETS, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
-    """Adds ``<v>_before``: the sum of ``v`` over rows of the same group with a smaller ``order``.
+               buckets: int = PREFIX_BUCKETS, lo: float = 0.0, hi: float = 1.0,
+               tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Adds ``<v>_before``: the sum of ``v`` over rows of the same group that come earlier.
 
-    ``counts`` must hold one row per (group, order value). Rows are placed in
+    Rows are ordered by ``order`` then ``tiebreak``; ``counts`` must hold one row per
+    (group, order, tiebreak) value. Rows are placed in
     fixed-width buckets of ``[lo, hi]`` (values outside go to the end buckets); bucket
     totals are accumulated per group, then rows within each bucket, so no task sorts
     more than one bucket.
@@ -79,7 +81,7 @@ def sum_before(counts: DataFrame, groups: Sequence[str], order: str, values: Seq
     earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_bt_{v}").over(earlier), F.lit(0)).alias(f"_bp_{v}")
                                              for v in values])
-    inner = Window.partitionBy(*groups, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*groups, "_b").orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     joined = tagged.join(totals, [*groups, "_b"])
     return joined.select(
         *counts.columns,
