@@ -146,6 +146,15 @@ def housing_drop_nulls(spark: SparkSession, source_dir: str, output_path: str |
     return spark.read.schema(rows.schema).options(header="true", escape='"').csv(path)
 
 
+def housing_value_by_proximity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """House value and income summary per proximity category (repeated rows count once)."""
+    rows = housing(spark, source_dir).dropDuplicates([KEY])
+    income = F.when(~F.isnan("median_income"), F.col("median_income"))
+    return rows.groupBy("proximity").agg(
+        F.count("*").alias("blocks"), F.avg(LABEL).alias("mean_value"), F.min(LABEL).alias("min_value"),
+        F.max(LABEL).alias("max_value"), F.avg(income).alias("mean_income"))
+
+
 # Reference SQL (DuckDB dialect) for the housing jobs with exactly stated results.
 _COMPLETE_SQL = """SELECT DISTINCT * FROM housing WHERE COLUMNS(*) IS NOT NULL
   AND NOT isnan(longitude) AND NOT isnan(latitude) AND NOT isnan(median_age) AND NOT isnan(rooms)
@@ -223,3 +232,10 @@ SELECT * FROM housing WHERE COLUMNS(*) IS NOT NULL
   AND NOT isnan(bedrooms) AND NOT isnan(population) AND NOT isnan(households) AND NOT isnan(median_income)
   AND NOT isnan(median_house_value)
 """
+
+HOUSING_VALUE_BY_PROXIMITY_SQL = """
+SELECT proximity, CAST(count(*) AS BIGINT) AS blocks, avg(median_house_value) AS mean_value,
+       min(median_house_value) AS min_value, max(median_house_value) AS max_value,
+       avg(median_income) FILTER (WHERE NOT isnan(median_income)) AS mean_income
+FROM (SELECT DISTINCT * FROM housing) GROUP BY proximity
+"""
