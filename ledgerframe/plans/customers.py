@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.columns import hash_uniform, normalize_postal_code, one_hot_fixed
+from ledgerframe.functions.columns import hash_uniform, normalize_postal_code, one_hot_fixed, row_content_key
 from ledgerframe.operators import profile
 from ledgerframe.operators.relational import top_n_per_group, union_aligned
 from ledgerframe.session import broadcast_if_small, fresh_path
@@ -198,6 +198,31 @@ def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.correlation_matrix(read_table(spark, source_dir, "customer_wide"), FEATURES + ["target"])
 
 
+CONTENT_COLUMNS = ["postal_code", "n1", "n2", "n3", "n4"]
+
+
+def with_surrogate_keys(df: DataFrame, cols=CONTENT_COLUMNS, name: str = "row_key",
+                        check_collisions: bool = True) -> DataFrame:
+    """Adds a non-negative 63-bit key derived from the values of ``cols``.
+
+    Equal contents get equal keys on any run or machine. With ``check_collisions``,
+    one aggregation keyed by the new key verifies that no two distinct contents share
+    a key, and raises if they do.
+    """
+    keyed = df.withColumn(name, row_content_key(cols))
+    if check_collisions:
+        clashes = (keyed.groupBy(name).agg(F.count_distinct(F.struct(*cols)).alias("_contents"))
+                   .where(F.col("_contents") > 1).limit(1).count())
+        if clashes:
+            raise ValueError(f"surrogate key collision among distinct contents of {list(cols)}")
+    return keyed
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every wide-table row keyed by a 63-bit integer derived from its content."""
+    return with_surrogate_keys(read_table(spark, source_dir, "customer_wide"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _NORM_SQL = ("CASE WHEN length(trim(postal_code)) < 4 THEN lpad(trim(postal_code), 4, '0') "
              "ELSE trim(postal_code) END")

@@ -155,3 +155,24 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
     """
     return spark.read.jdbc(url=url, table=table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions, properties=dict(properties or {}))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, partitions: int = 4,
+                    properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Reads a database table over JDBC in ``partitions`` parallel slices of a numeric key form.
+
+    ``key`` is a column (quoted as the database needs) whose values are numeric text,
+    such as zero-padded codes; slices are ranges of its integer value, so the text
+    keeps its leading zeros. The key's bounds are fetched first with one small query;
+    rows whose key is not numeric land in the first slice, so every row is read once.
+    """
+    props = dict(properties or {})
+    numeric = f"CAST(CAST({key} AS VARCHAR(64)) AS BIGINT)"
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({numeric}) AS lo, MAX({numeric}) AS hi FROM {table}) AS b",
+                             properties=props).first()
+    source = f"(SELECT t.*, {numeric} AS slice_key FROM {table} t) AS s"
+    if bounds is None or bounds[0] is None:
+        return spark.read.jdbc(url, source, properties=props).drop("slice_key")
+    lo, hi = int(bounds[0]), int(bounds[1])
+    df = read_jdbc(spark, url, source, "slice_key", lo, hi + 1, max(1, partitions), props)
+    return df.drop("slice_key")
