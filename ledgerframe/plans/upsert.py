@@ -4,7 +4,7 @@ Layout of a target folder::
 
     target/batches/batch=<k>/   rows of batch k, written whole by one Spark job
     target/_commits/            one small JSON row per finished batch
-    target/current/             the merged table after the last run (rebuilt from batches)
+    target/snapshots/<id>/      the merged table as of one run (rebuilt from batches)
 
 A batch counts as done only once its commit row exists. A run that stops between
 the data write and the commit replays that batch, overwriting exactly its own folder,
@@ -15,6 +15,7 @@ shuffle keyed by the merge key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -51,29 +52,28 @@ def range_batches(df: DataFrame, order_col: str, batches: int) -> Column:
 
 
 def write_batches(spark: SparkSession, source: DataFrame, target: str, batch_col: Column, batches: int,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None,
                   max_records_per_file: int | None = None) -> list[int]:
-    """Writes each not-yet-committed batch to its own folder, then commits it.
+    """Writes every not-yet-committed batch to its own folder, then commits them.
 
-    Returns the batch numbers written in this run (already committed ones are skipped).
+    All pending batches go out in one job (one scan of the source), partitioned by
+    batch number with dynamic partition overwrite, so a replay replaces exactly the
+    folders of uncommitted batches and never touches committed ones. Returns the
+    batch numbers committed by this run.
     """
     done = committed_batches(spark, target)
-    tagged = source.withColumn("_batch", batch_col)
-    written = []
-    for k in range(batches):
-        if k in done:
-            continue
-        part = tagged.where(F.col("_batch") == k).drop("_batch")
-        if prepare is not None:
-            part = prepare(part)
-        writer = part.write.mode("overwrite")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-        writer.parquet(f"{target}/batches/batch={k}")
-        n = spark.read.parquet(f"{target}/batches/batch={k}").count()
-        record_commit(spark, target, k, n)
-        written.append(k)
-    return written
+    pending = [k for k in range(batches) if k not in done]
+    if not pending:
+        return []
+    rows = source.withColumn("batch", batch_col).where(F.col("batch").isin(pending))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.parquet(f"{target}/batches")
+    counts = {r.batch: r["count"] for r in spark.read.parquet(f"{target}/batches")
+              .where(F.col("batch").isin(pending)).groupBy("batch").count().collect()}
+    for k in pending:
+        record_commit(spark, target, k, int(counts.get(k, 0)))
+    return pending
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
@@ -81,8 +81,7 @@ def read_batches(spark: SparkSession, target: str) -> DataFrame:
     done = sorted(committed_batches(spark, target))
     if not done:
         raise ValueError(f"no committed batches under {target}")
-    paths = [f"{target}/batches/batch={k}" for k in done]
-    return spark.read.option("basePath", f"{target}/batches").parquet(*paths).drop("batch")
+    return spark.read.parquet(f"{target}/batches").where(F.col("batch").isin(done)).drop("batch")
 
 
 def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str,
@@ -91,14 +90,16 @@ def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str
     """Merges ``source`` into ``target`` batch by batch and returns the merged table.
 
     ``merge(None, rows)`` must reduce any rows to one per ``key``; it is applied to
-    each batch before its write and to all committed batches when the merged table is
-    rebuilt, so replays and re-batching give the same result.
+    all committed batch rows when the merged table is rebuilt, so replays and
+    re-batching give the same result.
     """
     if order_col is not None:
         batch_col = range_batches(source, order_col, batches)
     else:
         batch_col = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
-    write_batches(spark, source, target, batch_col, batches, prepare=lambda part: merge(None, part))
+    write_batches(spark, source, target, batch_col, batches)
     merged = merge(None, read_batches(spark, target))
-    merged.write.mode("overwrite").parquet(f"{target}/current")
-    return spark.read.parquet(f"{target}/current")
+    # Each run publishes a new snapshot folder, so readers of an earlier snapshot keep working.
+    snapshot = f"{target}/snapshots/{uuid.uuid4().hex}"
+    merged.write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
