@@ -67,25 +67,30 @@ def _bucket(score: str, buckets: int, lo: float, hi: float) -> Column:
 
 def sum_before(counts: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
                buckets: int = PREFIX_BUCKETS, lo: float = 0.0, hi: float = 1.0,
-               tiebreak: Sequence[str] = ()) -> DataFrame:
+               tiebreak: Sequence[str] = (), totals: bool = False) -> DataFrame:
     """Adds ``<v>_before``: the sum of ``v`` over rows of the same group that come earlier.
 
     Rows are ordered by ``order`` then ``tiebreak``; ``counts`` must hold one row per
     (group, order, tiebreak) value. Rows are placed in
     fixed-width buckets of ``[lo, hi]`` (values outside go to the end buckets); bucket
     totals are accumulated per group, then rows within each bucket, so no task sorts
-    more than one bucket.
+    more than one bucket. With ``totals``, also adds ``<v>_total``, the group's sum,
+    taken from the same bucket table.
     """
     tagged = counts.withColumn("_b", _bucket(order, buckets, lo, hi))
-    totals = tagged.groupBy(*groups, "_b").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    per_bucket = tagged.groupBy(*groups, "_b").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
     earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_bt_{v}").over(earlier), F.lit(0)).alias(f"_bp_{v}")
-                                             for v in values])
+    whole = Window.partitionBy(*groups)
+    prefix = [F.coalesce(F.sum(f"_bt_{v}").over(earlier), F.lit(0)).alias(f"_bp_{v}") for v in values]
+    if totals:
+        prefix += [F.sum(f"_bt_{v}").over(whole).alias(f"{v}_total") for v in values]
+    per_bucket = per_bucket.select(*groups, "_b", *prefix)
     inner = Window.partitionBy(*groups, "_b").orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
-    joined = tagged.join(totals, [*groups, "_b"])
+    joined = tagged.join(per_bucket, [*groups, "_b"])
     return joined.select(
         *counts.columns,
-        *[(F.col(f"_bp_{v}") + F.coalesce(F.sum(v).over(inner), F.lit(0))).alias(f"{v}_before") for v in values])
+        *[(F.col(f"_bp_{v}") + F.coalesce(F.sum(v).over(inner), F.lit(0))).alias(f"{v}_before") for v in values],
+        *([F.col(f"{v}_total") for v in values] if totals else []))
 
 
 def score_label_counts(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -125,14 +130,9 @@ def roc_auc_binned(df: DataFrame, groups: Sequence[str], score: str = "proba", l
     one bin are treated as tied. A heavily repeated score stays whole in one bin, so
     the error comes only from pairs of different scores sharing a bin.
     """
-    if not groups:
-        whole = roc_auc_binned(df.withColumn("_all", F.lit(0)), ["_all"], score, label, bins, lo, hi)
-        return whole.drop("_all")
     counts = score_label_counts(df, groups, score, label).withColumn("_rows", F.col("pos") + F.col("neg"))
-    with_before = sum_before(counts, groups, score, ["_rows"], lo=lo, hi=hi)
-    totals = counts.groupBy(*groups).agg(F.sum("_rows").alias("_total"))
-    joined = with_before.join(totals, list(groups))
-    binned = joined.withColumn("_bin", F.floor(F.col("_rows_before") * bins / F.col("_total")).cast("int"))
+    with_before = sum_before(counts, groups, score, ["_rows"], lo=lo, hi=hi, totals=True)
+    binned = with_before.withColumn("_bin", F.floor(F.col("_rows_before") * bins / F.col("_rows_total")).cast("int"))
     per_bin = binned.groupBy(*groups, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     return _auc_from_counts(per_bin, groups, "_bin", buckets=1, lo=0.0, hi=float(bins))
 

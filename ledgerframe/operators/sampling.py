@@ -44,15 +44,14 @@ def exact_split(df: DataFrame, key: str, seed: int = 42, test_fraction: float =
     table) are accumulated across buckets.
     """
     u = hash_uniform(seed, F.col(key))
-    rows = df.withColumns({"_u": u, "_one": F.lit(1), "_all": F.lit(0)})
-    ranked = sum_before(rows, ["_all"], "_u", ["_one"], buckets=RANK_BUCKETS, tiebreak=[key])
-    totals = rows.groupBy("_all").agg(F.count("*").alias("_n"))
-    joined = ranked.join(totals, "_all")
+    rows = df.withColumns({"_u": u, "_one": F.lit(1)})
+    ranked = sum_before(rows, [], "_u", ["_one"], buckets=RANK_BUCKETS, tiebreak=[key], totals=True)
+    joined = ranked.withColumnRenamed("_one_total", "_n")
     # ceil(n * fraction) in exact integer arithmetic (0.3 * 10 is 3.0000000000000004 in floating point).
     frac = Fraction(str(test_fraction))
     k = F.expr(f"(_n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
     out = joined.withColumn("split", F.when(F.col("_one_before") < k, "test").otherwise("train"))
-    return out.drop("_u", "_one", "_all", "_one_before", "_n")
+    return out.drop("_u", "_one", "_one_before", "_n")
 
 
 def expected_test_rows(n: int, test_fraction: float) -> int:

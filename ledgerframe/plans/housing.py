@@ -69,15 +69,18 @@ def regression_report(spark: SparkSession, source_dir: str, test_fraction: float
     rows = complete_rows(spark, source_dir).withColumn("split", split_label(KEY, SEED, test_fraction))
     with persisted(rows) as kept:
         model = least_squares_pipeline().fit(kept.where(F.col("split") == "train"))
-        test = model.transform(kept.where(F.col("split") == "test")).withColumn("_all", F.lit(0))
-        errors = metrics.regression_metrics(test, ["_all"], LABEL).drop("n")
-        counts = kept.withColumn("_all", F.lit(0)).groupBy("_all").agg(
-            F.count_if(F.col("split") == "train").alias("n_train"),
-            F.count_if(F.col("split") == "test").alias("n_test"))
-        report = counts.join(errors, "_all", "left").drop("_all")
-        path = fresh_path(spark, "regression_report")
-        report.write.parquet(path)
-    return spark.read.parquet(path)
+        test = model.transform(kept.where(F.col("split") == "test"))
+        errors = metrics.regression_metrics(test, [], LABEL).first()
+        counts = kept.agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                          F.count_if(F.col("split") == "test").alias("n_test")).first()
+    report = (counts.n_train, counts.n_test) + ((errors.mse, errors.mae, errors.rmse, errors.r2) if errors
+                                                else (None, None, None, None))
+    return spark.createDataFrame([report], REGRESSION_REPORT_SCHEMA)
+
+
+REGRESSION_REPORT_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),
+                                       StructField("mse", DoubleType()), StructField("mae", DoubleType()),
+                                       StructField("rmse", DoubleType()), StructField("r2", DoubleType())])
 
 
 def exact_split_housing(spark: SparkSession, source_dir: str, test_fraction: float = 0.3) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from ledgerframe.functions.columns import class_probability, hash_uniform, incentive_tier
 from ledgerframe.operators import metrics
@@ -100,22 +100,32 @@ def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+CLASSIFICATION_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),
+                                    StructField("accuracy", DoubleType()), StructField("f1", DoubleType()),
+                                    StructField("auc", DoubleType())])
+
+
+def _scalar(df: DataFrame, col: str):
+    row = df.first()
+    return None if row is None else row[col]
+
+
 def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """80/20 split, logistic fit on train, holdout accuracy, weighted F1 and exact AUC."""
+    """80/20 split, logistic fit on train, holdout accuracy, weighted F1 and exact AUC.
+
+    Each metric is one distributed aggregation over the holdout; only its scalar
+    result comes back to build the one-row report.
+    """
     rows = wide_split(spark, source_dir)
     with persisted(rows) as kept:
         model = logistic_pipeline().fit(kept.where(F.col("split") == "train"))
-        test = with_proba(model.transform(kept.where(F.col("split") == "test"))).withColumn("_all", F.lit(0))
-        counts = kept.withColumn("_all", F.lit(0)).groupBy("_all").agg(
-            F.count_if(F.col("split") == "train").alias("n_train"),
-            F.count_if(F.col("split") == "test").alias("n_test"))
-        acc = metrics.accuracy(test, ["_all"], LABEL).select("_all", "accuracy")
-        f1 = metrics.weighted_f1(test, ["_all"], LABEL)
-        auc = metrics.roc_auc(test, ["_all"], "proba", LABEL)
-        report = counts.join(acc, "_all", "left").join(f1, "_all", "left").join(auc, "_all", "left").drop("_all")
-        path = fresh_path(spark, "classification_report")
-        report.write.parquet(path)
-    return spark.read.parquet(path)
+        test = with_proba(model.transform(kept.where(F.col("split") == "test")))
+        counts = kept.agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                          F.count_if(F.col("split") == "test").alias("n_test")).first()
+        report = (counts.n_train, counts.n_test, _scalar(metrics.accuracy(test, [], LABEL), "accuracy"),
+                  _scalar(metrics.weighted_f1(test, [], LABEL), "f1"),
+                  _scalar(metrics.roc_auc(test, [], "proba", LABEL), "auc"))
+    return spark.createDataFrame([report], CLASSIFICATION_SCHEMA)
 
 
 def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,10 +194,13 @@ def cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     best = logistic_pipeline(reg, net)
     best.getStages()[1].setMaxIter(100).setTol(1e-6)
     model = best.fit(rows.where(F.col("split") == "train"))
-    test = with_proba(model.transform(rows.where(F.col("split") == "test"))).withColumn("_all", F.lit(0))
-    auc = metrics.roc_auc(test, ["_all"], "proba", LABEL)
-    return auc.select(F.lit(reg).alias("reg_param"), F.lit(net).alias("elastic_net"),
-                      F.lit(cv_auc).alias("cv_auc"), F.col("auc").alias("test_auc"))
+    test = with_proba(model.transform(rows.where(F.col("split") == "test")))
+    test_auc = _scalar(metrics.roc_auc(test, [], "proba", LABEL), "auc")
+    return spark.createDataFrame([(float(reg), float(net), float(cv_auc), test_auc)], CROSS_VALIDATION_SCHEMA)
+
+
+CROSS_VALIDATION_SCHEMA = StructType([StructField("reg_param", DoubleType()), StructField("elastic_net", DoubleType()),
+                                      StructField("cv_auc", DoubleType()), StructField("test_auc", DoubleType())])
 
 
 def default_model_path(spark: SparkSession) -> str:
@@ -220,15 +233,15 @@ def churn_training(spark: SparkSession, source_dir: str, model_path: str | None
     with persisted(rows) as kept:
         train_churn_forest(kept, path)
         reloaded = PipelineModel.load(path)
-        scored = with_proba(reloaded.transform(kept)).withColumn("_all", F.lit(0))
-        auc = metrics.roc_auc(scored, ["_all"], "proba", LABEL)
-        n = kept.withColumn("_all", F.lit(0)).groupBy("_all").agg(F.count("*").alias("n_rows"))
-        report = n.join(auc, "_all", "left").select(
-            "n_rows", F.lit(FOREST["numTrees"]).alias("n_trees"), F.lit(FOREST["maxDepth"]).alias("max_depth"),
-            F.col("auc").alias("train_auc"))
-        out = fresh_path(spark, "churn_training_report")
-        report.write.parquet(out)
-    return spark.read.parquet(out)
+        scored = with_proba(reloaded.transform(kept))
+        train_auc = _scalar(metrics.roc_auc(scored, [], "proba", LABEL), "auc")
+        n_rows = kept.count()
+    report = (n_rows, FOREST["numTrees"], FOREST["maxDepth"], train_auc)
+    return spark.createDataFrame([report], TRAINING_SCHEMA)
+
+
+TRAINING_SCHEMA = StructType([StructField("n_rows", LongType()), StructField("n_trees", IntegerType()),
+                              StructField("max_depth", IntegerType()), StructField("train_auc", DoubleType())])
 
 
 def load_or_train(spark: SparkSession, source_dir: str, model_path: str) -> PipelineModel:

@@ -99,14 +99,16 @@ def number_rows(rows: DataFrame) -> DataFrame:
         "_pid", "_mono", "_first", "_offset")
 
 
-def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_rows: int = 10_000) -> None:
+def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_rows: int = 10_000,
+                      max_batches: int | None = None) -> None:
     """Splits rows into the three customer tables and appends them batch by batch.
 
     Rows are numbered once and staged as a table (so a restart sees the same
     batches), then cut into batches of at most ``batch_rows`` rows. Each batch writes
     all three tables under fresh folders, at most ``batch_rows`` rows per file, then
     records a commit; a restarted run skips committed batches and rewrites an
-    unfinished one whole.
+    unfinished one whole. ``max_batches`` caps the batches written by one call (a run
+    may stop early and continue later).
     """
     staged_path = f"{target}/_staged"
     done = committed_batches(spark, target)
@@ -116,9 +118,8 @@ def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_r
         staged.drop("_row").write.mode("overwrite").partitionBy("_batch").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     n_batches = staged.agg(F.max("_batch")).first()[0]
-    for k in range(0 if n_batches is None else n_batches + 1):
-        if k in done:
-            continue
+    pending = [k for k in range(0 if n_batches is None else n_batches + 1) if k not in done]
+    for k in pending[:max_batches]:
         part = spark.read.parquet(f"{staged_path}/_batch={k}")
         for name, frame in split_table(part, UPLOAD_TABLES).items():
             (frame.write.mode("overwrite").option("maxRecordsPerFile", str(batch_rows))

@@ -49,9 +49,12 @@ def read_csv_strings(spark: SparkSession, path: str, header_names: Sequence[str]
         first = spark.read.option("header", "false").csv(path).limit(1).collect()
         header_names = [str(v) for v in first[0]] if first else []
     schema = StructType([StructField(n, StringType()) for n in header_names])
+    # An unquoted empty field is null and a quoted one ("") is empty text: the parser
+    # hands unquoted empties over as ``nullValue``, so it is set to a character that
+    # never occurs in text, and quoted empties as ``emptyValue``.
     return (spark.read.schema(schema)
             .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     multiLine="true", escape='"', enforceSchema="true")
+                     multiLine="true", escape='"', enforceSchema="true", nullValue="\u0000", emptyValue="")
             .csv(path))
 
 
