@@ -102,10 +102,12 @@ def score_label_counts(df: DataFrame, groups: Sequence[str], score: str, label:
 
 
 def _auc_from_counts(counts: DataFrame, groups: Sequence[str], order: str, **bucket_args) -> DataFrame:
-    with_before = sum_before(counts, groups, order, ["neg"], **bucket_args)
+    # Group totals come from the bucket table, so both uses of ``counts`` read the same
+    # columns and Spark computes (and shuffles) the per-score counts only once.
+    with_before = sum_before(counts, groups, order, ["neg", "pos"], totals=True, **bucket_args)
     contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + 0.5 * F.col("neg").cast("double"))
     agg = with_before.groupBy(*groups).agg(
-        F.sum(contrib).alias("_wins"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+        F.sum(contrib).alias("_wins"), F.first("pos_total").alias("_p"), F.first("neg_total").alias("_n"))
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                  F.col("_wins") / (F.col("_p").cast("double") * F.col("_n").cast("double")))
     return agg.select(*groups, auc.alias("auc"))

@@ -30,7 +30,7 @@ from ledgerframe.functions.columns import (
     result_letter,
 )
 from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
-from ledgerframe.session import fresh_path
+from ledgerframe.session import ensure_checkpoint_dir, fresh_path
 from ledgerframe.sources.files import read_table, write_parquet
 
 # The feed as delivered: every field text except the ids and the delivery time.
@@ -180,7 +180,7 @@ def division_results_summary(spark: SparkSession, source_dir: str, minimum: int
 def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of each division-season as it stood after every match date.
 
-    Per-team, per-date increments are aggregated first; the team-by-date grid of a
+    Per-team, per-date increments are aggregated first and checkpointed; the team-by-date grid of a
     division-season is an equi-join of its teams with its dates (exactly the output
     rows); running totals are a window per team ordered by date, and places a window
     per division-season and date. All windows run on aggregated rows.
@@ -193,6 +193,10 @@ def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
                   F.sum(F.coalesce("gf", F.lit(0))).cast("long").alias("d_goals"),
                   F.sum(F.coalesce("ga", F.lit(0))).cast("long").alias("d_against"),
                   F.sum("pts").cast("long").alias("d_points")))
+    # The per-day table feeds three consumers; checkpointing it to the shared folder
+    # computes the feed deduplication once and cuts the lineage.
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint()
     teams = daily.select(*GROUP, "Team").distinct()
     dates = daily.select(*GROUP, "match_date").distinct()
     grid = teams.join(dates, list(GROUP))

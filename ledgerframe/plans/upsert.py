@@ -37,7 +37,13 @@ def committed_batches(spark: SparkSession, target: str) -> set[int]:
 
 def record_commit(spark: SparkSession, target: str, batch: int, rows: int) -> None:
     """Appends the commit row of one finished batch."""
-    spark.createDataFrame([(batch, rows)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{target}/_commits")
+    record_commits(spark, target, {batch: rows})
+
+
+def record_commits(spark: SparkSession, target: str, rows_by_batch: dict[int, int]) -> None:
+    """Appends the commit rows of several finished batches as one small file."""
+    rows = [(int(k), int(n)) for k, n in rows_by_batch.items()]
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{target}/_commits")
 
 
 def range_batches(df: DataFrame, order_col: str, batches: int) -> Column:
@@ -71,8 +77,7 @@ def write_batches(spark: SparkSession, source: DataFrame, target: str, batch_col
     writer.parquet(f"{target}/batches")
     counts = {r.batch: r["count"] for r in spark.read.parquet(f"{target}/batches")
               .where(F.col("batch").isin(pending)).groupBy("batch").count().collect()}
-    for k in pending:
-        record_commit(spark, target, k, int(counts.get(k, 0)))
+    record_commits(spark, target, {k: counts.get(k, 0) for k in pending})
     return pending
 
 
