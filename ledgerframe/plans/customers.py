@@ -223,7 +223,7 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_surrogate_keys(read_table(spark, source_dir, "customer_wide"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 _NORM_SQL = ("CASE WHEN length(trim(postal_code)) < 4 THEN lpad(trim(postal_code), 4, '0') "
              "ELSE trim(postal_code) END")
 

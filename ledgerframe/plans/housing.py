@@ -158,7 +158,7 @@ def housing_value_by_proximity(spark: SparkSession, source_dir: str) -> DataFram
         F.max(LABEL).alias("max_value"), F.avg(income).alias("mean_income"))
 
 
-# Reference SQL (DuckDB dialect) for the housing jobs with exactly stated results.
+# Expected-result SQL (DuckDB dialect) for the housing jobs with exactly stated results.
 _COMPLETE_SQL = """SELECT DISTINCT * FROM housing WHERE COLUMNS(*) IS NOT NULL
   AND NOT isnan(longitude) AND NOT isnan(latitude) AND NOT isnan(median_age) AND NOT isnan(rooms)
   AND NOT isnan(bedrooms) AND NOT isnan(population) AND NOT isnan(households) AND NOT isnan(median_income)

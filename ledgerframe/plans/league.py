@@ -390,7 +390,7 @@ def season_matches_sql(spark: SparkSession, source_dir: str, season: str = "2021
     return sql_query(feed, view, SEASON_QUERY.format(view=view), {"season": season})
 
 
-# Reference SQL (DuckDB dialect) stating what the league queries return, over the
+# Expected-result SQL (DuckDB dialect) stating what the league queries return, over the
 # ``match_results`` table. Used by the tests as an independent statement of each result.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 

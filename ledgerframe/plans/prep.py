@@ -142,7 +142,7 @@ def customer_batch_upload(spark: SparkSession, source_dir: str, target_path: str
     return read_uploaded(spark, target, "master").select("customer_id", "postal_code", "target")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 PARQUET_TRANSFORM_JOB_SQL = "SELECT * FROM match_results"
 CUSTOMER_BATCH_UPLOAD_SQL = "SELECT customer_id, postal_code, target FROM customer_wide"
 RANDOM_SPLIT_SQL = """

@@ -94,7 +94,7 @@ def top_churn_risk(spark: SparkSession, source_dir: str, n: int = 100) -> DataFr
     return top.select("model", "position", "customer_id", "proba", "target")
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over ``churn_scores`` and ``valuations``.
+# Expected-result SQL (DuckDB dialect) for the reports above, over ``churn_scores`` and ``valuations``.
 _TIER_SQL = """CASE WHEN proba IS NULL OR isnan(proba) THEN 'fallback'
      WHEN proba >= 5e-1 THEN 'v05' WHEN proba >= 4e-1 THEN 'v04' WHEN proba >= 3e-1 THEN 'v03'
      WHEN proba >= 2e-1 THEN 'v02' WHEN proba >= 1e-1 THEN 'v01' ELSE 'fallback' END"""

@@ -78,7 +78,7 @@ def map_rows_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return map_rows(usage, usage_total, "customer_id long, usage_total double")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 WRITE_PARQUET_COMPACT_SQL = "SELECT * FROM customer_usage"
 READ_PARQUET_MULTI_SQL = "SELECT * FROM customer_usage"
 SQUARE_UDF_SQL = "SELECT customer_id, n1, CAST(n1 * n1 AS FLOAT) AS n1_squared FROM customer_usage"

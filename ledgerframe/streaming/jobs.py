@@ -239,7 +239,7 @@ def incentives_stream(spark: SparkSession, source_dir: str, model_path: str | No
     return spark.read.parquet(output)
 
 
-# Reference SQL (DuckDB dialect): what each stream's output equals once all input has arrived.
+# Expected-result SQL (DuckDB dialect): what each stream's output equals once all input has arrived.
 MATCH_FEED_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM match_results"
 
 REPORTS_PER_HOUR_STREAM_SQL = """

@@ -127,7 +127,7 @@ def test_batch_upsert_replay_changes_nothing(spark, odd_dir, scratch):
     assert first.count() == first.select("customer_id").distinct().count()
 
 
-ORACLES = [
+EXPECTED = [
     (customers.customer_features, customers.CUSTOMER_FEATURES_SQL),
     (customers.join_usage, customers.JOIN_USAGE_SQL),
     (customers.join_lookup, customers.JOIN_LOOKUP_SQL),
@@ -146,8 +146,8 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", EXPECTED, ids=[j.__name__ for j, _ in EXPECTED])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), source, sql, approx=1e-9)

@@ -11,9 +11,6 @@ from conftest import assert_same
 from ledgerframe.functions.columns import goal_value, kickoff_epoch_seconds, match_date
 from ledgerframe.plans import league
 
-FEED_COLUMNS = [f.name for f in league.MATCH_FEED_SCHEMA.fields]
-
-
 def feed(spark, rows):
     """Builds a match feed from (match_id, home, away, fthg, ftag[, reported_at[, date]]) tuples."""
     full = []
@@ -24,18 +21,15 @@ def feed(spark, rows):
         full.append((match_id, "D1", "2023/24", date, "15:30", home, away, hg, ag, reported))
     return spark.createDataFrame(full, league.MATCH_FEED_SCHEMA)
 
-
 def table(df):
     return {r.Team: (r.Goals, r.GoalsAgainst, r.Points, r.GoalDifference, r.Place) for r in df.collect()}
 
-
 def test_hand_worked_standings(spark):
     matches = feed(spark, [(1, "A", "B", "2", "0"), (2, "D", "C", "0", "2"), (3, "B", "D", "1", "1"),
                            (4, "A", "C", "0", "0")])
     got = table(league.standings(matches))
     assert got == {"A": (2, 0, 4, 2, 1), "C": (2, 0, 4, 2, 2), "B": (1, 3, 1, -2, 3), "D": (1, 3, 1, -2, 4)}
 
-
 def test_unplayed_match_gives_each_side_a_point(spark):
     matches = feed(spark, [(1, "A", "B", "2", "0"), (2, "D", "C", "0", "2"), (3, "B", "D", "1", "1"),
                            (4, "A", "C", "0", "0"), (5, "B", "C", None, None)])
@@ -43,7 +37,6 @@ def test_unplayed_match_gives_each_side_a_point(spark):
     assert {t: v[2] for t, v in got.items()} == {"C": 5, "A": 4, "B": 2, "D": 1}
     assert got["C"][:2] == (2, 0) and got["B"][:2] == (1, 3)
 
-
 def test_latest_report_wins_and_copies_count_once(spark):
     early, late = dt.datetime(2024, 1, 1, 18), dt.datetime(2024, 1, 3, 9)
     matches = feed(spark, [(1, "A", "B", "0", "1", early), (1, "A", "B", "0", "1", early),
@@ -52,12 +45,10 @@ def test_latest_report_wins_and_copies_count_once(spark):
     assert got["A"] == (4, 2, 4, 2, 1)
     assert got["B"] == (2, 4, 1, -2, 2)
 
-
 def test_goal_text_parsing(spark):
     df = spark.createDataFrame([(" 3 ",), ("NA",), (None,), ("",), ("2.0",), ("-1",), ("07",)], "g string")
     assert [r[0] for r in df.select(goal_value("g")).collect()] == [3, None, None, None, None, None, 7]
 
-
 def test_dates_and_kickoff_are_strict_and_zone_free(spark):
     df = spark.createDataFrame([("29/02/2024", "19:30"), ("31/02/2024", "19:30"), ("2024-01-01", "10:00"),
                                 ("01/01/1970", "01:00"), ("01/01/1970", "24:00")], "d string, t string")
@@ -66,7 +57,6 @@ def test_dates_and_kickoff_are_strict_and_zone_free(spark):
     assert rows[1].d is None and rows[2].d is None
     assert rows[3].k == 3600 and rows[4].k is None
 
-
 def test_goal_difference_sums_to_zero_per_group(spark, sf_mid):
     out = league.league_standings(spark, sf_mid)
     sums = out.groupBy("Div", "Season").agg(F.sum("GoalDifference").alias("s")).collect()
@@ -75,7 +65,6 @@ def test_goal_difference_sums_to_zero_per_group(spark, sf_mid):
                                                 F.countDistinct("Place").alias("d")).collect()
     assert all(r.n == r.m == r.d for r in places)
 
-
 def test_last_matchday_equals_final_standings(spark, sf_small):
     by_day = league.standings_by_matchday(spark, sf_small)
     last = by_day.groupBy("Div", "Season").agg(F.max("match_date").alias("match_date"))
@@ -83,8 +72,7 @@ def test_last_matchday_equals_final_standings(spark, sf_small):
     expected = league.league_standings(spark, sf_small)
     assert sorted(final.collect()) == sorted(expected.select(*final.columns).collect())
 
-
-ORACLES = [
+EXPECTED = [
     (league.league_standings, league.LEAGUE_STANDINGS_SQL),
     (league.match_outcomes, league.MATCH_OUTCOMES_SQL),
     (league.unpivot_sides, league.UNPIVOT_SIDES_SQL),
@@ -102,14 +90,12 @@ ORACLES = [
     (league.season_matches_sql, league.SEASON_MATCHES_SQL),
 ]
 
-
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", EXPECTED, ids=[j.__name__ for j, _ in EXPECTED])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), source, sql, approx=1e-9)
 
-
 def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
     out = f"{scratch}/validation"
     result = league.match_feed_validation(spark, odd_dir, output_path=out)
@@ -119,7 +105,6 @@ def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
     assert quarantine.count() == result.where("NOT valid").count() > 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
-
 def test_typed_parquet_refuses_to_overwrite(spark, sf_small, scratch):
     out = f"{scratch}/typed"
     league.matches_typed_parquet(spark, sf_small, output_path=out)
@@ -128,7 +113,6 @@ def test_typed_parquet_refuses_to_overwrite(spark, sf_small, scratch):
     again = league.matches_typed_parquet(spark, sf_small, output_path=out, replace=True)
     assert dict(again.dtypes)["Date"] == "date" and dict(again.dtypes)["FTHG"] == "int"
 
-
 def test_upsert_is_idempotent_and_batching_free(spark, odd_dir, scratch):
     one = league.match_feed_upsert(spark, odd_dir, target_path=f"{scratch}/upsert1", batches=1)
     many = league.match_feed_upsert(spark, odd_dir, target_path=f"{scratch}/upsert7", batches=7)
@@ -136,7 +120,6 @@ def test_upsert_is_idempotent_and_batching_free(spark, odd_dir, scratch):
     assert sorted(one.collect()) == sorted(many.collect()) == sorted(replay.collect())
     assert one.count() == one.select("match_id").distinct().count()
 
-
 def test_season_parameter_matching_nothing_gives_no_rows(spark, sf_small):
     assert league.season_matches_sql(spark, sf_small, season="1999/00").count() == 0
     assert league.season_matches_sql(spark, sf_small, season="2021/22 ").count() == 0

@@ -95,7 +95,7 @@ def test_calibration_bins_bounds_go_up(spark):
     assert got == {0: 1, 1: 1, 9: 2}
 
 
-ORACLES = [
+EXPECTED = [
     (scores.accuracy, scores.ACCURACY_SQL),
     (scores.weighted_f1, scores.WEIGHTED_F1_SQL),
     (scores.roc_auc, scores.ROC_AUC_SQL),
@@ -109,8 +109,8 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", EXPECTED, ids=[j.__name__ for j, _ in EXPECTED])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), source, sql, approx=1e-9)
