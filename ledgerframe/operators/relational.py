@@ -63,8 +63,12 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     """The first ``n`` rows of each group in a total order, numbered 1..n.
 
     The filter on ``row_number`` lets Spark cut each group to ``n`` rows before and
-    after the shuffle, so no group is ever held whole.
+    after the shuffle, so no group is ever held whole. Without groups it is a global
+    top-n: each task keeps its best ``n`` rows and only those are merged.
     """
+    if not groups:
+        top = df.orderBy(*order).limit(n)
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     ranked = rank_within(df, groups, order, name)
     return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 

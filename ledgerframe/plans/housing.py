@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,26 @@ def complete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def least_squares_pipeline(features=COORDINATES) -> Pipeline:
-    """Ordinary least squares with intercept, solved exactly (normal equations)."""
+    """Ordinary least squares with intercept, solved exactly (normal equations).
+
+    Features are centered first (a fitted mean-shift stage kept in the pipeline), which
+    keeps the normal equations well conditioned for coordinates far from zero; the
+    slopes are unchanged and the intercept is recovered for the raw features.
+    """
     lr = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal",
                           standardization=False)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), lr])
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="raw_features"),
+                            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
+                                           withStd=False),
+                            lr])
+
+
+def raw_coefficients(model: PipelineModel) -> tuple[float, list[float]]:
+    """Intercept and slopes of a fitted least-squares pipeline, for the uncentered features."""
+    center, lr = model.stages[1], model.stages[2]
+    slopes = [float(c) for c in lr.coefficients]
+    intercept = float(lr.intercept) - sum(c * float(m) for c, m in zip(slopes, center.mean.toArray()))
+    return intercept, slopes
 
 
 COEFFICIENT_SCHEMA = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType()),
@@ -48,9 +64,8 @@ def linear_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     with persisted(rows) as kept:
         model = least_squares_pipeline().fit(kept)
         n = kept.count()
-    lr = model.stages[-1]
-    terms = [("intercept", float(lr.intercept), n)]
-    terms += [(name, float(c), n) for name, c in zip(COORDINATES, lr.coefficients)]
+    intercept, slopes = raw_coefficients(model)
+    terms = [("intercept", intercept, n)] + [(name, c, n) for name, c in zip(COORDINATES, slopes)]
     return spark.createDataFrame(terms, COEFFICIENT_SCHEMA)
 
 
@@ -61,7 +76,7 @@ def model_roundtrip(spark: SparkSession, source_dir: str, model_path: str | None
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     rows = housing(spark, source_dir).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    return reloaded.transform(rows.drop("features")).select(KEY, "prediction")
+    return reloaded.transform(rows).select(KEY, "prediction")
 
 
 def regression_report(spark: SparkSession, source_dir: str, test_fraction: float = 0.3) -> DataFrame:

@@ -298,9 +298,8 @@ def top_scoring_teams(spark: SparkSession, source_dir: str, n: int = 10) -> Data
     latest = typed_matches(latest_reports(read_match_feed(spark, source_dir)))
     totals = team_totals(match_sides(latest))
     order = [F.col("Goals").desc(), F.col("Div").asc(), F.col("Season").asc(), F.col("Team").asc()]
-    top = totals.orderBy(*order).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "Div", "Season", "Team", "Goals")
+    top = top_n_per_group(totals, [], order, n, "rank")
+    return top.select("rank", "Div", "Season", "Team", "Goals")
 
 
 def validate_reports(feed: DataFrame) -> DataFrame:
