@@ -73,6 +73,13 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool | Sequence[bool] = False) -> DataFrame:
+    """Sorts globally on several keys (range-partitioned sort); nulls go last."""
+    flags = [descending] * len(keys) if isinstance(descending, bool) else list(descending)
+    order = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_last() for k, d in zip(keys, flags)]
+    return df.orderBy(*order)
+
+
 def group_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str] | None = None) -> DataFrame:
     """Sums every numeric column (or ``measures``) per key, keeping the column names."""
     if measures is None:
