@@ -19,14 +19,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerframe.plans.customers import build_customer_features
 from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, latest_reports, standings
 from ledgerframe.plans.models import default_model_path, features_present, load_or_train, score_incentives
 from ledgerframe.plans.usage import MEASURES, USAGE_SCHEMA
 from ledgerframe.session import fresh_path
-from ledgerframe.sources.files import read_table
+from ledgerframe.sources.files import read_table, table_path
 
 STANDINGS_SCHEMA = StructType([
     StructField("Div", StringType()), StructField("Season", StringType()), StructField("Team", StringType()),
@@ -36,14 +36,31 @@ STANDINGS_SCHEMA = StructType([
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Parquet files arriving in ``folder`` (names matching ``pattern``) as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str, bool]:
+    """Where a named table's files are, as (folder, file pattern, recursive) for :func:`stream_files`.
+
+    A table stored as one Parquet file is streamed from its folder with its file name
+    as the pattern; a table stored as a folder of part files is streamed from that
+    folder, recursively.
+    """
+    path = table_path(source_dir, table)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return source_dir, name, False
+    return path, "*.parquet", True
+
+
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -51,42 +68,54 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replaces exactly the partitions present in ``df``; rows are clustered by partition
+    first, so each partition is written by one task as one file."""
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
+# Division-seasons are spread over this many hash buckets in the stream's report log
+# and standings table; a micro-batch rewrites only the buckets it touches, so the
+# number of folders written per batch is bounded whatever the number of leagues.
+STANDINGS_BUCKETS = 64
+
+
+def _bucket_of_group(buckets: int):
+    return F.pmod(F.xxhash64(*GROUP), F.lit(buckets)).cast("int")
+
+
 def start_standings_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
                            pattern: str = "*.parquet", available_now: bool = True,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, recursive: bool = False,
+                           buckets: int = STANDINGS_BUCKETS) -> StreamingQuery:
     """Keeps league standings current while match reports arrive.
 
-    Each micro-batch (1) appends its reports to a report log partitioned by division,
-    season and batch id, overwriting only its own partitions so a replay is
-    idempotent, then (2) recomputes the standings of the division-seasons the batch
-    touched from their full report history (latest report per match wins, however
-    late it arrived) and (3) replaces just those partitions of the published
+    Each micro-batch (1) appends its reports to a report log partitioned by group
+    bucket and batch id, overwriting only its own partitions so a replay is
+    idempotent, then (2) recomputes the standings of every division-season in the
+    buckets it touched from their full report history (latest report per match wins,
+    however late it arrived) and (3) replaces just those buckets of the published
     standings table at ``<output>/standings``.
     """
-    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger)
-    log_path, table_path = f"{output}/reports", f"{output}/standings"
-    log_schema = StructType(MATCH_FEED_SCHEMA.fields + [StructField("batch_id", LongType())])
+    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
+    log_path, standings_path = f"{output}/reports", f"{output}/standings"
+    log_schema = StructType(MATCH_FEED_SCHEMA.fields + [StructField("bucket", IntegerType()),
+                                                        StructField("batch_id", LongType())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        tagged = batch.withColumns({"bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long")})
+        tagged = tagged.persist()
         try:
-            groups = [tuple(r) for r in batch.select(*GROUP).distinct().collect()]
-            if not groups:
+            touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
+            if not touched:
                 return
-            _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path,
-                                  [*GROUP, "batch_id"])
+            _overwrite_partitions(tagged, log_path, ["bucket", "batch_id"])
         finally:
-            batch.unpersist()
-        touched = None
-        for div, season in groups:
-            cond = (F.col("Div") == div) & (F.col("Season") == season)
-            touched = cond if touched is None else touched | cond
-        history = spark.read.schema(log_schema).parquet(log_path).where(touched).drop("batch_id")
-        _overwrite_partitions(standings(latest_reports(history)), table_path, list(GROUP))
+            tagged.unpersist()
+        history = (spark.read.schema(log_schema).parquet(log_path)
+                   .where(F.col("bucket").isin(touched)).drop("bucket", "batch_id"))
+        table = standings(latest_reports(history)).withColumn("bucket", _bucket_of_group(buckets))
+        _overwrite_partitions(table, standings_path, ["bucket"])
 
     writer = reports.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -96,7 +125,8 @@ def start_standings_stream(spark: SparkSession, folder: str, output: str, checkp
 
 def read_standings(spark: SparkSession, output: str) -> DataFrame:
     """The published standings table of :func:`start_standings_stream`."""
-    table = spark.read.schema(STANDINGS_SCHEMA).parquet(f"{output}/standings")
+    schema = StructType(STANDINGS_SCHEMA.fields + [StructField("bucket", IntegerType())])
+    table = spark.read.schema(schema).parquet(f"{output}/standings")
     return table.select(*[f.name for f in STANDINGS_SCHEMA.fields])
 
 
@@ -105,18 +135,20 @@ def standings_stream(spark: SparkSession, source_dir: str, output_path: str | No
     """Streams the match feed of ``source_dir`` into current standings and returns them."""
     output = output_path or fresh_path(spark, "standings_stream")
     checkpoint = checkpoint_path or f"{output}/_checkpoint"
-    _finish(start_standings_stream(spark, source_dir, output, checkpoint, pattern="match_results*.parquet"), True)
+    folder, pattern, recursive = table_source(spark, source_dir, "match_results")
+    _finish(start_standings_stream(spark, folder, output, checkpoint, pattern=pattern, recursive=recursive), True)
     return read_standings(spark, output)
 
 
 def start_dedup_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                       pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                       recursive: bool = False) -> StreamingQuery:
     """Appends each distinct report (match_id, reported_at) once to a clean Parquet table.
 
     The file sink commits each batch exactly once through its metadata log, and the
     dedup state in the checkpoint remembers every report already written.
     """
-    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger)
+    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
     distinct = reports.dropDuplicates(["match_id", "reported_at"])
     return (distinct.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
@@ -127,7 +159,8 @@ def match_feed_dedup_stream(spark: SparkSession, source_dir: str, output_path: s
     """Streams the match feed into a table without repeated reports and returns it."""
     output = output_path or fresh_path(spark, "match_feed_dedup")
     checkpoint = checkpoint_path or f"{output}_checkpoint"
-    _finish(start_dedup_stream(spark, source_dir, output, checkpoint, pattern="match_results*.parquet"), True)
+    folder, pattern, recursive = table_source(spark, source_dir, "match_results")
+    _finish(start_dedup_stream(spark, folder, output, checkpoint, pattern=pattern, recursive=recursive), True)
     return spark.read.schema(MATCH_FEED_SCHEMA).parquet(output)
 
 
@@ -136,8 +169,8 @@ HOURLY_SCHEMA = StructType([StructField("window_start", TimestampType()), Struct
 
 
 def start_reports_per_hour_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                                  pattern: str = "*.parquet",
-                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                                  recursive: bool = False) -> StreamingQuery:
     """Counts reports per season in tumbling UTC hours of arrival time.
 
     A stateful streaming aggregation in update mode: each batch emits the running
@@ -145,7 +178,7 @@ def start_reports_per_hour_stream(spark: SparkSession, folder: str, output: str,
     is the latest total per window (see :func:`read_hourly_counts`). No watermark, so
     late reports still count.
     """
-    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger)
+    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
     counts = reports.groupBy(F.window("reported_at", "1 hour"), "Season").agg(F.count("*").alias("reports"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -169,20 +202,21 @@ def reports_per_hour_stream(spark: SparkSession, source_dir: str, output_path: s
     """Streams the match feed into hourly report counts per season and returns them."""
     output = output_path or fresh_path(spark, "reports_per_hour")
     checkpoint = checkpoint_path or f"{output}_checkpoint"
-    _finish(start_reports_per_hour_stream(spark, source_dir, output, checkpoint, pattern="match_results*.parquet"),
+    folder, pattern, recursive = table_source(spark, source_dir, "match_results")
+    _finish(start_reports_per_hour_stream(spark, folder, output, checkpoint, pattern=pattern, recursive=recursive),
             True)
     return read_hourly_counts(spark, output)
 
 
 def start_usage_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str, pattern: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, recursive: bool = False) -> StreamingQuery:
     """Ingests usage files: distinct rows with all measures present go to ``<output>/clean``,
     rows with a null or NaN measure to ``<output>/quarantine``, each once.
 
     Rows with equal ``customer_id`` are identical, so the dedup state is keyed by id.
     Each batch writes both tables under its batch id, so a replay rewrites them whole.
     """
-    usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger)
+    usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger, recursive)
     distinct = usage.dropDuplicates(["customer_id"])
     present = F.lit(True)
     for m in MEASURES:
@@ -205,13 +239,14 @@ def usage_stream_ingest(spark: SparkSession, source_dir: str, output_path: str |
     """Streams the usage table's files into clean and quarantine tables; returns the clean table."""
     output = output_path or fresh_path(spark, "usage_ingest")
     checkpoint = checkpoint_path or f"{output}/_checkpoint"
-    _finish(start_usage_ingest(spark, source_dir, output, checkpoint, pattern="customer_usage*.parquet"), True)
+    folder, pattern, recursive = table_source(spark, source_dir, "customer_usage")
+    _finish(start_usage_ingest(spark, folder, output, checkpoint, pattern=pattern, recursive=recursive), True)
     return spark.read.schema(USAGE_SCHEMA).parquet(f"{output}/clean").select(*USAGE_SCHEMA.fieldNames())
 
 
 def start_incentives_stream(spark: SparkSession, folder: str, master_df: DataFrame, demographics_df: DataFrame,
                             model: PipelineModel, output: str, checkpoint: str, pattern: str = "*.parquet",
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, recursive: bool = False) -> StreamingQuery:
     """Scores customers as their usage rows arrive and appends ``customer_id, proba, incentive``.
 
     Usage is the stream; master and postal areas are static tables joined to it (the
@@ -219,7 +254,7 @@ def start_incentives_stream(spark: SparkSession, folder: str, master_df: DataFra
     dropped by the dedup state, so each customer is scored once. The model is loaded
     by the caller, once, before the query starts.
     """
-    usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger)
+    usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger, recursive)
     features = build_customer_features(master_df, usage, demographics_df).where(features_present())
     scored = score_incentives(model, features)
     return (scored.writeStream.format("parquet").outputMode("append")
@@ -232,9 +267,10 @@ def incentives_stream(spark: SparkSession, source_dir: str, model_path: str | No
     model = load_or_train(spark, source_dir, model_path or default_model_path(spark))
     output = output_path or fresh_path(spark, "incentives_stream")
     checkpoint = checkpoint_path or f"{output}_checkpoint"
-    query = start_incentives_stream(spark, source_dir, read_table(spark, source_dir, "customer_master"),
+    folder, pattern, recursive = table_source(spark, source_dir, "customer_usage")
+    query = start_incentives_stream(spark, folder, read_table(spark, source_dir, "customer_master"),
                                     read_table(spark, source_dir, "demographics"), model, output, checkpoint,
-                                    pattern="customer_usage*.parquet")
+                                    pattern=pattern, recursive=recursive)
     _finish(query, True)
     return spark.read.parquet(output)
 
