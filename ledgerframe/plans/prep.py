@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import generate
 from ledgerframe.operators.relational import split_table
 from ledgerframe.operators.sampling import random_split as split_by_key
-from ledgerframe.plans.upsert import committed_batches, record_commit
+from ledgerframe.plans.upsert import committed_batches, record_commits
 from ledgerframe.session import fresh_path
 from ledgerframe.sources.files import read_parquet_multi, read_table, table_path, write_parquet_partitioned
 
@@ -100,38 +100,42 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
 
 def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_rows: int = 10_000,
-                      max_batches: int | None = None) -> None:
+                      max_batches: int | None = None, batches_per_job: int = 64) -> None:
     """Splits rows into the three customer tables and appends them batch by batch.
 
     Rows are numbered once and staged as a table (so a restart sees the same
-    batches), then cut into batches of at most ``batch_rows`` rows. Each batch writes
-    all three tables under fresh folders, at most ``batch_rows`` rows per file, then
-    records a commit; a restarted run skips committed batches and rewrites an
-    unfinished one whole. ``max_batches`` caps the batches written by one call (a run
-    may stop early and continue later).
+    batches), then cut into batches of at most ``batch_rows`` rows. Batches are
+    written in groups of ``batches_per_job``: one Spark job per table writes each
+    batch of the group to its own ``batch=<k>`` folder (at most ``batch_rows`` rows
+    per file), then the group's commits are recorded. A restarted run skips
+    committed batches and rewrites unfinished ones whole. ``max_batches`` caps the
+    batches written by one call (a run may stop early and continue later).
     """
     staged_path = f"{target}/_staged"
     done = committed_batches(spark, target)
     if not done:
         staged = number_rows(rows).withColumn("_batch", F.floor(F.col("_row") / batch_rows).cast("long"))
-        # One folder per batch, so each batch below reads only its own rows.
+        # One folder per batch, so a group of batches reads only its own rows.
         staged.drop("_row").write.mode("overwrite").partitionBy("_batch").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    n_batches = staged.agg(F.max("_batch")).first()[0]
-    pending = [k for k in range(0 if n_batches is None else n_batches + 1) if k not in done]
-    for k in pending[:max_batches]:
-        part = spark.read.parquet(f"{staged_path}/_batch={k}")
-        for name, frame in split_table(part, UPLOAD_TABLES).items():
-            (frame.write.mode("overwrite").option("maxRecordsPerFile", str(batch_rows))
-             .parquet(f"{target}/{name}/batch={k}"))
-        record_commit(spark, target, k, spark.read.parquet(f"{target}/master/batch={k}").count())
+    last = staged.agg(F.max("_batch")).first()[0]
+    pending = [k for k in range(0 if last is None else last + 1) if k not in done][:max_batches]
+    for start in range(0, len(pending), batches_per_job):
+        group = pending[start:start + batches_per_job]
+        part = staged.where(F.col("_batch").isin(group)).withColumnRenamed("_batch", "batch")
+        tables = split_table(part, {name: [*cols, "batch"] for name, cols in UPLOAD_TABLES.items()})
+        for name, frame in tables.items():
+            (frame.repartition("batch").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", str(batch_rows))
+             .partitionBy("batch").parquet(f"{target}/{name}"))
+        counts = {r.batch: r["count"] for r in part.groupBy("batch").count().collect()}
+        record_commits(spark, target, {k: counts.get(k, 0) for k in group})
 
 
 def read_uploaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """One uploaded table over all committed batches."""
     done = sorted(committed_batches(spark, target))
-    paths = [f"{target}/{table}/batch={k}" for k in done]
-    return spark.read.option("basePath", f"{target}/{table}").parquet(*paths).drop("batch")
+    return spark.read.parquet(f"{target}/{table}").where(F.col("batch").isin(done)).drop("batch")
 
 
 def customer_batch_upload(spark: SparkSession, source_dir: str, target_path: str | None = None,
