@@ -75,7 +75,10 @@ def model_roundtrip(spark: SparkSession, source_dir: str, model_path: str | None
     path = model_path or fresh_path(spark, "house_value_model")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    rows = housing(spark, source_dir).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    present = F.lit(True)
+    for c in COORDINATES:
+        present = present & F.col(c).isNotNull() & ~F.isnan(c)
+    rows = housing(spark, source_dir).where(present)
     return reloaded.transform(rows).select(KEY, "prediction")
 
 
@@ -197,7 +200,7 @@ UNION ALL SELECT 'latitude', b2, CAST(n AS BIGINT) FROM b
 MODEL_ROUNDTRIP_SQL = f"""
 WITH s AS ({_OLS_SQL} FROM ({_COMPLETE_SQL})), b AS (SELECT *, {_COEF_SQL} FROM s)
 SELECT house_id, (my - b1 * mx1 - b2 * mx2) + b1 * longitude + b2 * latitude AS prediction
-FROM housing, b WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+FROM housing, b WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)
 """
 
 _SPLIT_SQL = ("CASE WHEN (CAST(('0x' || substr(md5('42:' || CAST(house_id AS VARCHAR)), 1, 15)) AS BIGINT) + 0.5)"
