@@ -302,6 +302,26 @@ def top_scoring_teams(spark: SparkSession, source_dir: str, n: int = 10) -> Data
     return top.select("rank", "Div", "Season", "Team", "Goals")
 
 
+def home_away_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's home and away record per division-season (latest report per match).
+
+    Played, won, drawn and lost count matches with both goals present; goals and
+    points follow the standings rules (a match with a missing goal gives a point and
+    no goals, and is not counted as played here).
+    """
+    latest = typed_matches(latest_reports(read_match_feed(spark, source_dir)))
+    sides = match_sides(latest)
+    played = F.col("gf").isNotNull() & F.col("ga").isNotNull()
+    return sides.groupBy(*GROUP, "Team", F.when(F.col("side") == "H", "home").otherwise("away").alias("venue")).agg(
+        F.count_if(played).alias("played"),
+        F.count_if(played & (F.col("gf") > F.col("ga"))).alias("won"),
+        F.count_if(played & (F.col("gf") == F.col("ga"))).alias("drawn"),
+        F.count_if(played & (F.col("gf") < F.col("ga"))).alias("lost"),
+        F.sum(F.coalesce("gf", F.lit(0))).cast("long").alias("goals_for"),
+        F.sum(F.coalesce("ga", F.lit(0))).cast("long").alias("goals_against"),
+        F.sum("pts").cast("long").alias("points"))
+
+
 def validate_reports(feed: DataFrame) -> DataFrame:
     """Adds ``reason`` (first failing check, else null) and ``valid`` to every report."""
     bad_goals = goal_value("FTHG").isNull() | goal_value("FTAG").isNull()
@@ -592,3 +612,18 @@ SELECT Div, Season, Team, string_agg(letter, '' ORDER BY k) AS form,
        CAST(count(*) AS INTEGER) AS n
 FROM ranked WHERE k <= 5 GROUP BY Div, Season, Team
 """
+
+HOME_AWAY_TABLE_SQL = f"""
+WITH {_LATEST_SQL}, s AS (
+  SELECT Div, Season, home AS Team, 'home' AS venue, hg AS gf, ag AS ga FROM latest
+  UNION ALL SELECT Div, Season, away, 'away', ag, hg FROM latest
+)
+SELECT Div, Season, Team, venue,
+       CAST(count(*) FILTER (WHERE gf IS NOT NULL AND ga IS NOT NULL) AS BIGINT) AS played,
+       CAST(count(*) FILTER (WHERE gf > ga) AS BIGINT) AS won,
+       CAST(count(*) FILTER (WHERE gf = ga) AS BIGINT) AS drawn,
+       CAST(count(*) FILTER (WHERE gf < ga) AS BIGINT) AS lost,
+       CAST(sum(coalesce(gf, 0)) AS BIGINT) AS goals_for, CAST(sum(coalesce(ga, 0)) AS BIGINT) AS goals_against,
+       CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf < ga THEN 0 ELSE 1 END) AS BIGINT) AS points
+FROM s GROUP BY ALL
+"""

@@ -94,6 +94,28 @@ def top_churn_risk(spark: SparkSession, source_dir: str, n: int = 100) -> DataFr
     return top.select("model", "position", "customer_id", "proba", "target")
 
 
+def churn_lift_by_decile(spark: SparkSession, source_dir: str, groups: int = 10) -> DataFrame:
+    """Churn rate and lift per model in ten equal-size deciles of predicted probability.
+
+    Rows with a present probability are ranked per model by probability descending,
+    then customer id; decile ``d`` (1 = highest risk) holds ranks with
+    ``floor(groups * (rank - 1) / n) = d - 1``. Lift is the decile's churn rate over the
+    model's overall rate. Ranks are a distributed running count (score buckets, then
+    rows within a bucket), so a model holding most rows is still spread over many tasks.
+    """
+    scores = _scores(spark, source_dir).where(F.col("proba").isNotNull() & ~F.isnan("proba"))
+    rows = scores.select("model", "customer_id", "target", (1.0 - F.col("proba")).alias("_risk"),
+                         F.lit(1).alias("_one"))
+    ranked = metrics.sum_before(rows, MODEL, "_risk", ["_one"], tiebreak=["customer_id"], totals=True)
+    decile = (F.floor(F.col("_one_before") * groups / F.col("_one_total")) + 1).cast("int")
+    per_decile = ranked.groupBy("model", decile.alias("decile")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("target") == 1).alias("churned"))
+    overall = per_decile.groupBy("model").agg((F.sum("churned") / F.sum("customers")).alias("_base"))
+    out = per_decile.join(overall, "model").withColumn("churn_rate", F.col("churned") / F.col("customers"))
+    lift = F.when(F.col("_base") > 0, F.col("churn_rate") / F.col("_base"))
+    return out.select("model", "decile", "customers", "churned", "churn_rate", lift.alias("lift"))
+
+
 # Expected-result SQL (DuckDB dialect) for the reports above, over ``churn_scores`` and ``valuations``.
 _TIER_SQL = """CASE WHEN proba IS NULL OR isnan(proba) THEN 'fallback'
      WHEN proba >= 5e-1 THEN 'v05' WHEN proba >= 4e-1 THEN 'v04' WHEN proba >= 3e-1 THEN 'v03'
@@ -169,3 +191,18 @@ SELECT model, position, customer_id, proba, target FROM (
   FROM churn_scores WHERE proba IS NOT NULL AND NOT isnan(proba)
 ) WHERE position <= 100
 """
+
+CHURN_LIFT_BY_DECILE_SQL = """
+WITH r AS (
+  SELECT model, target, row_number() OVER (PARTITION BY model ORDER BY proba DESC, customer_id) - 1 AS rk,
+         count(*) OVER (PARTITION BY model) AS n
+  FROM churn_scores WHERE proba IS NOT NULL AND NOT isnan(proba)
+), d AS (
+  SELECT model, CAST(floor(rk * 10 / n) + 1 AS INTEGER) AS decile, CAST(count(*) AS BIGINT) AS customers,
+         CAST(count(*) FILTER (WHERE target = 1) AS BIGINT) AS churned
+  FROM r GROUP BY ALL
+), b AS (SELECT model, sum(churned) / sum(customers) AS base FROM d GROUP BY model)
+SELECT d.model, decile, customers, churned, churned / customers AS churn_rate,
+       CASE WHEN base > 0 THEN (churned / customers) / base END AS lift
+FROM d JOIN b ON d.model = b.model
+"""

@@ -88,6 +88,7 @@ EXPECTED = [
     (league.match_feed_upsert, league.MATCH_FEED_UPSERT_SQL),
     (league.matches_typed_parquet, league.MATCHES_TYPED_PARQUET_SQL),
     (league.season_matches_sql, league.SEASON_MATCHES_SQL),
+    (league.home_away_table, league.HOME_AWAY_TABLE_SQL),
 ]
 
 @pytest.mark.parametrize("job,sql", EXPECTED, ids=[j.__name__ for j, _ in EXPECTED])

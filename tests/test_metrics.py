@@ -106,6 +106,7 @@ EXPECTED = [
     (scores.incentive_value_counts, scores.INCENTIVE_VALUE_COUNTS_SQL),
     (scores.incentive_budget_by_region, scores.INCENTIVE_BUDGET_BY_REGION_SQL),
     (scores.top_churn_risk, scores.TOP_CHURN_RISK_SQL),
+    (scores.churn_lift_by_decile, scores.CHURN_LIFT_BY_DECILE_SQL),
 ]
 
 
