@@ -137,7 +137,7 @@ def customer_master_validation(spark: SparkSession, source_dir: str, output_path
     checked = validate_master(master(spark, source_dir), demographics(spark, source_dir))
     routed = checked.withColumn("route", F.when(F.col("valid"), "clean").otherwise("quarantine")).drop("valid")
     base = output_path or fresh_path(spark, "customer_master_validation")
-    write_parquet(routed, base, replace=output_path is not None, partition_by=["route"])
+    write_parquet(routed, base, partition_by=["route"])
     written = spark.read.parquet(base)
     return written.select(KEY, "postal_code", F.col("reason").isNull().alias("valid"), "reason")
 

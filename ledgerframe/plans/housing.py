@@ -14,6 +14,7 @@ from ledgerframe.operators.relational import drop_nulls, persisted
 from ledgerframe.operators.sampling import exact_split, split_label
 from ledgerframe.session import fresh_path
 from ledgerframe.sources.files import read_table, write_csv
+from ledgerframe.sources.models import load_model, save_model
 
 KEY = "house_id"
 LABEL = "median_house_value"
@@ -70,11 +71,15 @@ def linear_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fits the least-squares model, saves it (replacing any), reloads it and scores all blocks."""
+    """Fits the least-squares model, saves it as the current model at the path, reloads it and scores all blocks.
+
+    Saving publishes a new model version that replaces any earlier one as current;
+    earlier versions stay on disk for their readers.
+    """
     model = least_squares_pipeline().fit(complete_rows(spark, source_dir))
     path = model_path or fresh_path(spark, "house_value_model")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    save_model(spark, model, path)
+    reloaded = load_model(spark, path)
     present = F.lit(True)
     for c in COORDINATES:
         present = present & F.col(c).isNotNull() & ~F.isnan(c)
@@ -163,7 +168,7 @@ def housing_drop_nulls(spark: SparkSession, source_dir: str, output_path: str |
     rows = housing(spark, source_dir)
     clean = drop_nulls(rows)
     path = output_path or fresh_path(spark, "housing_clean_csv")
-    write_csv(clean, path, replace=output_path is not None)
+    write_csv(clean, path)
     return spark.read.schema(rows.schema).options(header="true", escape='"').csv(path)
 
 

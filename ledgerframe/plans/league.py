@@ -31,7 +31,7 @@ from ledgerframe.functions.columns import (
 )
 from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
 from ledgerframe.session import ensure_checkpoint_dir, fresh_path
-from ledgerframe.sources.files import read_table, write_parquet
+from ledgerframe.sources.files import publish_parquet, read_table, write_parquet
 
 # The feed as delivered: every field text except the ids and the delivery time.
 MATCH_FEED_SCHEMA = StructType([
@@ -112,7 +112,7 @@ def league_standings(spark: SparkSession, source_dir: str, output_path: str | No
     """
     table = standings(latest_reports(read_match_feed(spark, source_dir)))
     path = output_path or fresh_path(spark, "league_standings")
-    write_parquet(table, path, replace=output_path is not None)
+    write_parquet(table, path)
     return spark.read.parquet(path)
 
 
@@ -173,7 +173,7 @@ def division_results_summary(spark: SparkSession, source_dir: str, minimum: int
                           "home_goals", "away_goals"))
         # Materialize while the intermediate is kept, so releasing it afterwards is safe.
         path = output_path or fresh_path(spark, "division_results_summary")
-        write_parquet(result, path, replace=output_path is not None)
+        write_parquet(result, path)
     return spark.read.parquet(path)
 
 
@@ -343,7 +343,7 @@ def match_feed_validation(spark: SparkSession, source_dir: str, output_path: str
     checked = validate_reports(read_match_feed(spark, source_dir))
     routed = checked.withColumn("route", F.when(F.col("valid"), "clean").otherwise("quarantine")).drop("valid")
     base = output_path or fresh_path(spark, "match_feed_validation")
-    write_parquet(routed, base, replace=output_path is not None, partition_by=["route"])
+    write_parquet(routed, base, partition_by=["route"])
     written = spark.read.parquet(base)
     return written.select("match_id", "reported_at", F.col("reason").isNull().alias("valid"), "reason")
 
@@ -389,14 +389,14 @@ def matches_typed_parquet(spark: SparkSession, source_dir: str, output_path: str
     """Converts the raw feed into a typed Parquet table, keeping every row.
 
     Reads with an explicit all-text schema, converts ``Date`` to DATE and goals to INT
-    (bad text gives null, never an error) and writes Parquet; fails if the target
-    exists unless ``replace`` is set.
+    (bad text gives null, never an error) and publishes it as the table at the target;
+    fails if the target already holds a table unless ``replace`` is set, in which
+    case a new version becomes current (earlier versions are kept, never deleted).
     """
     feed = read_match_feed(spark, source_dir)
     typed = feed.withColumns({"Date": match_date("Date"), "FTHG": goal_value("FTHG"), "FTAG": goal_value("FTAG")})
     path = output_path or fresh_path(spark, "matches_typed")
-    write_parquet(typed, path, replace=replace)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish_parquet(spark, typed, path, replace=replace))
 
 
 SEASON_QUERY = "SELECT * FROM {view} WHERE Season = :season"

@@ -25,6 +25,7 @@ from ledgerframe.operators.sampling import split_label
 from ledgerframe.plans.customers import build_customer_features, demographics, master, usage
 from ledgerframe.session import fresh_path, shared_dir
 from ledgerframe.sources.files import read_table, write_run_snapshot
+from ledgerframe.sources.models import has_model, load_model, save_model
 
 FEATURES = ["n1", "n2", "n3", "n4_1", "n4_2", "n4_3"]
 LABEL = "target"
@@ -147,8 +148,8 @@ def assembled_logistic_model(spark: SparkSession, source_dir: str, model_path: s
     rows = wide_split(spark, source_dir)
     model = logistic_pipeline().fit(rows.where(F.col("split") == "train"))
     path = model_path or fresh_path(spark, "assembled_logistic_model")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    save_model(spark, model, path)
+    reloaded = load_model(spark, path)
     test = rows.where(F.col("split") == "test").drop("features")
     return with_proba(reloaded.transform(test)).select(KEY, "proba", "prediction")
 
@@ -216,10 +217,13 @@ def churn_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_churn_forest(rows: DataFrame, model_path: str) -> PipelineModel:
-    """Fits the forest pipeline on labelled rows and saves it, replacing any model at the path."""
+    """Fits the forest pipeline on labelled rows and saves it as the current model at the path.
+
+    Saving publishes a new version that replaces any earlier one as current.
+    """
     labelled = rows.where(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("double"))
     model = forest_pipeline().fit(labelled)
-    model.write().overwrite().save(model_path)
+    save_model(rows.sparkSession, model, model_path)
     return model
 
 
@@ -232,7 +236,7 @@ def churn_training(spark: SparkSession, source_dir: str, model_path: str | None
     rows = churn_feature_rows(spark, source_dir).where(F.col(LABEL).isNotNull())
     with persisted(rows) as kept:
         train_churn_forest(kept, path)
-        reloaded = PipelineModel.load(path)
+        reloaded = load_model(spark, path)
         scored = with_proba(reloaded.transform(kept))
         train_auc = _scalar(metrics.roc_auc(scored, [], "proba", LABEL), "auc")
         n_rows = kept.count()
@@ -246,12 +250,9 @@ TRAINING_SCHEMA = StructType([StructField("n_rows", LongType()), StructField("n_
 
 def load_or_train(spark: SparkSession, source_dir: str, model_path: str) -> PipelineModel:
     """Loads the saved churn model; trains and saves it first if none exists yet."""
-    try:
-        return PipelineModel.load(model_path)
-    except Exception:
-        rows = churn_feature_rows(spark, source_dir)
-        train_churn_forest(rows, model_path)
-        return PipelineModel.load(model_path)
+    if not has_model(spark, model_path):
+        train_churn_forest(churn_feature_rows(spark, source_dir), model_path)
+    return load_model(spark, model_path)
 
 
 def score_incentives(model: PipelineModel, rows: DataFrame) -> DataFrame:

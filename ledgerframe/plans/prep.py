@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import generate
 from ledgerframe.operators.relational import split_table
 from ledgerframe.operators.sampling import random_split as split_by_key
-from ledgerframe.plans.upsert import committed_batches, record_commits
 from ledgerframe.session import fresh_path
 from ledgerframe.sources.files import read_parquet_multi, read_table, table_path, write_parquet_partitioned
+from ledgerframe.sources.versions import (
+    append_attempt,
+    commit_attempt,
+    committed_batches,
+    current_version,
+    new_id,
+    publish_version,
+    read_committed,
+)
 
 SEED = 42
 
@@ -60,9 +68,9 @@ def transform_job(spark: SparkSession, job_name: str, parameter: str | None, inp
     """
     df = read_parquet_multi(spark, inputs)
     result = df.transform(transform, parameter=parameter)
-    write_parquet_partitioned(result, output, list(partition_by), replace=False)
+    write_parquet_partitioned(result, output, list(partition_by))
     marker = json.dumps({"job": job_name, "parameter": parameter})
-    spark.createDataFrame([(marker,)], "job string").coalesce(1).write.mode("overwrite").text(f"{output}/_JOB")
+    spark.createDataFrame([(marker,)], "job string").coalesce(1).write.mode("errorifexists").text(f"{output}/_JOB")
     return output
 
 
@@ -103,39 +111,42 @@ def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_r
                       max_batches: int | None = None, batches_per_job: int = 64) -> None:
     """Splits rows into the three customer tables and appends them batch by batch.
 
-    Rows are numbered once and staged as a table (so a restart sees the same
-    batches), then cut into batches of at most ``batch_rows`` rows. Batches are
-    written in groups of ``batches_per_job``: one Spark job per table writes each
-    batch of the group to its own ``batch=<k>`` folder (at most ``batch_rows`` rows
-    per file), then the group's commits are recorded. A restarted run skips
-    committed batches and rewrites unfinished ones whole. ``max_batches`` caps the
-    batches written by one call (a run may stop early and continue later).
+    Rows are numbered once and staged as a table whose location is recorded, so a
+    restart sees the same batches. Batches of at most ``batch_rows`` rows are written
+    in groups of ``batches_per_job``: one Spark job per table appends each batch of
+    the group as a new attempt folder (at most ``batch_rows`` rows per file), then the
+    attempt is committed. A restarted run skips committed batches and writes
+    unfinished ones as a new attempt; readers see committed attempts only, so nothing
+    is doubled and nothing is deleted. ``max_batches`` caps the batches written by one
+    call (a run may stop early and continue later).
     """
-    staged_path = f"{target}/_staged"
-    done = committed_batches(spark, target)
-    if not done:
+    staged_path = current_version(spark, f"{target}/_staged")
+    if staged_path is None:
         staged = number_rows(rows).withColumn("_batch", F.floor(F.col("_row") / batch_rows).cast("long"))
-        # One folder per batch, so a group of batches reads only its own rows.
-        staged.drop("_row").write.mode("overwrite").partitionBy("_batch").parquet(staged_path)
+
+        def stage(folder: str) -> None:
+            # One folder per batch, so a group of batches reads only its own rows.
+            staged.drop("_row").write.partitionBy("_batch").parquet(folder)
+
+        staged_path = publish_version(spark, f"{target}/_staged", stage)
     staged = spark.read.parquet(staged_path)
+    done = committed_batches(spark, f"{target}/_commits")
     last = staged.agg(F.max("_batch")).first()[0]
     pending = [k for k in range(0 if last is None else last + 1) if k not in done][:max_batches]
     for start in range(0, len(pending), batches_per_job):
         group = pending[start:start + batches_per_job]
+        attempt = new_id()
         part = staged.where(F.col("_batch").isin(group)).withColumnRenamed("_batch", "batch")
         tables = split_table(part, {name: [*cols, "batch"] for name, cols in UPLOAD_TABLES.items()})
         for name, frame in tables.items():
-            (frame.repartition("batch").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", str(batch_rows))
-             .partitionBy("batch").parquet(f"{target}/{name}"))
+            append_attempt(frame, f"{target}/{name}", "batch", attempt, max_records_per_file=batch_rows)
         counts = {r.batch: r["count"] for r in part.groupBy("batch").count().collect()}
-        record_commits(spark, target, {k: counts.get(k, 0) for k in group})
+        commit_attempt(spark, f"{target}/_commits", attempt, {k: counts.get(k, 0) for k in group})
 
 
 def read_uploaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """One uploaded table over all committed batches."""
-    done = sorted(committed_batches(spark, target))
-    return spark.read.parquet(f"{target}/{table}").where(F.col("batch").isin(done)).drop("batch")
+    return read_committed(spark, f"{target}/{table}", f"{target}/_commits", "batch")
 
 
 def customer_batch_upload(spark: SparkSession, source_dir: str, target_path: str | None = None,

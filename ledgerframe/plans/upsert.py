@@ -1,49 +1,28 @@
-"""Batch merges and batch appends that survive a stop and a replay.
+"""Batch merges that survive a stop and a replay, without overwriting anything.
 
 Layout of a target folder::
 
-    target/batches/batch=<k>/   rows of batch k, written whole by one Spark job
-    target/_commits/            one small JSON row per finished batch
-    target/snapshots/<id>/      the merged table as of one run (rebuilt from batches)
+    target/batches/batch=<k>/attempt=<id>/   rows of batch k, appended by one attempt
+    target/_commits/                          append-only log of committed attempts
+    target/snapshots/version=<id>/           the merged table as of one run
+    target/snapshots/_versions/              which snapshot is current
 
-A batch counts as done only once its commit row exists. A run that stops between
-the data write and the commit replays that batch, overwriting exactly its own folder,
-so nothing is lost or doubled. Each batch writes only its own rows (cost grows with
-the batch, not with the table); the merged table is rebuilt from all batches with one
-shuffle keyed by the merge key.
+A batch counts once an attempt of it is committed. A run that stops before its
+commit leaves an uncommitted attempt that readers ignore; the next run writes the
+batch again as a new attempt. Each batch write is proportional to the batch, and
+the merged table is rebuilt from the committed batches with one shuffle keyed by the
+merge key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType([StructField("batch", LongType()), StructField("rows", LongType())])
-
-
-def committed_batches(spark: SparkSession, target: str) -> set[int]:
-    """Batches whose commit row exists under ``target``."""
-    try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{target}/_commits").select("batch").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {int(r.batch) for r in rows}
-
-
-def record_commit(spark: SparkSession, target: str, batch: int, rows: int) -> None:
-    """Appends the commit row of one finished batch."""
-    record_commits(spark, target, {batch: rows})
-
-
-def record_commits(spark: SparkSession, target: str, rows_by_batch: dict[int, int]) -> None:
-    """Appends the commit rows of several finished batches as one small file."""
-    rows = [(int(k), int(n)) for k, n in rows_by_batch.items()]
-    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{target}/_commits")
+from ledgerframe.sources.files import publish_parquet
+from ledgerframe.sources.versions import append_attempt, commit_attempt, committed_batches, new_id, read_committed
 
 
 def range_batches(df: DataFrame, order_col: str, batches: int) -> Column:
@@ -57,36 +36,34 @@ def range_batches(df: DataFrame, order_col: str, batches: int) -> Column:
     return F.least(F.floor((value - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(batches - 1))
 
 
-def write_batches(spark: SparkSession, source: DataFrame, target: str, batch_col: Column, batches: int,
-                  max_records_per_file: int | None = None) -> list[int]:
-    """Writes every not-yet-committed batch to its own folder, then commits them.
+def write_batches(spark: SparkSession, source: DataFrame, target: str, batch_col: Column, batches: int) -> list[int]:
+    """Appends every not-yet-committed batch as a new attempt, then commits them.
 
-    All pending batches go out in one job (one scan of the source), partitioned by
-    batch number with dynamic partition overwrite, so a replay replaces exactly the
-    folders of uncommitted batches and never touches committed ones. Returns the
-    batch numbers committed by this run.
+    All pending batches go out in one job (one scan of the source). Returns the batch
+    numbers committed by this run.
     """
-    done = committed_batches(spark, target)
+    log = f"{target}/_commits"
+    done = committed_batches(spark, log)
     pending = [k for k in range(batches) if k not in done]
     if not pending:
         return []
-    rows = source.withColumn("batch", batch_col).where(F.col("batch").isin(pending))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(f"{target}/batches")
-    counts = {r.batch: r["count"] for r in spark.read.parquet(f"{target}/batches")
-              .where(F.col("batch").isin(pending)).groupBy("batch").count().collect()}
-    record_commits(spark, target, {k: counts.get(k, 0) for k in pending})
+    attempt = new_id()
+    rows = source.withColumn("batch", batch_col.cast("long")).where(F.col("batch").isin(pending))
+    append_attempt(rows, f"{target}/batches", "batch", attempt)
+    written = read_committed_attempt(spark, f"{target}/batches", attempt)
+    counts = {r.batch: r["count"] for r in written.groupBy("batch").count().collect()}
+    commit_attempt(spark, log, attempt, {k: counts.get(k, 0) for k in pending})
     return pending
 
 
+def read_committed_attempt(spark: SparkSession, data_path: str, attempt: str) -> DataFrame:
+    """Rows one attempt wrote (before it is committed), with their batch column."""
+    return spark.read.parquet(data_path).where(F.col("attempt") == attempt)
+
+
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
     """All committed batch rows, without the batch column."""
-    done = sorted(committed_batches(spark, target))
-    if not done:
-        raise ValueError(f"no committed batches under {target}")
-    return spark.read.parquet(f"{target}/batches").where(F.col("batch").isin(done)).drop("batch")
+    return read_committed(spark, f"{target}/batches", f"{target}/_commits", "batch")
 
 
 def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str,
@@ -96,7 +73,8 @@ def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str
 
     ``merge(None, rows)`` must reduce any rows to one per ``key``; it is applied to
     all committed batch rows when the merged table is rebuilt, so replays and
-    re-batching give the same result.
+    re-batching give the same result. Each run publishes the merged table as a new
+    snapshot version, so readers of an earlier snapshot keep working.
     """
     if order_col is not None:
         batch_col = range_batches(source, order_col, batches)
@@ -104,7 +82,4 @@ def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str
         batch_col = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
     write_batches(spark, source, target, batch_col, batches)
     merged = merge(None, read_batches(spark, target))
-    # Each run publishes a new snapshot folder, so readers of an earlier snapshot keep working.
-    snapshot = f"{target}/snapshots/{uuid.uuid4().hex}"
-    merged.write.parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    return spark.read.parquet(publish_parquet(spark, merged, f"{target}/snapshots", replace=True))

@@ -11,7 +11,7 @@ from ledgerframe.operators.udfs import add_square, map_rows
 from ledgerframe.session import fresh_path
 from ledgerframe.sources.files import read_parquet_multi as read_parquet_paths
 from ledgerframe.sources.files import table_path
-from ledgerframe.sources.files import write_parquet_compact as write_compact
+from ledgerframe.sources.files import publish_parquet
 
 MEASURES = ("n1", "n2", "n3")
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -48,11 +48,14 @@ def approx_usage_quantiles(spark: SparkSession, source_dir: str, probabilities=Q
 
 def write_parquet_compact(spark: SparkSession, source_dir: str, files: int = 1, output_path: str | None = None,
                           replace: bool = False) -> DataFrame:
-    """Writes the usage table as at most ``files`` Parquet files and returns the folder read back."""
+    """Publishes the usage table as at most ``files`` Parquet files and returns it read back.
+
+    Fails if the target already holds a table unless ``replace`` is set; a replacement
+    is a new current version next to the earlier ones.
+    """
     usage = spark.read.parquet(usage_path(source_dir))
     path = output_path or fresh_path(spark, "usage_compact")
-    write_compact(usage, path, files=files, replace=replace)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish_parquet(spark, usage, path, replace=replace, files=files))
 
 
 def read_parquet_multi(spark: SparkSession, source_dir: str, paths: list[str] | None = None) -> DataFrame:

@@ -86,10 +86,13 @@ def _parse_type(name: str):
     return _parse_datatype_string(name)
 
 
-def write_parquet(df: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] | None = None,
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                   max_records_per_file: int | None = None) -> str:
-    """Writes Parquet; fails if the target exists unless ``replace`` is set."""
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    """Writes Parquet to a new folder; fails if the target exists (nothing is overwritten).
+
+    To replace a table, publish a new version of it (:func:`publish_parquet`).
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
@@ -98,27 +101,56 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False, partition_by:
     return path
 
 
-def write_parquet_compact(df: DataFrame, path: str, files: int = 1, replace: bool = False) -> str:
-    """Writes Parquet as at most ``files`` data files.
+def write_parquet_compact(df: DataFrame, path: str, files: int = 1) -> str:
+    """Writes Parquet to a new folder as at most ``files`` data files.
 
     Uses ``repartition`` rather than ``coalesce`` so the upstream stages keep their
     full parallelism and only the final write is narrowed.
     """
-    return write_parquet(df.repartition(max(1, int(files))), path, replace=replace)
+    return write_parquet(df.repartition(max(1, int(files))), path)
 
 
-def write_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], replace: bool = False) -> str:
-    """Writes one folder per value of the partition columns.
+def write_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Writes one folder per value of the partition columns (to a new folder).
 
     Rows are first clustered by those columns so each task writes few folders.
     """
     clustered = df.repartition(*partition_by) if partition_by else df
-    return write_parquet(clustered, path, replace=replace, partition_by=partition_by)
+    return write_parquet(clustered, path, partition_by=partition_by)
+
+
+def publish_parquet(spark: SparkSession, df: DataFrame, path: str, replace: bool = False,
+                    files: int | None = None) -> str:
+    """Publishes ``df`` as the current version of the table at ``path`` and returns its folder.
+
+    Without ``replace`` this fails when the table already exists; with it, a new
+    version becomes current and earlier versions stay in place for their readers.
+    ``files`` bounds the number of data files of the version.
+    """
+    from ledgerframe.sources.versions import publish_version
+
+    def write(folder: str) -> None:
+        if files is None:
+            write_parquet(df, folder)
+        else:
+            write_parquet_compact(df, folder, files)
+
+    return publish_version(spark, path, write, replace=replace)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table published with :func:`publish_parquet`."""
+    from ledgerframe.sources.versions import current_version
+
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(folder)
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
-    """Writes CSV with a header line and no index column; null is an empty field."""
-    (df.write.mode("overwrite" if replace else "errorifexists")
+def write_csv(df: DataFrame, path: str) -> str:
+    """Writes CSV with a header line and no index column to a new folder; null is an empty field."""
+    (df.write.mode("errorifexists")
        .options(header="true", escape='"', quoteAll="false", emptyValue='""', nullValue="")
        .csv(path))
     return path
@@ -133,19 +165,18 @@ def run_id(now: _dt.datetime | None = None) -> str:
 def write_run_snapshot(df: DataFrame, base_path: str, run: str | None = None) -> str:
     """Writes one run's result to its own new ``run_<timestamp>`` folder; never overwrites."""
     path = f"{base_path.rstrip('/')}/run_{run or run_id()}"
-    return write_parquet(df, path, replace=False)
+    return write_parquet(df, path)
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, schema: StructType,
-                   casts: Mapping[str, str] | None = None, renames: Mapping[str, str] | None = None,
-                   replace: bool = False) -> str:
+                   casts: Mapping[str, str] | None = None, renames: Mapping[str, str] | None = None) -> str:
     """Converts a CSV table to typed Parquet: explicit text schema, safe casts, renames."""
     df = spark.read.schema(schema).options(header="true", multiLine="true", escape='"').csv(csv_path)
     if casts:
         df = df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
     if renames:
         df = df.withColumnsRenamed(dict(renames))
-    return write_parquet(df, parquet_path, replace=replace)
+    return write_parquet(df, parquet_path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,

@@ -1,11 +1,10 @@
 """Structured Streaming jobs over folders where table files arrive.
 
-Every job reads files with an explicit schema (no inference), keeps its progress in
-a checkpoint folder (file-source log, offsets, state), and writes its output so a
-replayed micro-batch overwrites exactly what it wrote before: either through the
-exactly-once file sink, or from ``foreachBatch`` into folders keyed by batch id or by
-partitions it fully recomputes. A stopped job restarted on the same checkpoint
-therefore neither loses nor repeats input.
+Every job reads files with an explicit schema (no inference) and keeps its progress
+in a checkpoint folder (file-source log, offsets, state). Output is only ever added:
+either through the exactly-once file sink, or from ``foreachBatch`` as a new attempt
+folder per micro-batch plus a commit record, so a micro-batch replayed after a stop
+neither loses nor repeats rows, and nothing earlier is overwritten or deleted.
 
 Nothing is dropped for lateness: the feed may deliver reports days late or out of
 order, so these jobs keep state without watermarks. Deduplication state is keyed by
@@ -25,8 +24,15 @@ from ledgerframe.plans.customers import build_customer_features
 from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, latest_reports, standings
 from ledgerframe.plans.models import default_model_path, features_present, load_or_train, score_incentives
 from ledgerframe.plans.usage import MEASURES, USAGE_SCHEMA
-from ledgerframe.session import fresh_path
+from ledgerframe.session import broadcast_if_small, fresh_path
 from ledgerframe.sources.files import read_table, table_path
+from ledgerframe.sources.versions import (
+    append_attempt,
+    chosen_attempts_or_empty,
+    commit_attempt,
+    new_id,
+    read_committed,
+)
 
 STANDINGS_SCHEMA = StructType([
     StructField("Div", StringType()), StructField("Season", StringType()), StructField("Team", StringType()),
@@ -67,11 +73,10 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replaces exactly the partitions present in ``df``; rows are clustered by partition
-    first, so each partition is written by one task as one file."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+def _append(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
+    """Appends rows under ``partition_by`` folders; rows are clustered first so each folder
+    is written by one task."""
+    df.repartition(*cluster_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 # Division-seasons are spread over this many hash buckets in the stream's report log
@@ -90,32 +95,44 @@ def start_standings_stream(spark: SparkSession, folder: str, output: str, checkp
                            buckets: int = STANDINGS_BUCKETS) -> StreamingQuery:
     """Keeps league standings current while match reports arrive.
 
-    Each micro-batch (1) appends its reports to a report log partitioned by group
-    bucket and batch id, overwriting only its own partitions so a replay is
-    idempotent, then (2) recomputes the standings of every division-season in the
-    buckets it touched from their full report history (latest report per match wins,
-    however late it arrived) and (3) replaces just those buckets of the published
-    standings table at ``<output>/standings``.
+    Each micro-batch (1) appends its reports to a report log under its group buckets,
+    batch id and a fresh attempt id, (2) recomputes the standings of every
+    division-season in the buckets it touched from their full committed history plus
+    this batch (latest report per match wins, however late it arrived), (3) appends
+    those standings as the batch's version of the touched buckets and (4) commits the
+    attempt. The published table (:func:`read_standings`) takes, per bucket, the rows
+    of the latest committed batch that wrote it.
     """
     reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
-    log_path, standings_path = f"{output}/reports", f"{output}/standings"
+    log_path, standings_path, commits = f"{output}/reports", f"{output}/standings", f"{output}/_commits"
     log_schema = StructType(MATCH_FEED_SCHEMA.fields + [StructField("bucket", IntegerType()),
-                                                        StructField("batch_id", LongType())])
+                                                        StructField("batch_id", LongType()),
+                                                        StructField("attempt", StringType())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumns({"bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long")})
+        attempt = new_id()
+        tagged = batch.withColumns({"bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long"),
+                                    "attempt": F.lit(attempt)})
         tagged = tagged.persist()
         try:
             touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
             if not touched:
                 return
-            _overwrite_partitions(tagged, log_path, ["bucket", "batch_id"])
+            n_rows = tagged.count()
+            _append(tagged, log_path, ["bucket", "batch_id", "attempt"], ["bucket"])
         finally:
             tagged.unpersist()
-        history = (spark.read.schema(log_schema).parquet(log_path)
-                   .where(F.col("bucket").isin(touched)).drop("bucket", "batch_id"))
-        table = standings(latest_reports(history)).withColumn("bucket", _bucket_of_group(buckets))
-        _overwrite_partitions(table, standings_path, ["bucket"])
+        log = spark.read.schema(log_schema).parquet(log_path).where(F.col("bucket").isin(touched))
+        # Committed attempts plus this one; a replayed batch may add identical rows, which
+        # the latest-report step absorbs.
+        valid = chosen_attempts_or_empty(spark, commits).withColumnRenamed("batch", "batch_id").unionByName(
+            spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string"))
+        history = log.join(broadcast_if_small(valid), ["batch_id", "attempt"], "left_semi")
+        history = history.drop("bucket", "batch_id", "attempt")
+        table = standings(latest_reports(history)).withColumns({
+            "bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+        _append(table, standings_path, ["bucket", "batch_id", "attempt"], ["bucket"])
+        commit_attempt(spark, commits, attempt, {batch_id: n_rows})
 
     writer = reports.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -124,10 +141,16 @@ def start_standings_stream(spark: SparkSession, folder: str, output: str, checkp
 
 
 def read_standings(spark: SparkSession, output: str) -> DataFrame:
-    """The published standings table of :func:`start_standings_stream`."""
-    schema = StructType(STANDINGS_SCHEMA.fields + [StructField("bucket", IntegerType())])
-    table = spark.read.schema(schema).parquet(f"{output}/standings")
-    return table.select(*[f.name for f in STANDINGS_SCHEMA.fields])
+    """The published standings of :func:`start_standings_stream`: per group bucket, the rows
+    of the latest committed batch that wrote it."""
+    schema = StructType(STANDINGS_SCHEMA.fields + [StructField("bucket", IntegerType()),
+                                                   StructField("batch_id", LongType()),
+                                                   StructField("attempt", StringType())])
+    committed = read_committed(spark, f"{output}/standings", f"{output}/_commits", "batch_id", schema,
+                               keep_batch=True)
+    latest = committed.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    current = committed.join(latest, ["bucket", "batch_id"], "left_semi")
+    return current.select(*[f.name for f in STANDINGS_SCHEMA.fields])
 
 
 def standings_stream(spark: SparkSession, source_dir: str, output_path: str | None = None,
@@ -165,7 +188,8 @@ def match_feed_dedup_stream(spark: SparkSession, source_dir: str, output_path: s
 
 
 HOURLY_SCHEMA = StructType([StructField("window_start", TimestampType()), StructField("Season", StringType()),
-                            StructField("reports", LongType()), StructField("batch_id", LongType())])
+                            StructField("reports", LongType()), StructField("batch_id", LongType()),
+                            StructField("attempt", StringType())])
 
 
 def start_reports_per_hour_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
@@ -174,27 +198,29 @@ def start_reports_per_hour_stream(spark: SparkSession, folder: str, output: str,
     """Counts reports per season in tumbling UTC hours of arrival time.
 
     A stateful streaming aggregation in update mode: each batch emits the running
-    totals of the windows it changed, written under its batch id; the current table
-    is the latest total per window (see :func:`read_hourly_counts`). No watermark, so
-    late reports still count.
+    totals of the windows it changed, appended as a committed attempt of its batch
+    id; the current table is the latest committed total per window (see
+    :func:`read_hourly_counts`). No watermark, so late reports still count.
     """
     reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
     counts = reports.groupBy(F.window("reported_at", "1 hour"), "Season").agg(F.count("*").alias("reports"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").alias("window_start"), "Season", "reports")
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
+        attempt = new_id()
+        rows = batch.select(F.col("window.start").alias("window_start"), "Season", "reports",
+                            F.lit(batch_id).cast("long").alias("batch_id"))
+        append_attempt(rows, f"{output}/counts", "batch_id", attempt)
+        commit_attempt(spark, f"{output}/_commits", attempt, {batch_id: 0})
 
     return (counts.writeStream.outputMode("update").foreachBatch(save)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current hourly counts: the most recent running total of every (hour, season)."""
-    updates = spark.read.schema(HOURLY_SCHEMA).parquet(output)
-    latest = updates.groupBy("window_start", "Season").agg(
-        F.max_by("reports", "batch_id").alias("reports"))
-    return latest
+    """Current hourly counts: the most recent committed running total of every (hour, season)."""
+    updates = read_committed(spark, f"{output}/counts", f"{output}/_commits", "batch_id", HOURLY_SCHEMA,
+                             keep_batch=True)
+    return updates.groupBy("window_start", "Season").agg(F.max_by("reports", "batch_id").alias("reports"))
 
 
 def reports_per_hour_stream(spark: SparkSession, source_dir: str, output_path: str | None = None,
@@ -214,7 +240,7 @@ def start_usage_ingest(spark: SparkSession, folder: str, output: str, checkpoint
     rows with a null or NaN measure to ``<output>/quarantine``, each once.
 
     Rows with equal ``customer_id`` are identical, so the dedup state is keyed by id.
-    Each batch writes both tables under its batch id, so a replay rewrites them whole.
+    Each batch appends both tables as one committed attempt (see :func:`read_usage_tables`).
     """
     usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger, recursive)
     distinct = usage.dropDuplicates(["customer_id"])
@@ -223,12 +249,14 @@ def start_usage_ingest(spark: SparkSession, folder: str, output: str, checkpoint
         present = present & F.col(m).isNotNull() & ~F.isnan(m)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        attempt = new_id()
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            batch.where(present).write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
-            batch.where(~present).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            append_attempt(tagged.where(present), f"{output}/clean", "batch_id", attempt)
+            append_attempt(tagged.where(~present), f"{output}/quarantine", "batch_id", attempt)
+            commit_attempt(spark, f"{output}/_commits", attempt, {batch_id: tagged.count()})
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
     return (distinct.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -241,7 +269,14 @@ def usage_stream_ingest(spark: SparkSession, source_dir: str, output_path: str |
     checkpoint = checkpoint_path or f"{output}/_checkpoint"
     folder, pattern, recursive = table_source(spark, source_dir, "customer_usage")
     _finish(start_usage_ingest(spark, folder, output, checkpoint, pattern=pattern, recursive=recursive), True)
-    return spark.read.schema(USAGE_SCHEMA).parquet(f"{output}/clean").select(*USAGE_SCHEMA.fieldNames())
+    return read_usage_tables(spark, output)[0]
+
+
+def read_usage_tables(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The clean and quarantine tables of :func:`start_usage_ingest` (committed attempts only)."""
+    schema = StructType(USAGE_SCHEMA.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
+    return tuple(read_committed(spark, f"{output}/{name}", f"{output}/_commits", "batch_id", schema)
+                 for name in ("clean", "quarantine"))
 
 
 def start_incentives_stream(spark: SparkSession, folder: str, master_df: DataFrame, demographics_df: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from ledgerframe.plans import prep, usage
 from ledgerframe.sources import files
+from ledgerframe.sources.versions import current_version, read_committed
 
 # Made-up text values for the round trip: spaces, quotes, commas, line breaks, accents, empty text.
 AWKWARD = [
@@ -44,11 +45,26 @@ def test_compact_write_bounds_file_count(spark, sf_small, scratch):
     for n in (1, 3):
         path = f"{scratch}/compact_{n}"
         out = usage.write_parquet_compact(spark, sf_small, files=n, output_path=path)
-        data_files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+        folder = current_version(spark, path).replace("file:", "")
+        data_files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert 1 <= len(data_files) <= n
         assert_same(out, sf_small, usage.WRITE_PARQUET_COMPACT_SQL)
+    first = current_version(spark, f"{scratch}/compact_1")
     with pytest.raises(Exception):
         usage.write_parquet_compact(spark, sf_small, files=1, output_path=f"{scratch}/compact_1")
+    again = usage.write_parquet_compact(spark, sf_small, files=2, output_path=f"{scratch}/compact_1", replace=True)
+    second = current_version(spark, f"{scratch}/compact_1")
+    assert second != first and os.path.isdir(first) and again.count() == out.count()
+
+
+def test_versions_never_remove_earlier_ones(spark, scratch):
+    path = f"{scratch}/versioned"
+    v1 = files.publish_parquet(spark, spark.range(3), path)
+    with pytest.raises(FileExistsError):
+        files.publish_parquet(spark, spark.range(5), path)
+    v2 = files.publish_parquet(spark, spark.range(5), path, replace=True)
+    assert files.read_current(spark, path).count() == 5
+    assert spark.read.parquet(v1).count() == 3 and v1 != v2
 
 
 def test_multi_path_read_is_the_union(spark, sf_small, scratch):
@@ -121,8 +137,6 @@ def test_batch_upload_resumes_without_repeats(spark, odd_dir, scratch):
     assert master.count() == unlabelled.count() == usage_table.count() == wide.count()
     assert sorted(master.collect(), key=str) == sorted(wide.select("customer_id", "postal_code", "target").collect(),
                                                         key=str)
-    per_file = [f for d in os.listdir(f"{target}/master") for f in os.listdir(f"{target}/master/{d}")
-                if f.endswith(".parquet")]
-    assert per_file
-    for d in os.listdir(f"{target}/master"):
-        assert spark.read.parquet(f"{target}/master/{d}").count() <= 500
+    per_batch = read_committed(spark, f"{target}/master", f"{target}/_commits", "batch", keep_batch=True)
+    sizes = [r["count"] for r in per_batch.groupBy("batch").count().collect()]
+    assert len(sizes) == -(-wide.count() // 500) and max(sizes) <= 500

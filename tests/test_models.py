@@ -6,11 +6,11 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import assert_same
 from ledgerframe.plans import housing, models
+from ledgerframe.sources.models import load_model
 
 
 def newton_logistic(x, y, iters=100):
@@ -73,7 +73,7 @@ def test_classification_report_laws(spark, sf_mid):
 def test_assembled_model_reloads_identically(spark, sf_small, scratch):
     path = f"{scratch}/assembled"
     first = models.assembled_logistic_model(spark, sf_small, model_path=path)
-    reloaded = PipelineModel.load(path)
+    reloaded = load_model(spark, path)
     rows = models.wide_split(spark, sf_small).where(F.col("split") == "test")
     again = models.with_proba(reloaded.transform(rows)).select("customer_id", "proba", "prediction")
     assert sorted(first.collect()) == sorted(again.collect())

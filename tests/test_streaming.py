@@ -80,8 +80,7 @@ def test_usage_ingest_routes_and_dedups(spark, odd_dir, run_dir):
     jobs.start_usage_ingest(spark, inbox, out, ck, max_files_per_trigger=1).awaitTermination()
     arrive(names[2:])
     jobs.start_usage_ingest(spark, inbox, out, ck).awaitTermination()
-    clean = spark.read.schema(jobs.USAGE_SCHEMA).parquet(f"{out}/clean").select(*jobs.USAGE_SCHEMA.fieldNames())
-    quarantine = spark.read.schema(jobs.USAGE_SCHEMA).parquet(f"{out}/quarantine")
+    clean, quarantine = jobs.read_usage_tables(spark, out)
     assert_same(clean, odd_dir, jobs.USAGE_STREAM_INGEST_SQL)
     distinct = spark.read.parquet(f"{odd_dir}/customer_usage.parquet").distinct().count()
     assert clean.count() + quarantine.count() == distinct
