@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +91,44 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed.select(KEY, vector_to_array("features").alias("features"), LABEL)
 
 
+REGION_INDICATORS = ["n4_1", "n4_2", "n4_3"]
+
+
+def logistic_mle_pipeline(features=FEATURES) -> Pipeline:
+    """Unpenalized logistic regression with intercept solved by iteratively reweighted least squares.
+
+    Newton steps reach the maximum-likelihood fit in a handful of passes over the
+    data (each pass one distributed normal-equation aggregate), against tens to
+    hundreds of passes for a first-order optimizer; the fitted probability is the
+    model's ``proba`` column. The design must have full rank (see
+    :func:`full_rank_features`).
+    """
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol=LABEL,
+                                      predictionCol="proba", regParam=0.0, maxIter=50, tol=1e-12)
+    return Pipeline(stages=[assembler(features), glm])
+
+
+def full_rank_features(rows: DataFrame, features=FEATURES, one_hot=REGION_INDICATORS) -> list[str]:
+    """The features with the last one-hot indicator dropped when the indicators sum to 1 on every row.
+
+    Such indicators add up to the intercept, so the design is singular; without the
+    last one the column space, and so every fitted probability, is the same. One
+    aggregation decides it.
+    """
+    total = sum((F.col(c) for c in one_hot), F.lit(0))
+    lo, hi = rows.agg(F.min(total), F.max(total)).first()
+    if lo == hi == 1:
+        return [f for f in features if f != one_hot[-1]]
+    return list(features)
+
+
 def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maximum-likelihood logistic fit on all rows; each row's fitted probability."""
     rows = wide_rows(spark, source_dir)
     with persisted(rows) as kept:
-        model = logistic_pipeline().fit(kept)
-        scored = with_proba(model.transform(kept)).select(KEY, "proba", "prediction")
+        model = logistic_mle_pipeline(full_rank_features(kept)).fit(kept)
+        fitted = model.transform(kept).select(KEY, "proba")
+        scored = fitted.withColumn("prediction", F.when(F.col("proba") > 0.5, 1.0).otherwise(0.0))
         path = fresh_path(spark, "logistic_regression_fit")
         scored.write.parquet(path)
     return spark.read.parquet(path)

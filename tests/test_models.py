@@ -125,3 +125,10 @@ def test_median_fill_is_a_rank_median(spark, sf_mid):
         n = len(present)
         lo, hi = np.searchsorted(present, value, "left"), np.searchsorted(present, value, "right")
         assert lo <= (0.5 + 0.001) * n and hi >= (0.5 - 0.001) * n
+
+
+def test_full_rank_features_drop_only_a_complete_one_hot(spark):
+    complete = spark.createDataFrame([(1, 0, 0), (0, 1, 0), (0, 0, 1)], "n4_1 int, n4_2 int, n4_3 int")
+    partial = spark.createDataFrame([(1, 0, 0), (0, 0, 0)], "n4_1 int, n4_2 int, n4_3 int")
+    assert models.full_rank_features(complete) == ["n1", "n2", "n3", "n4_1", "n4_2"]
+    assert models.full_rank_features(partial) == models.FEATURES
