@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -122,6 +122,18 @@ def full_rank_features(rows: DataFrame, features=FEATURES, one_hot=REGION_INDICA
     return list(features)
 
 
+def logistic_classifier_pipeline(features=FEATURES, threshold: float = 0.5) -> Pipeline:
+    """Assembly, the IRLS logistic fit and a class threshold as one reusable object.
+
+    Applied to raw rows it adds ``proba`` (class-1 probability) and ``prediction``
+    (1.0 when ``proba`` is above ``threshold``); the feature order travels with it.
+    """
+    stages = logistic_mle_pipeline(features).getStages()
+    label = SQLTransformer(statement=f"SELECT *, CAST(CASE WHEN proba > {float(threshold)!r} THEN 1 ELSE 0 END "
+                                     "AS DOUBLE) AS prediction FROM __THIS__")
+    return Pipeline(stages=[*stages, label])
+
+
 def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maximum-likelihood logistic fit on all rows; each row's fitted probability."""
     rows = wide_rows(spark, source_dir)
@@ -152,8 +164,9 @@ def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = wide_split(spark, source_dir)
     with persisted(rows) as kept:
-        model = logistic_pipeline().fit(kept.where(F.col("split") == "train"))
-        test = with_proba(model.transform(kept.where(F.col("split") == "test")))
+        train = kept.where(F.col("split") == "train")
+        model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
+        test = model.transform(kept.where(F.col("split") == "test"))
         counts = kept.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                           F.count_if(F.col("split") == "test").alias("n_test")).first()
         report = (counts.n_train, counts.n_test, _scalar(metrics.accuracy(test, [], LABEL), "accuracy"),
@@ -169,22 +182,22 @@ def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
     train rows); input columns are kept unchanged.
     """
     train = wide_split(spark, source_dir).where(F.col("split") == "train")
-    model = logistic_pipeline().fit(train)
+    model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
     wide = read_table(spark, source_dir, "customer_wide")
     rows = wide.where(features_present())
-    scored = with_proba(model.transform(rows))
-    return scored.select(*wide.columns, "proba", "prediction")
+    return model.transform(rows).select(*wide.columns, "proba", "prediction")
 
 
 def assembled_logistic_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Assembly and logistic regression fitted as one object, saved, reloaded and applied to test rows."""
     rows = wide_split(spark, source_dir)
-    model = logistic_pipeline().fit(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
     path = model_path or fresh_path(spark, "assembled_logistic_model")
     save_model(spark, model, path)
     reloaded = load_model(spark, path)
-    test = rows.where(F.col("split") == "test").drop("features")
-    return with_proba(reloaded.transform(test)).select(KEY, "proba", "prediction")
+    test = rows.where(F.col("split") == "test")
+    return reloaded.transform(test).select(KEY, "proba", "prediction")
 
 
 def _tuning_run(spark: SparkSession, source_dir: str):

@@ -75,7 +75,7 @@ def test_assembled_model_reloads_identically(spark, sf_small, scratch):
     first = models.assembled_logistic_model(spark, sf_small, model_path=path)
     reloaded = load_model(spark, path)
     rows = models.wide_split(spark, sf_small).where(F.col("split") == "test")
-    again = models.with_proba(reloaded.transform(rows)).select("customer_id", "proba", "prediction")
+    again = reloaded.transform(rows).select("customer_id", "proba", "prediction")
     assert sorted(first.collect()) == sorted(again.collect())
 
 
@@ -132,3 +132,12 @@ def test_full_rank_features_drop_only_a_complete_one_hot(spark):
     partial = spark.createDataFrame([(1, 0, 0), (0, 0, 0)], "n4_1 int, n4_2 int, n4_3 int")
     assert models.full_rank_features(complete) == ["n1", "n2", "n3", "n4_1", "n4_2"]
     assert models.full_rank_features(partial) == models.FEATURES
+
+
+def test_batch_score_keeps_columns_and_laws(spark, sf_small):
+    out = models.batch_score(spark, sf_small)
+    wide = spark.read.parquet(f"{sf_small}/customer_wide.parquet")
+    assert out.dtypes == wide.dtypes + [("proba", "double"), ("prediction", "double")]
+    assert out.where((F.col("proba") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+    spread = out.groupBy(*models.FEATURES).agg((F.max("proba") - F.min("proba")).alias("d"))
+    assert spread.where(F.col("d") > 0).count() == 0
