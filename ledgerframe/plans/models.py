@@ -200,7 +200,8 @@ def assembled_logistic_model(spark: SparkSession, source_dir: str, model_path: s
     return reloaded.transform(test).select(KEY, "proba", "prediction")
 
 
-def _tuning_run(spark: SparkSession, source_dir: str):
+def _cross_validation(spark: SparkSession, source_dir: str) -> list[tuple]:
+    """Mean two-fold AUC of every grid point on the train part, as ``(reg, net, auc)`` rows."""
     rows = wide_split(spark, source_dir)
     train = rows.where(F.col("split") == "train").withColumn(
         "fold", F.floor(hash_uniform(SEED, F.lit("fold"), F.col(KEY)) * FOLDS).cast("int"))
@@ -214,13 +215,28 @@ def _tuning_run(spark: SparkSession, source_dir: str):
                         parallelism=len(grid), seed=SEED)
     with persisted(assembled) as kept:
         cv_model = cv.fit(kept)
-    return rows, lr, grid, cv_model
+    return [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m))
+            for pm, m in zip(grid, cv_model.avgMetrics)]
 
 
-def _tuning_table(lr, grid, avg_metrics) -> list[tuple]:
-    points = [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m)) for pm, m in zip(grid, avg_metrics)]
-    best = max(points, key=lambda p: (p[2], -p[0], -p[1]))
-    return [(r, e, m, (r, e) == best[:2]) for r, e, m in points]
+# One tuning run serves both the tuning report and the cross-validated model: results
+# (six numbers per run) are kept per application, source folder and input files.
+_TUNING_RUNS: dict[tuple, list[tuple]] = {}
+
+
+def tuning_run(spark: SparkSession, source_dir: str) -> list[tuple]:
+    """The grid results ``(reg_param, elastic_net, mean_auc, is_best)`` of the churn tuning run.
+
+    The best point has the greatest mean AUC; ties go to the smaller regParam, then
+    the smaller elasticNetParam. The run is computed once per application and input.
+    """
+    files = tuple(sorted(read_table(spark, source_dir, "customer_wide").inputFiles()))
+    key = (spark.sparkContext.applicationId, source_dir, files)
+    if key not in _TUNING_RUNS:
+        points = _cross_validation(spark, source_dir)
+        best = max(points, key=lambda p: (p[2], -p[0], -p[1]))
+        _TUNING_RUNS[key] = [(r, e, m, (r, e) == best[:2]) for r, e, m in points]
+    return _TUNING_RUNS[key]
 
 
 TUNING_SCHEMA = StructType([StructField("reg_param", DoubleType()), StructField("elastic_net", DoubleType()),
@@ -229,15 +245,13 @@ TUNING_SCHEMA = StructType([StructField("reg_param", DoubleType()), StructField(
 
 def tuning_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean two-fold ROC AUC of each of the six grid points, with the winner marked."""
-    _, lr, grid, cv_model = _tuning_run(spark, source_dir)
-    return spark.createDataFrame(_tuning_table(lr, grid, cv_model.avgMetrics), TUNING_SCHEMA)
+    return spark.createDataFrame(tuning_run(spark, source_dir), TUNING_SCHEMA)
 
 
 def cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winning grid point by two-fold AUC, refitted on all train rows and scored on the holdout."""
-    rows, lr, grid, cv_model = _tuning_run(spark, source_dir)
-    table = _tuning_table(lr, grid, cv_model.avgMetrics)
-    reg, net, cv_auc, _ = next(t for t in table if t[3])
+    reg, net, cv_auc, _ = next(t for t in tuning_run(spark, source_dir) if t[3])
+    rows = wide_split(spark, source_dir)
     best = logistic_pipeline(reg, net)
     best.getStages()[1].setMaxIter(100).setTol(1e-6)
     model = best.fit(rows.where(F.col("split") == "train"))
