@@ -56,9 +56,9 @@ def assembler(features=FEATURES) -> VectorAssembler:
 
 
 def logistic_pipeline(reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
-    """Feature assembly plus logistic regression with intercept (unregularized by default)."""
+    """Feature assembly plus penalized logistic regression with intercept (the tuning grid's model)."""
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param,
-                            elasticNetParam=elastic_net, maxIter=200, tol=1e-10, threshold=0.5)
+                            elasticNetParam=elastic_net, maxIter=100, threshold=0.5)
     return Pipeline(stages=[assembler(), lr])
 
 
@@ -252,9 +252,7 @@ def cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winning grid point by two-fold AUC, refitted on all train rows and scored on the holdout."""
     reg, net, cv_auc, _ = next(t for t in tuning_run(spark, source_dir) if t[3])
     rows = wide_split(spark, source_dir)
-    best = logistic_pipeline(reg, net)
-    best.getStages()[1].setMaxIter(100).setTol(1e-6)
-    model = best.fit(rows.where(F.col("split") == "train"))
+    model = logistic_pipeline(reg, net).fit(rows.where(F.col("split") == "train"))
     test = with_proba(model.transform(rows.where(F.col("split") == "test")))
     test_auc = _scalar(metrics.roc_auc(test, [], "proba", LABEL), "auc")
     return spark.createDataFrame([(float(reg), float(net), float(cv_auc), test_auc)], CROSS_VALIDATION_SCHEMA)
