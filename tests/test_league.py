@@ -124,3 +124,19 @@ def test_upsert_is_idempotent_and_batching_free(spark, odd_dir, scratch):
 def test_season_parameter_matching_nothing_gives_no_rows(spark, sf_small):
     assert league.season_matches_sql(spark, sf_small, season="1999/00").count() == 0
     assert league.season_matches_sql(spark, sf_small, season="2021/22 ").count() == 0
+
+
+def test_standings_do_not_depend_on_partitioning(spark, odd_dir):
+    feed_df = league.read_match_feed(spark, odd_dir)
+    one = league.standings(league.latest_reports(feed_df.coalesce(1)))
+    many = league.standings(league.latest_reports(feed_df.repartition(17)))
+    assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_unparseable_date_counts_in_standings_but_not_per_matchday(spark):
+    matches = feed(spark, [(1, "A", "B", "1", "0", dt.datetime(2024, 1, 1), "01/01/2024"),
+                           (2, "B", "A", "2", "0", dt.datetime(2024, 1, 9), "31/02/2024")])
+    final = table(league.standings(matches))
+    assert final["A"][2] == 3 and final["B"][2] == 3
+    dated = matches.where(match_date("Date").isNotNull())
+    assert table(league.standings(dated)) == {"A": (1, 0, 3, 1, 1), "B": (0, 1, 0, -1, 2)}

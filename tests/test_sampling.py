@@ -99,3 +99,15 @@ def test_threshold_label_noise_matches_normal_tail(spark):
         if r.n >= 2000:
             expected = 1 - NormalDist().cdf((0.6 - r.s) / 0.5)
             assert abs(r.rate - expected) < 0.05
+
+
+def test_generated_integers_do_not_depend_on_partitioning(spark):
+    a = generate.generate_integers(spark, 5000, seed=9).collect()
+    b = generate.generate_integers(spark, 5000, seed=9).repartition(3).collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_synthetic_overall_churn_rate(spark):
+    demo = generate.generate_demographics(spark, seed=4)
+    rate = generate.synthetic_customers(spark, 200_000, demo, seed=21).agg(F.avg("target")).first()[0]
+    assert abs(rate - 0.225) < 0.015
