@@ -151,3 +151,14 @@ EXPECTED = [
 def test_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), source, sql, approx=1e-9)
+
+
+def test_master_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
+    out = f"{scratch}/master_validation"
+    result = customers.customer_master_validation(spark, odd_dir, output_path=out)
+    clean = spark.read.parquet(f"{out}/route=clean")
+    quarantine = spark.read.parquet(f"{out}/route=quarantine")
+    assert clean.count() == result.where("valid").count()
+    assert quarantine.count() == result.where("NOT valid").count() > 0
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"null_code", "long_code", "unknown_code", "null_label"}

@@ -115,3 +115,13 @@ EXPECTED = [
 def test_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same(job(spark, source), source, sql, approx=1e-9)
+
+
+def test_lift_deciles_are_balanced(spark, sf_mid):
+    out = scores.churn_lift_by_decile(spark, sf_mid)
+    sizes = out.groupBy("model").agg(F.min("customers").alias("lo"), F.max("customers").alias("hi"),
+                                     F.count("*").alias("k"),
+                                     (F.sum(F.col("lift") * F.col("customers")) / F.sum("customers")).alias("avg_lift"))
+    for r in sizes.collect():
+        assert r.k == 10 and r.hi - r.lo <= 1
+        assert r.avg_lift == pytest.approx(1.0)
