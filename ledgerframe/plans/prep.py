@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import generate
 from ledgerframe.operators.relational import split_table
 from ledgerframe.operators.sampling import random_split as split_by_key
-from ledgerframe.session import fresh_path
+from ledgerframe.session import broadcast_if_small, fresh_path
 from ledgerframe.sources.files import read_parquet_multi, read_table, table_path, write_parquet_partitioned
 from ledgerframe.sources.versions import (
     append_attempt,
@@ -102,7 +102,8 @@ def number_rows(rows: DataFrame) -> DataFrame:
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    # One row per input partition: broadcast after the size check like any lookup table.
+    numbered = tagged.join(broadcast_if_small(offsets), "_pid")
     return numbered.withColumn("_row", F.col("_offset") + F.col("_mono") - F.col("_first")).drop(
         "_pid", "_mono", "_first", "_offset")
 
