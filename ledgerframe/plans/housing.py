@@ -265,3 +265,11 @@ SELECT proximity, CAST(count(*) AS BIGINT) AS blocks, avg(median_house_value) AS
        avg(median_income) FILTER (WHERE NOT isnan(median_income)) AS mean_income
 FROM (SELECT DISTINCT * FROM housing) GROUP BY proximity
 """
+
+EXACT_SPLIT_SQL = """
+WITH ids AS (SELECT DISTINCT house_id FROM housing),
+u AS (SELECT house_id, (CAST(('0x' || substr(md5('42:' || CAST(house_id AS VARCHAR)), 1, 15)) AS BIGINT) + 0.5)
+                      / 1152921504606846976e0 AS u FROM ids),
+r AS (SELECT house_id, row_number() OVER (ORDER BY u, house_id) AS rk, count(*) OVER () AS n FROM u)
+SELECT house_id, CASE WHEN rk <= ceil(n * 3 / 10) THEN 'test' ELSE 'train' END AS split FROM r
+"""

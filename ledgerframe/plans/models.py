@@ -331,3 +331,10 @@ def churn_incentives(spark: SparkSession, source_dir: str, model_path: str | Non
     base = output_base or f"{shared_dir(spark)}/churn_incentives"
     path = write_run_snapshot(result, base)
     return spark.read.parquet(path)
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT customer_id, [CAST(n1 AS DOUBLE), n2, n3, n4_1, n4_2, n4_3]::DOUBLE[] AS features, target
+FROM customer_wide
+WHERE n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS NOT NULL AND n4_1 IS NOT NULL AND n4_2 IS NOT NULL
+  AND n4_3 IS NOT NULL AND NOT isnan(n1) AND NOT isnan(n2) AND NOT isnan(n3)
+"""

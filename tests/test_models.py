@@ -141,3 +141,7 @@ def test_batch_score_keeps_columns_and_laws(spark, sf_small):
     assert out.where((F.col("proba") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
     spread = out.groupBy(*models.FEATURES).agg((F.max("proba") - F.min("proba")).alias("d"))
     assert spread.where(F.col("d") > 0).count() == 0
+
+
+def test_assembled_features_match_expected_sql(spark, odd_dir):
+    assert_same(models.assemble_features(spark, odd_dir), odd_dir, models.ASSEMBLE_FEATURES_SQL)

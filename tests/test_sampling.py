@@ -111,3 +111,9 @@ def test_synthetic_overall_churn_rate(spark):
     demo = generate.generate_demographics(spark, seed=4)
     rate = generate.synthetic_customers(spark, 200_000, demo, seed=21).agg(F.avg("target")).first()[0]
     assert abs(rate - 0.225) < 0.015
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_exact_split_matches_expected_sql(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert_same(housing.exact_split_housing(spark, source), source, housing.EXACT_SPLIT_SQL)
