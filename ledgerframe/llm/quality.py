@@ -28,8 +28,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 MIN_CONTENT = 0.5
-TRAIN_DOCS = 2_000
-TRAIN_LINES = 300
+TRAIN_DOCS = 1_000
+TRAIN_LINES = 50
 RULES_TYPE = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "base_failed boolean, content_share double, kept boolean")
 
@@ -94,7 +94,7 @@ class LineModel:
 NO_LABELS = LineModel(np.array([1.0] + [0.0] * 9), 0.0)
 
 
-def fit_line_model(examples: list[tuple[np.ndarray, int]], steps: int = 300, rate: float = 2.0) -> LineModel:
+def fit_line_model(examples: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 3.0) -> LineModel:
     """Maximises the likelihood of the labels; each example is (line features, label of all its lines).
 
     Forward and backward sums run over all examples at once. Both classes weigh the same.
