@@ -37,8 +37,8 @@ WARM_UP = 2
 DRAWS = 4
 # Pairs of context and word that a task counts before it hands them on.
 HELD_PAIRS = 1_000_000
-# The most frequent words, which every task looks up by itself: 65,536 words x 64 contexts x 4 bytes = 16 MB.
-FREQUENT_WORDS = 65_536
+# At most so many of the most frequent words are looked up by every task itself: x 64 contexts x 4 bytes = 8 MB.
+FREQUENT_WORDS = 32_768
 
 
 def tokens(text: bytes) -> tuple[list[bytes], np.ndarray]:
@@ -181,6 +181,21 @@ def predictions(words: DataFrame, sizes: Sizes) -> DataFrame:
     return words.mapInPandas(predict, "word binary, total long, contexts array<int>, own array<double>, shared double")
 
 
+def most_frequent(words: DataFrame, at_most: int) -> DataFrame:
+    """The words above the lowest frequency that no more than ``at_most`` words reach.
+
+    The limit comes from a histogram of logarithms, a few hundred numbers.
+    """
+    level = F.floor(F.log2("total") * 8)
+    lowest, n = None, 0
+    for step, count in sorted(words.groupBy(level).count().collect(), reverse=True):
+        n += count
+        if n > at_most:
+            break
+        lowest = step
+    return words.where(F.lit(False) if lowest is None else level >= lowest)
+
+
 def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fits the model on the rows where ``train`` holds and scores all rows.
 
@@ -204,7 +219,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     base_total = n_train + sizes.words + 1
     ask = sizes.new_table
 
-    top = predicted.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = most_frequent(predicted, FREQUENT_WORDS).toPandas()
     table = np.outer(top["shared"].to_numpy(float), ask).astype(np.float32)
     for i, (contexts, own) in enumerate(zip(top["contexts"], top["own"])):
         table[i, np.asarray(contexts, int)] += np.asarray(own)
