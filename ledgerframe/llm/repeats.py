@@ -34,6 +34,9 @@ ROW = AROUND + 4  # these bytes, how many lie in the text on each side, and two
 # Suffixes that one task sorts at a time, about 20 MB.
 RANGE_SUFFIXES = 1_000_000
 SUFFIX_SHARE = 0.075
+# Bytes of a text that are looked at together, and of the texts that a task sorts before it hands them on.
+BLOCK = 1 << 20
+SLICE = 8 << 20
 
 SHIFTS = (np.uint64(29), np.uint64(32))
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -70,16 +73,25 @@ def suffixes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         return np.zeros(0, np.int64), *(np.zeros(0, np.uint64),) * 3
     padded = bytes(REACH) + data + bytes(WINDOW)
     eights = _eights(padded, len(padded) - 7)
-    x = eights[REACH:REACH + n - 7]
-    digit = _mix(_mix(x[:-16] * ODD + x[8:-8]) * ODD + x[16:])
-    least = _slide(digit, STARTS, np.minimum)
     edge = np.zeros(REACH, np.uint64)
-    at = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), STARTS, np.maximum) == digit)
+    parts = []
+    for begin in range(0, n, BLOCK):
+        # Whether a suffix is sorted depends on the windows over it, which may cross a block's ends.
+        low, high = max(0, begin - REACH), min(n, begin + BLOCK + WINDOW)
+        if high - low < WINDOW:
+            low = high - WINDOW
+        x = eights[REACH + low:REACH + high - 7]
+        digit = _mix(_mix(x[:-16] * ODD + x[8:-8]) * ODD + x[16:])
+        least = _slide(digit, STARTS, np.minimum)
+        at = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), STARTS, np.maximum) == digit)
+        at = at[(at + low >= begin) & (at + low < begin + BLOCK)]
+        parts.append((at + low, digit[at]))
+    at, digit = (np.concatenate(p) for p in zip(*parts))
     around = (np.minimum(at, REACH) * 1000 + np.minimum(n - at, WINDOW)).astype(np.uint64)
     for offset in (*range(0, AROUND - 8, 8), AROUND - 8):
         around = _mix(around * ODD + eights[at + offset])
     around &= np.uint64(0xFFFFFFFF)
-    return at, digit[at], around, _mix(digit[at] * ODD + around)
+    return at, digit, around, _mix(digit * ODD + around)
 
 
 def _first_rows(*columns: np.ndarray) -> np.ndarray:
@@ -106,8 +118,13 @@ def sort_by_digit(rows: DataFrame, ranges: int) -> DataFrame:
     A task first sorts its own rows and hands on one of each kind of suffix. So a passage that
     a third of all documents carry reaches its range once for each batch of rows.
     """
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            place = batch["body"].map(len).cumsum() // SLICE
+            yield from (part for _, part in batch.groupby(place))
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
             found = [suffixes(x)[1:3] for x in batch["body"]]
             ids = np.repeat(batch["id"].to_numpy(np.int64), [len(d) for d, _ in found])
             digit, around = (np.concatenate([f[i] for f in found]) for i in (0, 1))
@@ -198,20 +215,22 @@ def cut_repeats(data: bytes, settled: np.ndarray, keys: np.ndarray, starts: np.n
     """The text without its repeated windows, the bytes removed, and the runs they form."""
     at, _, _, key = suffixes(data)
     key, n = key.view(np.int64), len(data)
-    begins = np.zeros(n + 1, bool)
-    for place in at[np.isin(key, settled)]:
-        begins[max(0, place - REACH):max(0, min(place, n - WINDOW) + 1)] = True
+    windows = [np.zeros(0, np.int64)]
+    over = at[np.isin(key, settled)] - REACH
+    windows += [over + i for i in range(STARTS)]
+    deep = np.isin(key, keys)
     order = np.argsort(keys)
-    for place, found in zip(at[np.isin(key, keys)], key[np.isin(key, keys)]):
-        bits = int(starts[order[np.searchsorted(keys, found, sorter=order)]])
-        for i in range(STARTS):
-            if bits >> i & 1 and 0 <= place - REACH + i <= n - WINDOW:
-                begins[place - REACH + i] = True
-    begin = np.flatnonzero(begins)
-    change = np.bincount(begin, minlength=n + WINDOW + 1) - np.bincount(begin + WINDOW, minlength=n + WINDOW + 1)
-    gone = np.cumsum(change)[:n] > 0
-    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
+    bits = starts[order[np.searchsorted(keys, key[deep], sorter=order)]] if deep.any() else np.zeros(0, np.int64)
+    windows += [(at[deep] - REACH + i)[bits >> i & 1 > 0] for i in range(STARTS)]
+    begin = np.unique(np.concatenate(windows))
+    begin = begin[(begin >= 0) & (begin <= n - WINDOW)]
+    if not len(begin):
+        return data, 0, 0
+    apart = np.flatnonzero(np.diff(begin) > WINDOW)
+    firsts = begin[[0, *(apart + 1)]].tolist()
+    lasts = (begin[[*apart, -1]] + WINDOW).tolist()
+    kept = b"".join([data[a:b] for a, b in zip([0, *lasts], [*firsts, n])])
+    return kept, n - len(kept), len(firsts)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

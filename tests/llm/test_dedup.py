@@ -148,3 +148,11 @@ def test_repeats_of_odd_rows(table, odd_rows):
                                  repeats.remove_repeats])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_suffixes_do_not_depend_on_blocks(monkeypatch):
+    data = made_up(random.Random(5), 400).encode()
+    whole = [x.tolist() for x in repeats.suffixes(data)]
+    for block in (60, 97, len(data) - 1):
+        monkeypatch.setattr(repeats, "BLOCK", block)
+        assert [x.tolist() for x in repeats.suffixes(data)] == whole
