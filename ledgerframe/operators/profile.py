@@ -16,11 +16,15 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from ledgerframe.functions.columns import clean_text
 
 
+# Plain and scientific notation; casts alone would also take 12d, 1f and Infinity.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def numeric_value(df: DataFrame, name: str) -> Column:
     """A column as a double: text counts only if its trimmed text is a number; NaN is missing."""
     dtype = df.schema[name].dataType
     if isinstance(dtype, StringType):
-        value = clean_text(name).try_cast("double")
+        value = F.when(clean_text(name).rlike(NUMBER), clean_text(name).try_cast("double"))
     elif isinstance(dtype, NumericType):
         value = F.col(name).cast("double")
     else:

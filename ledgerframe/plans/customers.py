@@ -21,6 +21,7 @@ from ledgerframe.functions.columns import hash_uniform, normalize_postal_code, o
 from ledgerframe.operators import profile
 from ledgerframe.operators.relational import top_n_per_group, union_aligned
 from ledgerframe.session import broadcast_if_small, fresh_path
+from ledgerframe.plans.upsert import merge_delivery
 from ledgerframe.sources.files import read_table, write_parquet
 
 FEATURES = ["n1", "n2", "n3", "n4_1", "n4_2", "n4_3"]
@@ -142,26 +143,28 @@ def customer_master_validation(spark: SparkSession, source_dir: str, output_path
     return written.select(KEY, "postal_code", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def customer_master_upsert(spark: SparkSession, source_dir: str, target_path: str | None = None,
-                           batches: int = 4) -> DataFrame:
-    """Merges master rows, batch by batch, into a current master keyed by ``customer_id``."""
-    from ledgerframe.plans.upsert import upsert_batches
+def merge_master(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """One row per customer: incoming rows replace those of known customers."""
+    rows = distinct_by_key(incoming)
+    return rows if current is None else current.join(rows, KEY, "left_anti").unionByName(rows)
+
 
+def customer_master_upsert(spark: SparkSession, source_dir: str, target_path: str | None = None,
+                           delivery: str | None = None) -> DataFrame:
+    """Merges a delivery of master rows into a current master keyed by ``customer_id``."""
     target = target_path or fresh_path(spark, "customer_master_upsert")
-    return upsert_batches(spark, master(spark, source_dir), target, key=KEY,
-                          merge=lambda current, batch: distinct_by_key(
-                              batch if current is None else current.unionByName(batch)),
-                          batches=batches)
+    return merge_delivery(spark, master(spark, source_dir), target, merge_master, KEY, delivery)
 
 
-def approx_distinct_customers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, source_dir: str, lg_size: int = 14) -> DataFrame:
     """Approximate distinct customers per normalized postal code (null codes grouped).
 
-    HyperLogLog++ sketches merge map-side, so the hot postal code costs no more than
-    any other group.
+    HyperLogLog sketches stay small for small groups and are all but exact there. They merge
+    before the shuffle, so the hot postal code costs no more than any other group.
     """
     m = master(spark, source_dir).withColumn("postal_code", normalize_postal_code("postal_code"))
-    return m.groupBy("postal_code").agg(F.approx_count_distinct(KEY, rsd).alias("customers"))
+    return m.groupBy("postal_code").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(KEY, lg_size)), F.lit(0)).alias("customers"))
 
 
 def sample_customers(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerframe.operators import metrics
 from ledgerframe.operators.relational import drop_nulls, persisted
 from ledgerframe.operators.sampling import exact_split, split_label
 from ledgerframe.session import fresh_path
-from ledgerframe.sources.files import read_table, write_csv
+from ledgerframe.sources.files import read_csv, read_table, write_csv
 from ledgerframe.sources.models import load_model, save_model
 
 KEY = "house_id"
@@ -169,7 +169,7 @@ def housing_drop_nulls(spark: SparkSession, source_dir: str, output_path: str |
     clean = drop_nulls(rows)
     path = output_path or fresh_path(spark, "housing_clean_csv")
     write_csv(clean, path)
-    return spark.read.schema(rows.schema).options(header="true", escape='"').csv(path)
+    return read_csv(spark, path, rows.schema)
 
 
 def housing_value_by_proximity(spark: SparkSession, source_dir: str) -> DataFrame:

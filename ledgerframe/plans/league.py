@@ -31,6 +31,7 @@ from ledgerframe.functions.columns import (
 )
 from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
 from ledgerframe.session import ensure_checkpoint_dir, fresh_path
+from ledgerframe.plans.upsert import merge_delivery
 from ledgerframe.sources.files import publish_parquet, read_table, write_parquet
 
 # The feed as delivered: every field text except the ids and the delivery time.
@@ -209,7 +210,7 @@ def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("d_goals").over(upto).alias("Goals"),
         F.sum("d_against").over(upto).alias("GoalsAgainst"),
         F.sum("d_points").over(upto).alias("Points"),
-    ).where(F.col("played") > 0)
+    )
     totals = totals.withColumn("GoalDifference", F.col("Goals") - F.col("GoalsAgainst"))
     ranked = rank_within(totals, list(GROUP) + ["match_date"], place_order(), "Place")
     return ranked.select(*GROUP, "match_date", "Team", "played", "Goals", "GoalsAgainst", "Points",
@@ -261,19 +262,19 @@ def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_latency_report(spark: SparkSession, source_dir: str, late_after_hours: int = 24) -> DataFrame:
     """Late, repeated and corrected reports per division-season.
 
-    Three aggregation levels: identical rows, then matches, then division-seasons.
+    A report whose kick-off does not parse counts in ``reports`` only. Three aggregation levels: identical rows, then matches, then division-seasons.
     Each level shrinks the data before the next shuffle.
     """
     feed = read_match_feed(spark, source_dir)
     kickoff = kickoff_epoch_seconds("Date", "Time")
     late = (F.unix_micros("reported_at") - kickoff * 1_000_000) > late_after_hours * 3600 * 1_000_000
     copies = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    copies = copies.withColumn("late", F.coalesce(late, F.lit(False)))
+    copies = copies.withColumns({"late": F.coalesce(late, F.lit(False)), "timed": kickoff.isNotNull()})
     per_match = copies.groupBy(*GROUP, "match_id").agg(
         F.sum("copies").alias("reports"),
         F.sum(F.when(F.col("late"), F.col("copies")).otherwise(0)).alias("late_reports"),
-        F.sum(F.col("copies") - 1).alias("repeated_reports"),
-        F.count("*").alias("distinct_reports"),
+        F.sum(F.when(F.col("timed"), F.col("copies") - 1).otherwise(0)).alias("repeated_reports"),
+        F.count_if("timed").alias("distinct_reports"),
     )
     return per_match.groupBy(*GROUP).agg(
         F.sum("reports").cast("long").alias("reports"),
@@ -350,12 +351,12 @@ def match_feed_validation(spark: SparkSession, source_dir: str, output_path: str
 
 def clean_reports(spark: SparkSession, validation_path: str) -> DataFrame:
     """The clean table written by :func:`match_feed_validation`."""
-    return spark.read.parquet(f"{validation_path}/route=clean").drop("reason")
+    return spark.read.parquet(validation_path).where(F.col("route") == "clean").drop("reason", "route")
 
 
 def quarantined_reports(spark: SparkSession, validation_path: str) -> DataFrame:
     """The quarantine written by :func:`match_feed_validation`, with reasons."""
-    return spark.read.parquet(f"{validation_path}/route=quarantine")
+    return spark.read.parquet(validation_path).where(F.col("route") == "quarantine").drop("route")
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -369,19 +370,14 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def match_feed_upsert(spark: SparkSession, source_dir: str, target_path: str | None = None,
-                      batches: int = 4) -> DataFrame:
-    """Merges the feed, in arrival batches, into a current-results table keyed by match.
+                      delivery: str | None = None) -> DataFrame:
+    """Merges a delivery of the feed into a current-results table with one row per match.
 
-    Each batch is merged with the stored table and the result written as a new table
-    version; a pointer file names the committed version, so a stopped run replays its
-    last batch without double effects. Batches are cut by ``reported_at`` order.
+    Later reports replace earlier ones, whichever delivery brings them. Delivering the same
+    reports again changes nothing.
     """
-    from ledgerframe.plans.upsert import upsert_batches
-
-    feed = read_match_feed(spark, source_dir)
     target = target_path or fresh_path(spark, "match_feed_upsert")
-    return upsert_batches(spark, feed, target, key="match_id", merge=merge_latest,
-                          order_col="reported_at", batches=batches)
+    return merge_delivery(spark, read_match_feed(spark, source_dir), target, merge_latest, "match_id", delivery)
 
 
 def matches_typed_parquet(spark: SparkSession, source_dir: str, output_path: str | None = None,
@@ -529,11 +525,13 @@ WITH k AS (
   FROM match_results
 ), d AS (
   SELECT Div, Season, match_id, reported_at, count(*) AS copies,
-         coalesce(epoch_us(any_value(reported_at)) - any_value(kick) * 1000000 > 86400000000, false) AS late
+         coalesce(epoch_us(any_value(reported_at)) - any_value(kick) * 1000000 > 86400000000, false) AS late,
+         any_value(kick) IS NOT NULL AS timed
   FROM k GROUP BY ALL
 ), m AS (
   SELECT Div, Season, match_id, sum(copies) AS reports, sum(CASE WHEN late THEN copies ELSE 0 END) AS late_reports,
-         sum(copies - 1) AS repeated_reports, count(*) AS distinct_reports
+         sum(CASE WHEN timed THEN copies - 1 ELSE 0 END) AS repeated_reports,
+         count(*) FILTER (WHERE timed) AS distinct_reports
   FROM d GROUP BY Div, Season, match_id
 )
 SELECT Div, Season, CAST(sum(reports) AS BIGINT) AS reports, CAST(sum(late_reports) AS BIGINT) AS late_reports,
@@ -592,7 +590,7 @@ SELECT Div, Season, match_date, Team, CAST(played AS BIGINT) AS played, CAST(Goa
        CAST(Goals - GoalsAgainst AS BIGINT) AS GoalDifference,
        CAST(row_number() OVER (PARTITION BY Div, Season, match_date
             ORDER BY Points DESC, Goals - GoalsAgainst DESC, Team) AS BIGINT) AS Place
-FROM cum WHERE played > 0
+FROM cum
 """
 
 TEAM_FORM_LAST5_SQL = f"""

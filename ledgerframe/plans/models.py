@@ -219,38 +219,35 @@ def _cross_validation(spark: SparkSession, source_dir: str) -> list[tuple]:
             for pm, m in zip(grid, cv_model.avgMetrics)]
 
 
-# One tuning run serves both the tuning report and the cross-validated model: results
-# (six numbers per run) are kept per application, source folder and input files.
-_TUNING_RUNS: dict[tuple, list[tuple]] = {}
-
-
 def tuning_run(spark: SparkSession, source_dir: str) -> list[tuple]:
     """The grid results ``(reg_param, elastic_net, mean_auc, is_best)`` of the churn tuning run.
 
     The best point has the greatest mean AUC; ties go to the smaller regParam, then
-    the smaller elasticNetParam. The run is computed once per application and input.
+    the smaller elasticNetParam.
     """
-    files = tuple(sorted(read_table(spark, source_dir, "customer_wide").inputFiles()))
-    key = (spark.sparkContext.applicationId, source_dir, files)
-    if key not in _TUNING_RUNS:
-        points = _cross_validation(spark, source_dir)
-        best = max(points, key=lambda p: (p[2], -p[0], -p[1]))
-        _TUNING_RUNS[key] = [(r, e, m, (r, e) == best[:2]) for r, e, m in points]
-    return _TUNING_RUNS[key]
+    points = _cross_validation(spark, source_dir)
+    best = max(points, key=lambda p: (p[2], -p[0], -p[1]))
+    return [(r, e, m, (r, e) == best[:2]) for r, e, m in points]
 
 
 TUNING_SCHEMA = StructType([StructField("reg_param", DoubleType()), StructField("elastic_net", DoubleType()),
                             StructField("mean_auc", DoubleType()), StructField("is_best", BooleanType())])
 
 
-def tuning_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean two-fold ROC AUC of each of the six grid points, with the winner marked."""
-    return spark.createDataFrame(tuning_run(spark, source_dir), TUNING_SCHEMA)
+def tuning_report(spark: SparkSession, source_dir: str, run: list[tuple] | None = None) -> DataFrame:
+    """Mean two-fold ROC AUC of each of the six grid points, with the winner marked.
+
+    ``run`` may be the result of a :func:`tuning_run` that the caller shares between reports.
+    """
+    return spark.createDataFrame(run or tuning_run(spark, source_dir), TUNING_SCHEMA)
+
 
+def cross_validate(spark: SparkSession, source_dir: str, run: list[tuple] | None = None) -> DataFrame:
+    """Winning grid point by two-fold AUC, refitted on all train rows and scored on the holdout.
 
-def cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Winning grid point by two-fold AUC, refitted on all train rows and scored on the holdout."""
-    reg, net, cv_auc, _ = next(t for t in tuning_run(spark, source_dir) if t[3])
+    ``run`` as in :func:`tuning_report`.
+    """
+    reg, net, cv_auc, _ = next(t for t in run or tuning_run(spark, source_dir) if t[3])
     rows = wide_split(spark, source_dir)
     model = logistic_pipeline(reg, net).fit(rows.where(F.col("split") == "train"))
     test = with_proba(model.transform(rows.where(F.col("split") == "test")))
@@ -313,6 +310,15 @@ def load_or_train(spark: SparkSession, source_dir: str, model_path: str) -> Pipe
     return load_model(spark, model_path)
 
 
+def churn_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The churn model saved at ``model_path``, which must exist; by default one is trained if needed."""
+    if model_path is None:
+        return load_or_train(spark, source_dir, default_model_path(spark))
+    if not has_model(spark, model_path):
+        raise FileNotFoundError(f"no saved model at {model_path}")
+    return load_model(spark, model_path)
+
+
 def score_incentives(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``customer_id, proba, incentive`` for feature rows scored by the churn model."""
     scored = with_proba(model.transform(rows))
@@ -326,7 +332,7 @@ def churn_incentives(spark: SparkSession, source_dir: str, model_path: str | Non
     Writes to a new ``run_<timestamp>`` folder under ``output_base`` (never over an
     earlier run) and returns the written rows.
     """
-    model = load_or_train(spark, source_dir, model_path or default_model_path(spark))
+    model = churn_model(spark, source_dir, model_path)
     result = score_incentives(model, churn_feature_rows(spark, source_dir))
     base = output_base or f"{shared_dir(spark)}/churn_incentives"
     path = write_run_snapshot(result, base)

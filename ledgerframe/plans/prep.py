@@ -15,12 +15,13 @@ from ledgerframe.session import broadcast_if_small, fresh_path
 from ledgerframe.sources.files import read_parquet_multi, read_table, table_path, write_parquet_partitioned
 from ledgerframe.sources.versions import (
     append_attempt,
-    commit_attempt,
-    committed_batches,
+    chosen_attempts_or_empty,
+    commit_counts,
     current_version,
     new_id,
     publish_version,
     read_committed,
+    version_of,
 )
 
 SEED = 42
@@ -109,40 +110,42 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
 
 def upload_in_batches(spark: SparkSession, rows: DataFrame, target: str, batch_rows: int = 10_000,
-                      max_batches: int | None = None, batches_per_job: int = 64) -> None:
-    """Splits rows into the three customer tables and appends them batch by batch.
-
-    Rows are numbered once and staged as a table whose location is recorded, so a
-    restart sees the same batches. Batches of at most ``batch_rows`` rows are written
-    in groups of ``batches_per_job``: one Spark job per table appends each batch of
-    the group as a new attempt folder (at most ``batch_rows`` rows per file), then the
-    attempt is committed. A restarted run skips committed batches and writes
-    unfinished ones as a new attempt; readers see committed attempts only, so nothing
-    is doubled and nothing is deleted. ``max_batches`` caps the batches written by one
-    call (a run may stop early and continue later).
+                      max_batches: int | None = None, delivery: str | None = None) -> None:
+    """Appends a delivery to the three customer tables in batches of at most ``batch_rows`` rows.
+
+    The rows are numbered and staged once, with batch numbers that follow those of earlier
+    deliveries. One job per table writes all pending batches as a new attempt, then the
+    attempt is committed. Readers see committed attempts only, so a run that stops and is
+    started again doubles nothing. ``delivery`` names the rows: a call with a name already
+    used goes on with that delivery; without a name every call is a delivery of its own.
+    ``max_batches`` caps the batches written by one call.
     """
-    staged_path = current_version(spark, f"{target}/_staged")
+    staging = f"{target}/_staged"
+    staged_path = version_of(spark, staging, delivery) if delivery else None
     if staged_path is None:
-        staged = number_rows(rows).withColumn("_batch", F.floor(F.col("_row") / batch_rows).cast("long"))
+        last = None if current_version(spark, staging) is None else (
+            spark.read.parquet(staging).agg(F.max("_batch")).first()[0])
+        first = 0 if last is None else last + 1
+        staged = number_rows(rows).withColumn("_batch", first + F.floor(F.col("_row") / batch_rows).cast("long"))
 
         def stage(folder: str) -> None:
-            # One folder per batch, so a group of batches reads only its own rows.
+            # One folder per batch, so a later run reads only what is pending.
             staged.drop("_row").write.partitionBy("_batch").parquet(folder)
 
-        staged_path = publish_version(spark, f"{target}/_staged", stage)
-    staged = spark.read.parquet(staged_path)
-    done = committed_batches(spark, f"{target}/_commits")
-    last = staged.agg(F.max("_batch")).first()[0]
-    pending = [k for k in range(0 if last is None else last + 1) if k not in done][:max_batches]
-    for start in range(0, len(pending), batches_per_job):
-        group = pending[start:start + batches_per_job]
-        attempt = new_id()
-        part = staged.where(F.col("_batch").isin(group)).withColumnRenamed("_batch", "batch")
-        tables = split_table(part, {name: [*cols, "batch"] for name, cols in UPLOAD_TABLES.items()})
-        for name, frame in tables.items():
-            append_attempt(frame, f"{target}/{name}", "batch", attempt, max_records_per_file=batch_rows)
-        counts = {r.batch: r["count"] for r in part.groupBy("batch").count().collect()}
-        commit_attempt(spark, f"{target}/_commits", attempt, {k: counts.get(k, 0) for k in group})
+        staged_path = publish_version(spark, staging, stage, delivery=delivery)
+    commits = f"{target}/_commits"
+    done = chosen_attempts_or_empty(spark, commits).select("batch")
+    part = (spark.read.parquet(staged_path).withColumn("batch", F.col("_batch").cast("long")).drop("_batch")
+            .join(broadcast_if_small(done), "batch", "left_anti"))
+    first = part.agg(F.min("batch")).first()[0]
+    if first is None:
+        return
+    if max_batches is not None:
+        part = part.where(F.col("batch") < first + max_batches)
+    attempt = new_id()
+    for name, frame in split_table(part, {name: [*cols, "batch"] for name, cols in UPLOAD_TABLES.items()}).items():
+        append_attempt(frame, f"{target}/{name}", "batch", attempt, max_records_per_file=batch_rows)
+    commit_counts(part.groupBy("batch").count(), commits, attempt)
 
 
 def read_uploaded(spark: SparkSession, target: str, table: str) -> DataFrame:

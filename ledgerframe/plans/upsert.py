@@ -1,85 +1,31 @@
-"""Batch merges that survive a stop and a replay, without overwriting anything.
+"""Merges deliveries into a table that grows, without overwriting anything.
 
-Layout of a target folder::
-
-    target/batches/batch=<k>/attempt=<id>/   rows of batch k, appended by one attempt
-    target/_commits/                          append-only log of committed attempts
-    target/snapshots/version=<id>/           the merged table as of one run
-    target/snapshots/_versions/              which snapshot is current
-
-A batch counts once an attempt of it is committed. A run that stops before its
-commit leaves an uncommitted attempt that readers ignore; the next run writes the
-batch again as a new attempt. Each batch write is proportional to the batch, and
-the merged table is rebuilt from the committed batches with one shuffle keyed by the
-merge key.
+Every merge publishes a new version of the table, and the version log says which delivery
+it took in. A run that stops before its version is logged leaves files that readers ignore,
+and delivering again does the work anew. One writer at a time may merge into a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerframe.sources.files import publish_parquet
-from ledgerframe.sources.versions import append_attempt, commit_attempt, committed_batches, new_id, read_committed
-
-
-def range_batches(df: DataFrame, order_col: str, batches: int) -> Column:
-    """Batch number 0..batches-1 by equal-width ranges of a timestamp or numeric column."""
-    value = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") else F.col(order_col)
-    bounds = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    lo, hi = bounds.lo, bounds.hi
-    if lo is None or hi == lo:
-        return F.lit(0)
-    width = (hi - lo) / batches
-    return F.least(F.floor((value - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(batches - 1))
-
-
-def write_batches(spark: SparkSession, source: DataFrame, target: str, batch_col: Column, batches: int) -> list[int]:
-    """Appends every not-yet-committed batch as a new attempt, then commits them.
-
-    All pending batches go out in one job (one scan of the source). Returns the batch
-    numbers committed by this run.
-    """
-    log = f"{target}/_commits"
-    done = committed_batches(spark, log)
-    pending = [k for k in range(batches) if k not in done]
-    if not pending:
-        return []
-    attempt = new_id()
-    rows = source.withColumn("batch", batch_col.cast("long")).where(F.col("batch").isin(pending))
-    append_attempt(rows, f"{target}/batches", "batch", attempt)
-    written = read_committed_attempt(spark, f"{target}/batches", attempt)
-    counts = {r.batch: r["count"] for r in written.groupBy("batch").count().collect()}
-    commit_attempt(spark, log, attempt, {k: counts.get(k, 0) for k in pending})
-    return pending
-
-
-def read_committed_attempt(spark: SparkSession, data_path: str, attempt: str) -> DataFrame:
-    """Rows one attempt wrote (before it is committed), with their batch column."""
-    return spark.read.parquet(data_path).where(F.col("attempt") == attempt)
-
+from pyspark.sql import DataFrame, SparkSession
 
-def read_batches(spark: SparkSession, target: str) -> DataFrame:
-    """All committed batch rows, without the batch column."""
-    return read_committed(spark, f"{target}/batches", f"{target}/_commits", "batch")
+from ledgerframe.sources.versions import current_version, publish_version, version_of
 
 
-def upsert_batches(spark: SparkSession, source: DataFrame, target: str, key: str,
-                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], order_col: str | None = None,
-                   batches: int = 4) -> DataFrame:
-    """Merges ``source`` into ``target`` batch by batch and returns the merged table.
+def merge_delivery(spark: SparkSession, rows: DataFrame, target: str,
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], key: str,
+                   delivery: str | None = None) -> DataFrame:
+    """Merges ``rows`` into the table at ``target`` and returns the table as it is then.
 
-    ``merge(None, rows)`` must reduce any rows to one per ``key``; it is applied to
-    all committed batch rows when the merged table is rebuilt, so replays and
-    re-batching give the same result. Each run publishes the merged table as a new
-    snapshot version, so readers of an earlier snapshot keep working.
+    ``merge(current, rows)`` gives the new table with one row per ``key``; ``current`` is None
+    for the first delivery. ``delivery`` names what is delivered, so that a replay under the
+    same name changes nothing; without a name every call is a delivery of its own.
     """
-    if order_col is not None:
-        batch_col = range_batches(source, order_col, batches)
-    else:
-        batch_col = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
-    write_batches(spark, source, target, batch_col, batches)
-    merged = merge(None, read_batches(spark, target))
-    return spark.read.parquet(publish_parquet(spark, merged, f"{target}/snapshots", replace=True))
+    if delivery is None or version_of(spark, target, delivery) is None:
+        folder = current_version(spark, target)
+        merged = merge(spark.read.parquet(folder) if folder else None, rows)
+        publish_version(spark, target, lambda new: merged.hint("rebalance", key).write.parquet(new),
+                        delivery=delivery)
+    return spark.read.parquet(current_version(spark, target))

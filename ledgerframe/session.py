@@ -16,8 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session. Only when the cluster names no
-    such folder does it fall back to a folder inside the SQL warehouse, which is
-    shared storage as well, and registers it as the checkpoint folder.
+    such folder does it fall back to a folder inside the SQL warehouse and registers it as
+    the checkpoint folder. That suits a single machine; a cluster must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

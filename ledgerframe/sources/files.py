@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,28 +39,39 @@ def read_parquet_multi(spark: SparkSession, paths: str | Sequence[str], merge_sc
     return reader.parquet(*paths)
 
 
-def read_csv_strings(spark: SparkSession, path: str, header_names: Sequence[str] | None = None) -> DataFrame:
+# Text survives a round trip with these: white space stays, null is an empty field and
+# empty text a quoted one. The parser hands unquoted empty fields over as ``nullValue``, so
+# that is a character which never occurs in text.
+_CSV_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_READ = {**_CSV_TEXT, "enforceSchema": "true", "nullValue": "\u0000", "emptyValue": ""}
+_CSV_WRITE = {**_CSV_TEXT, "nullValue": "", "emptyValue": '""'}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Reads headered CSV with a fixed schema, text exactly as written.
+
+    Values may contain line breaks. Where none does, ``multi_line=False`` lets several
+    tasks read one file.
+    """
+    return spark.read.schema(schema).options(**_CSV_READ, multiLine=str(multi_line).lower()).csv(path)
+
+
+def read_csv_strings(spark: SparkSession, path: str, header_names: Sequence[str] | None = None,
+                     multi_line: bool = True) -> DataFrame:
     """Reads headered CSV with every column as text, values exactly as delivered.
 
     Column names come from the header (``header_names`` can be given to skip reading
-    it). No inference; surrounding spaces are kept; an empty field is null, and
-    quoted or multi-line values survive.
+    it). No inference; surrounding spaces are kept; an empty field is null, a quoted
+    empty one is empty text. ``multi_line`` as in :func:`read_csv`.
     """
     if header_names is None:
         first = spark.read.option("header", "false").csv(path).limit(1).collect()
         header_names = [str(v) for v in first[0]] if first else []
-    schema = StructType([StructField(n, StringType()) for n in header_names])
-    # An unquoted empty field is null and a quoted one ("") is empty text: the parser
-    # hands unquoted empties over as ``nullValue``, so it is set to a character that
-    # never occurs in text, and quoted empties as ``emptyValue``.
-    return (spark.read.schema(schema)
-            .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     multiLine="true", escape='"', enforceSchema="true", nullValue="\u0000", emptyValue="")
-            .csv(path))
+    return read_csv(spark, path, StructType([StructField(n, StringType()) for n in header_names]), multi_line)
 
 
 def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None,
-                   sampling_ratio: float = 1.0) -> DataFrame:
+                   sampling_ratio: float = 1.0, multi_line: bool = True) -> DataFrame:
     """Reads headered CSV with inferred types, then forces some columns to given types.
 
     Inference runs once on the files (or a sample of them); the inferred schema is
@@ -67,7 +79,7 @@ def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, str]
     an overridden column never passes through another type (``0139`` stays text).
     """
     inferred = (spark.read.options(header="true", inferSchema="true", samplingRatio=str(sampling_ratio),
-                                   multiLine="true", escape='"')
+                                   multiLine=str(multi_line).lower(), escape='"')
                 .csv(path).schema)
     overrides = dict(overrides or {})
     fields = []
@@ -77,7 +89,7 @@ def read_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, str]
         else:
             fields.append(f)
     return (spark.read.schema(StructType(fields))
-            .options(header="true", multiLine="true", escape='"', enforceSchema="true")
+            .options(header="true", multiLine=str(multi_line).lower(), escape='"', enforceSchema="true")
             .csv(path))
 
 
@@ -113,9 +125,10 @@ def write_parquet_compact(df: DataFrame, path: str, files: int = 1) -> str:
 def write_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Writes one folder per value of the partition columns (to a new folder).
 
-    Rows are first clustered by those columns so each task writes few folders.
+    Rows are first clustered by those columns so each task writes few folders; adaptive
+    execution splits a value with too many rows for one task.
     """
-    clustered = df.repartition(*partition_by) if partition_by else df
+    clustered = df.hint("rebalance", *partition_by) if partition_by else df
     return write_parquet(clustered, path, partition_by=partition_by)
 
 
@@ -149,17 +162,18 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Writes CSV with a header line and no index column to a new folder; null is an empty field."""
-    (df.write.mode("errorifexists")
-       .options(header="true", escape='"', quoteAll="false", emptyValue='""', nullValue="")
-       .csv(path))
+    """Writes CSV with a header line and no index column to a new folder.
+
+    Null is an empty field and empty text a quoted one; :func:`read_csv` gives back the same text.
+    """
+    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
     return path
 
 
 def run_id(now: _dt.datetime | None = None) -> str:
-    """A run label from the current time, with spaces, ``:`` and ``.`` turned into ``_``."""
+    """A label for one run: sorts by time, is unique, and is safe in a path."""
     now = now or _dt.datetime.now(_dt.timezone.utc)
-    return str(now).replace(" ", "_").replace(":", "_").replace(".", "_").replace("+", "_")
+    return f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def write_run_snapshot(df: DataFrame, base_path: str, run: str | None = None) -> str:
@@ -169,9 +183,10 @@ def write_run_snapshot(df: DataFrame, base_path: str, run: str | None = None) ->
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, schema: StructType,
-                   casts: Mapping[str, str] | None = None, renames: Mapping[str, str] | None = None) -> str:
+                   casts: Mapping[str, str] | None = None, renames: Mapping[str, str] | None = None,
+                   multi_line: bool = True) -> str:
     """Converts a CSV table to typed Parquet: explicit text schema, safe casts, renames."""
-    df = spark.read.schema(schema).options(header="true", multiLine="true", escape='"').csv(csv_path)
+    df = read_csv(spark, csv_path, schema, multi_line)
     if casts:
         df = df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
     if renames:
@@ -197,8 +212,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, partiti
 
     ``key`` is a column (quoted as the database needs) whose values are numeric text,
     such as zero-padded codes; slices are ranges of its integer value, so the text
-    keeps its leading zeros. The key's bounds are fetched first with one small query;
-    rows whose key is not numeric land in the first slice, so every row is read once.
+    keeps its leading zeros. The key's bounds are fetched first with one small query. The
+    database rejects the query if a key is not numeric text; null keys land in the first slice.
     """
     props = dict(properties or {})
     numeric = f"CAST(CAST({key} AS VARCHAR(64)) AS BIGINT)"

@@ -33,7 +33,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ledgerframe.session import broadcast_if_small
 
-_VERSION_LOG = StructType([StructField("version", StringType()), StructField("published_at", TimestampType())])
+_VERSION_LOG = StructType([StructField("version", StringType()), StructField("published_at", TimestampType()),
+                           StructField("delivery", StringType())])
 _ATTEMPT_LOG = StructType([StructField("batch", LongType()), StructField("attempt", StringType()),
                            StructField("rows", LongType()), StructField("committed_at", TimestampType())])
 
@@ -57,17 +58,28 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={latest[0].version}" if latest else None
 
 
-def publish_version(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True) -> str:
+def version_of(spark: SparkSession, path: str, delivery: str) -> str | None:
+    """Folder of the version that took in the named delivery, or None if none did."""
+    try:
+        found = spark.read.schema(_VERSION_LOG).json(f"{path}/_versions").where(F.col("delivery") == delivery).first()
+    except AnalysisException:
+        return None
+    return f"{path}/version={found.version}" if found else None
+
+
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True,
+                    delivery: str | None = None) -> str:
     """Writes a new version with ``write(folder)`` and makes it current; returns its folder.
 
     With ``replace=False`` publishing fails when the table already has a version.
+    ``delivery`` names what the version takes in, for :func:`version_of`.
     """
     if not replace and current_version(spark, path) is not None:
         raise FileExistsError(f"{path} already holds a table; pass replace=True to publish a new version")
     version = f"{_now().strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:12]}"
     folder = f"{path}/version={version}"
     write(folder)
-    log_row = spark.createDataFrame([(version, _now())], _VERSION_LOG)
+    log_row = spark.createDataFrame([(version, _now(), delivery)], _VERSION_LOG)
     log_row.coalesce(1).write.mode("append").json(f"{path}/_versions")
     return folder
 
@@ -80,6 +92,13 @@ def commit_attempt(spark: SparkSession, log_path: str, attempt: str, rows_by_bat
         spark.createDataFrame(rows, _ATTEMPT_LOG).coalesce(1).write.mode("append").json(log_path)
 
 
+def commit_counts(counts: DataFrame, log_path: str, attempt: str) -> None:
+    """Records that ``attempt`` finished writing the batches in ``counts`` (batch, count)."""
+    (counts.select(F.col("batch").cast("long"), F.lit(attempt).alias("attempt"), F.col("count").alias("rows"),
+                   F.lit(_now()).alias("committed_at"))
+     .coalesce(1).write.mode("append").json(log_path))
+
+
 def committed_batches(spark: SparkSession, log_path: str) -> set[int]:
     """Batches with at least one committed attempt."""
     try:
@@ -118,12 +137,15 @@ def read_committed(spark: SparkSession, data_path: str, log_path: str, batch_col
 
 
 def append_attempt(df: DataFrame, data_path: str, batch_col: str, attempt: str,
-                   max_records_per_file: int | None = None) -> None:
+                   max_records_per_file: int | None = None, one_batch: bool = False) -> None:
     """Appends ``df`` (which has ``batch_col``) as attempt ``attempt`` of each of its batches.
 
-    Rows are clustered by batch so each batch folder is written by one task.
+    Rows are clustered by batch, and adaptive execution splits batches too large for one
+    task. Rows of ``one_batch`` need no clustering and are written where they lie.
     """
-    tagged = df.withColumn("attempt", F.lit(attempt)).repartition(batch_col)
+    tagged = df.withColumn("attempt", F.lit(attempt))
+    if not one_batch:
+        tagged = tagged.hint("rebalance", batch_col)
     writer = tagged.write.mode("append").partitionBy(batch_col, "attempt")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ledgerframe.plans.customers import build_customer_features
 from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, latest_reports, standings
-from ledgerframe.plans.models import default_model_path, features_present, load_or_train, score_incentives
+from ledgerframe.plans.models import churn_model, features_present, score_incentives
 from ledgerframe.plans.usage import MEASURES, USAGE_SCHEMA
 from ledgerframe.session import broadcast_if_small, fresh_path
 from ledgerframe.sources.files import read_table, table_path
@@ -252,8 +252,8 @@ def start_usage_ingest(spark: SparkSession, folder: str, output: str, checkpoint
         attempt = new_id()
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            append_attempt(tagged.where(present), f"{output}/clean", "batch_id", attempt)
-            append_attempt(tagged.where(~present), f"{output}/quarantine", "batch_id", attempt)
+            append_attempt(tagged.where(present), f"{output}/clean", "batch_id", attempt, one_batch=True)
+            append_attempt(tagged.where(~present), f"{output}/quarantine", "batch_id", attempt, one_batch=True)
             commit_attempt(spark, f"{output}/_commits", attempt, {batch_id: tagged.count()})
         finally:
             tagged.unpersist()
@@ -299,7 +299,7 @@ def start_incentives_stream(spark: SparkSession, folder: str, master_df: DataFra
 def incentives_stream(spark: SparkSession, source_dir: str, model_path: str | None = None,
                       output_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
     """Streams the usage table through the saved churn model; returns the incentive rows."""
-    model = load_or_train(spark, source_dir, model_path or default_model_path(spark))
+    model = churn_model(spark, source_dir, model_path)
     output = output_path or fresh_path(spark, "incentives_stream")
     checkpoint = checkpoint_path or f"{output}_checkpoint"
     folder, pattern, recursive = table_source(spark, source_dir, "customer_usage")

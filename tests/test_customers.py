@@ -120,11 +120,24 @@ def test_quality_report_counts(spark, odd_dir):
     assert row.repeated_rows == usage.count() - usage.distinct().count()
 
 
-def test_batch_upsert_replay_changes_nothing(spark, odd_dir, scratch):
-    first = customers.customer_master_upsert(spark, odd_dir, target_path=f"{scratch}/cm", batches=3)
-    again = customers.customer_master_upsert(spark, odd_dir, target_path=f"{scratch}/cm", batches=3)
-    assert sorted(first.collect()) == sorted(again.collect())
-    assert first.count() == first.select("customer_id").distinct().count()
+def test_changed_customers_replace_known_ones(spark, scratch):
+    deliveries = [[(1, "0001", 0), (2, "0002", 1)], [(2, "0009", 0), (3, "0003", 1), (3, "0003", 1)]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, "customer_id long, postal_code string, target int").write.parquet(
+            f"{scratch}/master{i}/customer_master.parquet")
+        now = customers.customer_master_upsert(spark, f"{scratch}/master{i}", f"{scratch}/cm", delivery=str(i))
+    replay = customers.customer_master_upsert(spark, f"{scratch}/master0", f"{scratch}/cm", delivery="0")
+    for table in (now, replay):
+        assert sorted(map(tuple, table.collect())) == [(1, "0001", 0), (2, "0009", 0), (3, "0003", 1)]
+
+
+def test_small_groups_are_counted_almost_exactly(spark, scratch):
+    rows = spark.range(180_000).select(
+        F.xxhash64("id").bitwiseAND(2**62 - 1).alias("customer_id"),
+        F.lpad((F.col("id") % 2_000).cast("string"), 4, "0").alias("postal_code"), F.lit(1).alias("target"))
+    rows.write.parquet(f"{scratch}/groups/customer_master.parquet")
+    counts = customers.approx_distinct_customers(spark, f"{scratch}/groups").where("abs(customers - 90) > 1")
+    assert counts.count() == 0
 
 
 EXPECTED = [

@@ -123,14 +123,41 @@ def test_jdbc_slices_do_not_change_rows(spark, sf_small):
     assert sorted(one.collect(), key=str) == sorted(seven.collect(), key=str) == sorted(demo.collect(), key=str)
 
 
+def test_batch_upload_takes_every_delivery(spark, odd_dir, scratch):
+    target = f"{scratch}/two_deliveries"
+    wide = spark.read.parquet(f"{odd_dir}/customer_wide.parquet")
+    half = F.crc32(F.col("customer_id").cast("string")) % 2 == 0
+    for part in (wide.where(half), wide.where(~half)):
+        prep.upload_in_batches(spark, part, target, batch_rows=500)
+    for name in prep.UPLOAD_TABLES:
+        assert prep.read_uploaded(spark, target, name).count() == wide.count()
+
+
+def test_large_partition_value_is_split(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    rows = spark.range(0, 400_000, 1, 8).withColumn("day", F.lit("monday")).withColumn("r", F.rand(1))
+    path = files.write_parquet_partitioned(rows, f"{scratch}/one_hot_day", ["day"])
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(spark.read.parquet(path).inputFiles()) > 3
+
+
+def test_own_csv_keeps_text(spark, scratch):
+    rows = [(" bay ", 1.5), ("", None), (None, 2.0), ('a "b", c', 3.0), ("two\nlines", 4.0), ("tab\t", 5.0)]
+    df = spark.createDataFrame(rows, "place string, value double")
+    path = files.write_csv(df, f"{scratch}/own_csv")
+    assert sorted(map(str, files.read_csv(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))
+    out = files.csv_to_parquet(spark, path, f"{scratch}/own_parquet", df.schema)
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, df.collect()))
+
+
 def test_batch_upload_resumes_without_repeats(spark, odd_dir, scratch):
     target = f"{scratch}/upload"
     wide = spark.read.parquet(files.table_path(odd_dir, "customer_wide"))
     # The first run stops after two batches; the next one resumes; a third finds nothing to do.
-    prep.upload_in_batches(spark, wide, target, batch_rows=500, max_batches=2)
+    prep.upload_in_batches(spark, wide, target, batch_rows=500, max_batches=2, delivery="monday")
     assert prep.read_uploaded(spark, target, "master").count() == 1000
-    prep.upload_in_batches(spark, wide, target, batch_rows=500)
-    prep.upload_in_batches(spark, wide, target, batch_rows=500)
+    prep.upload_in_batches(spark, wide, target, batch_rows=500, delivery="monday")
+    prep.upload_in_batches(spark, wide, target, batch_rows=500, delivery="monday")
     master = prep.read_uploaded(spark, target, "master")
     unlabelled = prep.read_uploaded(spark, target, "master_unlabelled")
     usage_table = prep.read_uploaded(spark, target, "usage")

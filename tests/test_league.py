@@ -114,12 +114,33 @@ def test_typed_parquet_refuses_to_overwrite(spark, sf_small, scratch):
     again = league.matches_typed_parquet(spark, sf_small, output_path=out, replace=True)
     assert dict(again.dtypes)["Date"] == "date" and dict(again.dtypes)["FTHG"] == "int"
 
-def test_upsert_is_idempotent_and_batching_free(spark, odd_dir, scratch):
-    one = league.match_feed_upsert(spark, odd_dir, target_path=f"{scratch}/upsert1", batches=1)
-    many = league.match_feed_upsert(spark, odd_dir, target_path=f"{scratch}/upsert7", batches=7)
-    replay = league.match_feed_upsert(spark, odd_dir, target_path=f"{scratch}/upsert7", batches=7)
-    assert sorted(one.collect()) == sorted(many.collect()) == sorted(replay.collect())
-    assert one.count() == one.select("match_id").distinct().count()
+def test_upsert_takes_every_delivery(spark, odd_dir, scratch):
+    whole = league.match_feed_upsert(spark, odd_dir)
+    reports = league.read_match_feed(spark, odd_dir)
+    late = F.crc32(F.concat_ws("|", "match_id", "reported_at")) % 2 == 0
+    for name, part in (("b", reports.where(late)), ("a", reports.where(~late))):
+        part.write.parquet(f"{scratch}/halves/{name}/match_results.parquet")
+        both = league.match_feed_upsert(spark, f"{scratch}/halves/{name}", f"{scratch}/upsert", delivery=name)
+    again = league.match_feed_upsert(spark, f"{scratch}/halves/b", f"{scratch}/upsert", delivery="b")
+    assert sorted(map(str, both.collect())) == sorted(map(str, whole.collect())) == sorted(map(str, again.collect()))
+
+
+def test_matchday_table_lists_teams_yet_to_play(spark, scratch):
+    matches = feed(spark, [(1, "A", "B", "1", "0", dt.datetime(2024, 1, 1), "01/01/2024"),
+                           (2, "C", "A", "2", "0", dt.datetime(2024, 1, 9), "08/01/2024")])
+    matches.write.parquet(f"{scratch}/late_start/match_results.parquet")
+    rows = league.standings_by_matchday(spark, f"{scratch}/late_start").collect()
+    assert {(r.match_date.day, r.Team, r.played, r.Points, r.Place) for r in rows} == {
+        (1, "A", 1, 3, 1), (1, "B", 1, 0, 3), (1, "C", 0, 0, 2), (8, "A", 2, 3, 2), (8, "B", 1, 0, 3), (8, "C", 1, 3, 1)}
+
+
+def test_unparseable_kickoff_counts_in_reports_only(spark, scratch):
+    row = (1, "A", "B", "1", "0", dt.datetime(2024, 3, 5), "31/02/2024")
+    feed(spark, [row, row, (*row[:3], "2", *row[4:5], dt.datetime(2024, 3, 6), row[6])]).write.parquet(
+        f"{scratch}/no_kickoff/match_results.parquet")
+    r = league.feed_latency_report(spark, f"{scratch}/no_kickoff").first()
+    assert (r.reports, r.late_reports, r.repeated_reports, r.corrected_matches) == (3, 0, 0, 0)
+
 
 def test_season_parameter_matching_nothing_gives_no_rows(spark, sf_small):
     assert league.season_matches_sql(spark, sf_small, season="1999/00").count() == 0

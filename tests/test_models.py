@@ -80,13 +80,27 @@ def test_assembled_model_reloads_identically(spark, sf_small, scratch):
 
 
 def test_tuning_winner_has_best_mean(spark, sf_small):
-    report = models.tuning_report(spark, sf_small).collect()
+    run = models.tuning_run(spark, sf_small)
+    report = models.tuning_report(spark, sf_small, run).collect()
     assert len(report) == 6 and sum(r.is_best for r in report) == 1
     best = next(r for r in report if r.is_best)
     assert best.mean_auc == max(r.mean_auc for r in report)
-    cv = models.cross_validate(spark, sf_small).first()
-    assert (cv.reg_param, cv.elastic_net) == (best.reg_param, best.elastic_net)
-    assert cv.cv_auc == pytest.approx(best.mean_auc)
+    cv = models.cross_validate(spark, sf_small, run).first()
+    assert (cv.reg_param, cv.elastic_net, cv.cv_auc) == (best.reg_param, best.elastic_net, best.mean_auc)
+
+
+def test_tuning_follows_the_table(spark, sf_small, scratch):
+    rows = spark.read.parquet(f"{sf_small}/customer_wide.parquet")
+    found = []
+    for part in (rows, rows.withColumn("target", 1 - F.col("target")).where("customer_id % 3 > 0")):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/changing/customer_wide.parquet")
+        found.append([r.mean_auc for r in models.tuning_report(spark, f"{scratch}/changing").collect()])
+    assert found[0] != found[1]
+
+
+def test_missing_model_is_an_error(spark, sf_small, scratch):
+    with pytest.raises(FileNotFoundError):
+        models.churn_incentives(spark, sf_small, model_path=f"{scratch}/no_such_model")
 
 
 def test_churn_training_and_scoring(spark, sf_mid, scratch):
