@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import documents, utf8
+from ledgerframe.llm.texts import documents, small_batches, utf8
 from ledgerframe.llm.tokens import tokenizer_path, word_encoder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -128,6 +128,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives no rows. Tasks pack their own rows without a shuffle and hold about
     a million tokens at a time. Sequence numbers depend on how rows lie in partitions.
     """
+    small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(
         Path(vocabulary or tokenizer_path(WORD_VOCABULARY)).read_text(encoding="utf-8"))
     columns = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_group", "ids"]

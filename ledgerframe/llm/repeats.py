@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import documents, stored, utf8
+from ledgerframe.llm.texts import documents, small_batches, stored, utf8
 
 WINDOW = 50
 DIGIT = 24
@@ -243,6 +243,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Ids are whole numbers. Rows sharing an id don't count as earlier than each other, and rows
     without an id are returned whole. Null texts are empty. Other columns are not carried.
     """
+    small_batches(docs.sparkSession)
     all_rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(F.col(text_col)).alias("body"))
     rows = all_rows.where(F.col("id").isNotNull())
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0

@@ -35,6 +35,17 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """From now on, tasks of this session hand at most ``rows`` rows to Python at a time.
+
+    Spark's default of 10,000 whole texts takes hundreds of megabytes on either side. A
+    lower setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
