@@ -31,8 +31,8 @@ REACH = WINDOW - DIGIT  # bytes that a window may have before its digit
 STARTS = REACH + 1
 AROUND = REACH + WINDOW  # bytes that windows over a digit can cover
 ROW = AROUND + 4  # these bytes, how many lie in the text on each side, and two to spare
-# Suffixes that one task sorts at a time, about 20 MB.
-RANGE_SUFFIXES = 1_000_000
+# Suffixes that one task sorts at a time, about 5 MB.
+RANGE_SUFFIXES = 250_000
 SUFFIX_SHARE = 0.075
 # Bytes of a text that are looked at together, and of the texts that a task sorts before it hands them on.
 BLOCK = 1 << 20
