@@ -105,6 +105,19 @@ def _range_of(digit: np.ndarray, ranges: int) -> np.ndarray:
     return ((digit >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _short(ids: np.ndarray) -> bytes:
+    """Ids as distances from the least one, in as few bytes as the largest distance needs."""
+    least = ids.min()
+    apart = (ids - least).view(np.uint64)
+    size = next(n for n in (2, 4, 8) if n == 8 or apart.max() < 1 << 8 * n)
+    return np.array([least, size], "<i8").tobytes() + apart.astype(f"<u{size}").tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    least, size = np.frombuffer(data, "<i8", 2).tolist()
+    return np.frombuffer(data, f"<u{size}", offset=16).astype(np.int64) + least
+
+
 def _by_range(place: np.ndarray, ranges: int, settled: bool, *columns: np.ndarray) -> list[tuple]:
     order = np.argsort(place, kind="stable")
     cuts = np.searchsorted(place[order], np.arange(ranges + 1))
@@ -136,14 +149,15 @@ def sort_by_digit(rows: DataFrame, ranges: int) -> DataFrame:
             out = []
             for part, place, settled in ((new, _range_of(digit[new], ranges), False),
                                          (again, ids[again] % ranges, True)):
-                out += _by_range(place, ranges, settled, digit[part], around[part].astype("<u4"), ids[part])
+                out += [(*row[:-1], _short(np.frombuffer(row[-1], "<i8"))) for row in _by_range(
+                    place, ranges, settled, digit[part], around[part].astype("<u4"), ids[part])]
             yield pd.DataFrame(out, columns=["range", "settled", "digit", "around", "ids"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for settled, part in rows.groupby("settled"):
-            digit, around, ids = (np.frombuffer(b"".join(part[c]), t)
-                                  for c, t in (("digit", "<u8"), ("around", "<u4"), ("ids", "<i8")))
+            digit, around = (np.frombuffer(b"".join(part[c]), t) for c, t in (("digit", "<u8"), ("around", "<u4")))
+            ids = np.concatenate([_long(x) for x in part["ids"]])
             if not settled:
                 order = np.lexsort((ids, around, digit))
                 digit, around, ids = digit[order], around[order], ids[order]

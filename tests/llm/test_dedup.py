@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -156,3 +157,8 @@ def test_suffixes_do_not_depend_on_blocks(monkeypatch):
     for block in (60, 97, len(data) - 1):
         monkeypatch.setattr(repeats, "BLOCK", block)
         assert [x.tolist() for x in repeats.suffixes(data)] == whole
+
+
+@pytest.mark.parametrize("ids", [[5], [-3, 65_532], [0, 2**16], [-2**63, 2**63 - 1, 0], [7, 7 + 2**32]])
+def test_short_ids_round_trip(ids):
+    assert repeats._long(repeats._short(np.array(ids, np.int64))).tolist() == ids
