@@ -48,6 +48,18 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     return out.withColumn("stddev", F.when(F.col("n_values") >= 2, F.col("stddev")))
 
 
+def column_statistics(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Two rows, ``mean`` and ``stddev`` (sample), with a value for every column.
+
+    Text that is not a number is missing, as are null and NaN; a deviation needs two values.
+    """
+    cols = list(cols or df.columns)
+    values = df.select(*[numeric_value(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
+    rows = [F.struct(F.lit(name).alias("statistic"), *[fn(f"c{i}").alias(c) for i, c in enumerate(cols)])
+            for name, fn in (("mean", F.avg), ("stddev", F.stddev_samp))]
+    return values.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over pairwise-complete rows.
 

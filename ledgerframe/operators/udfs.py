@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, StructType
@@ -36,11 +38,14 @@ def typed_udf(fn: Callable, return_type: DataType) -> Callable[..., Column]:
     return F.udf(fn, return_type, useArrow=True)
 
 
-def square(x):
-    """x * x; None stays None and NaN stays NaN."""
-    return None if x is None else x * x
+def add_square(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Adds ``name``: the square of ``col`` as FLOAT, by a typed Python function over whole Arrow batches.
 
+    Null stays null and NaN stays NaN.
+    """
+    @F.arrow_udf(FloatType())
+    def square(values: pa.Array) -> pa.Array:
+        wide = values.cast(pa.float64(), safe=False)
+        return pc.multiply(wide, wide).cast(pa.float32(), safe=False)
 
-def add_square(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Adds ``name``: the square of ``col`` computed by a typed Python function, as FLOAT."""
-    return df.withColumn(name, typed_udf(square, FloatType())(F.col(col)))
+    return df.withColumn(name, square(F.col(col)))

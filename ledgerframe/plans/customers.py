@@ -45,18 +45,27 @@ def distinct_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def customer_regions(master_df: DataFrame, demographics_df: DataFrame) -> DataFrame:
+    """One row per customer with a known postal area, the region encoded as three 0/1 columns."""
+    m = distinct_by_key(master_df).withColumn("postal_code", normalize_postal_code("postal_code"))
+    areas = broadcast_if_small(demographics_df.dropDuplicates(["postal_code"]).select("postal_code", "region"))
+    return m.join(areas, "postal_code").withColumns(one_hot_fixed("region"))
+
+
+def with_usage(customers: DataFrame, usage_df: DataFrame) -> DataFrame:
+    """Feature rows: :func:`customer_regions` rows joined with their usage measures, each once."""
+    u = distinct_by_key(usage_df).select(KEY, "n1", "n2", "n3")
+    return customers.join(u, KEY).select(KEY, "postal_code", "target", "n1", "n2", "n3", "region",
+                                         "n4_1", "n4_2", "n4_3")
+
+
 def build_customer_features(master_df: DataFrame, usage_df: DataFrame, demographics_df: DataFrame) -> DataFrame:
     """Joins master, usage and postal areas and encodes the region as three 0/1 columns.
 
     Repeated rows count once, postal codes are normalized before the lookup, and the
     joins are inner: customers without usage or without a known postal area drop out.
     """
-    m = distinct_by_key(master_df).withColumn("postal_code", normalize_postal_code("postal_code"))
-    u = distinct_by_key(usage_df).select(KEY, "n1", "n2", "n3")
-    areas = broadcast_if_small(demographics_df.dropDuplicates(["postal_code"]).select("postal_code", "region"))
-    joined = m.join(u, KEY).join(areas, "postal_code")
-    encoded = joined.withColumns(one_hot_fixed("region"))
-    return encoded.select(KEY, "postal_code", "target", "n1", "n2", "n3", "region", "n4_1", "n4_2", "n4_3")
+    return with_usage(customer_regions(master_df, demographics_df), usage_df)
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,6 +205,11 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.column_profile(read_table(spark, source_dir, "customer_wide"))
 
 
+def column_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and sample deviation of every column of the wide table, one row per statistic."""
+    return profile.column_statistics(read_table(spark, source_dir, "customer_wide"))
+
+
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlations between the churn features and the label (49 ordered pairs)."""
     return profile.correlation_matrix(read_table(spark, source_dir, "customer_wide"), FEATURES + ["target"])
@@ -227,6 +241,16 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs above.
+_WIDE_NUMBERS_SQL = ", ".join(
+    [f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+     f"THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}" for c in ("postal_code", "n4")]
+    + [f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS {c}"
+       for c in ("customer_id", "n1", "n2", "n3", "n4_1", "n4_2", "n4_3", "target")])
+_WIDE_COLUMNS = ("customer_id", "postal_code", "n1", "n2", "n3", "n4", "n4_1", "n4_2", "n4_3", "target")
+COLUMN_MEANS_SQL = f"WITH v AS (SELECT {_WIDE_NUMBERS_SQL} FROM customer_wide) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS statistic, " + ", ".join(f"{fn}({c}) AS {c}" for c in _WIDE_COLUMNS) + " FROM v"
+    for name, fn in (("mean", "avg"), ("stddev", "stddev_samp")))
+
 _NORM_SQL = ("CASE WHEN length(trim(postal_code)) < 4 THEN lpad(trim(postal_code), 4, '0') "
              "ELSE trim(postal_code) END")
 

@@ -32,7 +32,7 @@ from ledgerframe.functions.columns import (
 from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
 from ledgerframe.session import ensure_checkpoint_dir, fresh_path
 from ledgerframe.plans.upsert import merge_delivery
-from ledgerframe.sources.files import publish_parquet, read_table, write_parquet
+from ledgerframe.sources.files import publish_parquet, read_csv, read_table, write_csv, write_parquet
 
 # The feed as delivered: every field text except the ids and the delivery time.
 MATCH_FEED_SCHEMA = StructType([
@@ -117,6 +117,43 @@ def league_standings(spark: SparkSession, source_dir: str, output_path: str | No
     return spark.read.parquet(path)
 
 
+def standings_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams whose standing differs between the first reports of all matches and the latest ones.
+
+    Both tables are stacked and grouped by team, so a team that only one of them holds is
+    found too and missing names compare equal.
+    """
+    feed = read_match_feed(spark, source_dir)
+    earliest = top_n_per_group(feed, ["match_id"], [F.col("reported_at").asc_nulls_last()], 1).drop("rank")
+    values = F.struct("Points", "GoalDifference", "Place", "Goals", "GoalsAgainst")
+    both = (standings(earliest).select(*GROUP, "Team", values.alias("first"), F.lit(None).alias("final"))
+            .union(standings(latest_reports(feed)).select(*GROUP, "Team", F.lit(None), values)))
+    teams = both.groupBy(*GROUP, "Team").agg(F.max("first").alias("first"), F.max("final").alias("final"))
+    return (teams.where(~F.col("first").eqNullSafe(F.col("final")))
+            .select(*GROUP, "Team", *[F.col(f"{table}.{value}").alias(f"{table}_{name}")
+                                      for value, name in (("Points", "points"), ("GoalDifference", "goal_difference"),
+                                                          ("Place", "place")) for table in ("first", "final")]))
+
+
+STANDINGS_TYPES = ("Div string, Season string, Team string, Goals bigint, GoalsAgainst bigint, Points bigint, "
+                   "GoalDifference bigint, Place bigint")
+
+
+def standings_csv_export(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publishes the standings as one headered CSV file per division-season, teams in order of place.
+
+    A file's folder is named by a digest of division and season, which may hold any characters.
+    Returns the files' rows with ``file``, the path below the export folder.
+    """
+    table = standings(latest_reports(read_match_feed(spark, source_dir)))
+    league = F.sha2(F.to_json(F.struct(*GROUP)), 256)
+    path = output_path or fresh_path(spark, "standings_csv_export")
+    write_csv(table.withColumn("league", league).repartition("league").sortWithinPartitions("league", "Place"),
+              path, partition_by=["league"])
+    rows = read_csv(spark, path, StructType.fromDDL(STANDINGS_TYPES))
+    return rows.select(*table.columns, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
+
+
 def match_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report: typed goals, goal difference, result letter and both sides' points."""
     feed = read_match_feed(spark, source_dir)
@@ -443,6 +480,16 @@ SELECT Div, Season, Team, Goals, GoalsAgainst, Points, Goals - GoalsAgainst AS G
 FROM totals
 """
 
+_FIRST_STANDINGS_SQL = LEAGUE_STANDINGS_SQL.replace("reported_at DESC", "reported_at ASC NULLS LAST")
+STANDINGS_CORRECTIONS_SQL = f"""
+SELECT coalesce(a.Div, b.Div) AS Div, coalesce(a.Season, b.Season) AS Season, coalesce(a.Team, b.Team) AS Team,
+       a.Points AS first_points, b.Points AS final_points, a.GoalDifference AS first_goal_difference,
+       b.GoalDifference AS final_goal_difference, a.Place AS first_place, b.Place AS final_place
+FROM ({_FIRST_STANDINGS_SQL}) a FULL JOIN ({LEAGUE_STANDINGS_SQL}) b
+  ON a.Div IS NOT DISTINCT FROM b.Div AND a.Season IS NOT DISTINCT FROM b.Season AND a.Team IS NOT DISTINCT FROM b.Team
+WHERE (a.Goals, a.GoalsAgainst, a.Points, a.Place) IS DISTINCT FROM (b.Goals, b.GoalsAgainst, b.Points, b.Place)
+"""
+
 TOP_SCORING_TEAMS_SQL = f"""
 WITH {_LATEST_SQL}, {_SIDES_SQL}
 SELECT CAST(row_number() OVER (ORDER BY Goals DESC, Div, Season, Team) AS INTEGER) AS rank,

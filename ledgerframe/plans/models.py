@@ -319,6 +319,13 @@ def churn_model(spark: SparkSession, source_dir: str, model_path: str | None = N
     return load_model(spark, model_path)
 
 
+def forest_feature_importance(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """The saved churn forest's feature importances (impurity drop, summing to 1) in feature order."""
+    assembly, forest = churn_model(spark, source_dir, model_path).stages
+    rows = [(i, name, float(forest.featureImportances[i - 1])) for i, name in enumerate(assembly.getInputCols(), 1)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def score_incentives(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``customer_id, proba, incentive`` for feature rows scored by the churn model."""
     scored = with_proba(model.transform(rows))

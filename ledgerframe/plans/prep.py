@@ -7,12 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerframe.operators import generate
 from ledgerframe.operators.relational import split_table
 from ledgerframe.operators.sampling import random_split as split_by_key
 from ledgerframe.session import broadcast_if_small, fresh_path
-from ledgerframe.sources.files import read_parquet_multi, read_table, table_path, write_parquet_partitioned
+from ledgerframe.sources.files import (
+    publish_parquet,
+    read_csv,
+    read_current,
+    read_parquet_multi,
+    read_table,
+    table_path,
+    write_parquet_partitioned,
+)
 from ledgerframe.sources.versions import (
     append_attempt,
     chosen_attempts_or_empty,
@@ -37,6 +46,33 @@ def synthetic_customers(spark: SparkSession, source_dir: str, n: int | None = No
     return generate.synthetic_customers(spark, n, read_table(spark, source_dir, "demographics"), seed)
 
 
+# The customer tables' CSV exports: columns in file order and the types they are given.
+CUSTOMER_EXPORTS = {
+    "customer_master": {"customer_id": "bigint", "postal_code": "string", "target": "int"},
+    "customer_master_wo_target": {"customer_id": "bigint", "postal_code": "string"},
+    "customer_usage": {"customer_id": "bigint", "n1": "double", "n2": "double", "n3": "double"},
+    "demographics": {"postal_code": "string", "region": "string"},
+}
+
+
+def customer_csv_to_parquet(spark: SparkSession, csv_dir: str, output_dir: str, replace: bool = False) -> DataFrame:
+    """Converts the CSV exports of the customer tables in ``csv_dir`` to typed Parquet tables of the same names.
+
+    Fails if a target exists, unless ``replace`` publishes a new version of it. Returns the
+    tables' rows stacked, with ``table_name``; columns a table lacks are null.
+    """
+    tables = []
+    for name, types in CUSTOMER_EXPORTS.items():
+        text = read_csv(spark, f"{csv_dir}/{name}", StructType([StructField(c, StringType()) for c in types]))
+        typed = text.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])
+        publish_parquet(spark, typed, f"{output_dir}/{name}", replace=replace)
+        tables.append(read_current(spark, f"{output_dir}/{name}").withColumn("table_name", F.lit(name)))
+    stacked = tables[0]
+    for table in tables[1:]:
+        stacked = stacked.unionByName(table, allowMissingColumns=True)
+    return stacked.select("table_name", "customer_id", "postal_code", "target", "n1", "n2", "n3", "region")
+
+
 def threshold_label(spark: SparkSession, source_dir: str, noise_scale: float = generate.NOISE_SCALE,
                     cutoff: float = generate.CUTOFF, seed: int = SEED) -> DataFrame:
     """Wide-table customers relabelled with the planted churn rule (rows with the inputs present)."""

@@ -161,12 +161,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Writes CSV with a header line and no index column to a new folder.
 
-    Null is an empty field and empty text a quoted one; :func:`read_csv` gives back the same text.
+    Each value of the ``partition_by`` columns gets a folder of its own. Null is an empty field and empty text a quoted one; :func:`read_csv` gives back the same text.
     """
-    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_WRITE).partitionBy(*partition_by).csv(path)
     return path
 
 

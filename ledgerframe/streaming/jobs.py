@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from ledgerframe.plans.customers import build_customer_features
+from ledgerframe.plans.customers import KEY, customer_regions, with_usage
 from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, latest_reports, standings
 from ledgerframe.plans.models import churn_model, features_present, score_incentives
 from ledgerframe.plans.usage import MEASURES, USAGE_SCHEMA
-from ledgerframe.session import broadcast_if_small, fresh_path
+from ledgerframe.session import broadcast_if_small, ensure_checkpoint_dir, fresh_path
 from ledgerframe.sources.files import read_table, table_path
 from ledgerframe.sources.versions import (
     append_attempt,
@@ -284,13 +284,16 @@ def start_incentives_stream(spark: SparkSession, folder: str, master_df: DataFra
                             max_files_per_trigger: int | None = None, recursive: bool = False) -> StreamingQuery:
     """Scores customers as their usage rows arrive and appends ``customer_id, proba, incentive``.
 
-    Usage is the stream; master and postal areas are static tables joined to it (the
-    areas broadcast after a size check). A customer's repeated usage rows are
+    Usage is the stream. Master and postal areas are joined once, before it starts, and
+    stored spread by customer as the stream's rows are. A customer's repeated usage rows are
     dropped by the dedup state, so each customer is scored once. The model is loaded
     by the caller, once, before the query starts.
     """
     usage = stream_files(spark, folder, USAGE_SCHEMA, pattern, max_files_per_trigger, recursive)
-    features = build_customer_features(master_df, usage, demographics_df).where(features_present())
+    ensure_checkpoint_dir(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    customers = customer_regions(master_df, demographics_df).repartition(tasks, KEY).checkpoint()
+    features = with_usage(customers, usage).where(features_present())
     scored = score_incentives(model, features)
     return (scored.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))

@@ -175,3 +175,8 @@ def test_master_validation_writes_clean_and_quarantine_tables(spark, odd_dir, sc
     assert quarantine.count() == result.where("NOT valid").count() > 0
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"null_code", "long_code", "unknown_code", "null_label"}
+
+
+def test_column_means_equal_sql(spark, odd_dir, sf_small):
+    for source in (odd_dir, sf_small):
+        assert_same(customers.column_means(spark, source), source, customers.COLUMN_MEANS_SQL, approx=1e-9)

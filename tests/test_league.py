@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 import pytest
@@ -161,3 +162,20 @@ def test_unparseable_date_counts_in_standings_but_not_per_matchday(spark):
     assert final["A"][2] == 3 and final["B"][2] == 3
     dated = matches.where(match_date("Date").isNotNull())
     assert table(league.standings(dated)) == {"A": (1, 0, 3, 1, 1), "B": (0, 1, 0, -1, 2)}
+
+
+def test_corrections_name_teams_whose_standing_changed(spark, odd_dir, sf_small):
+    for source in (odd_dir, sf_small):
+        assert_same(league.standings_corrections(spark, source), source, league.STANDINGS_CORRECTIONS_SQL)
+
+
+def test_csv_export_writes_one_ordered_file_per_league(spark, odd_dir, scratch):
+    out = f"{scratch}/standings_csv"
+    rows = league.standings_csv_export(spark, odd_dir, out).persist()
+    assert_same(rows.drop("file"), odd_dir, league.LEAGUE_STANDINGS_SQL)
+    leagues = rows.select("Div", "Season").distinct().count()
+    assert rows.select("file").distinct().count() == rows.select("Div", "Season", "file").distinct().count() == leagues
+    for name in [r.file for r in rows.select("file").distinct().limit(5).collect()]:
+        with open(f"{out}/{name}", newline="", encoding="utf-8") as f:
+            places = [int(r["Place"]) for r in csv.DictReader(f)]
+        assert places == list(range(1, len(places) + 1))

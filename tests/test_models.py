@@ -159,3 +159,14 @@ def test_batch_score_keeps_columns_and_laws(spark, sf_small):
 
 def test_assembled_features_match_expected_sql(spark, odd_dir):
     assert_same(models.assemble_features(spark, odd_dir), odd_dir, models.ASSEMBLE_FEATURES_SQL)
+
+
+def test_forest_importance_finds_the_deciding_feature(spark, sf_small, scratch):
+    rows = spark.range(600).selectExpr("id AS customer_id", "id % 7 / 7D AS n1", "id % 100 / 100D AS n2", "0D AS n3",
+                                       "1 AS n4_1", "0 AS n4_2", "0 AS n4_3", "int(id % 100 > 60) AS target")
+    path = f"{scratch}/importance_forest"
+    models.train_churn_forest(rows, path)
+    found = models.forest_feature_importance(spark, sf_small, path).orderBy("position").collect()
+    assert [r.feature for r in found] == models.FEATURES
+    assert abs(sum(r.importance for r in found) - 1) < 1e-9
+    assert found[1].importance > 0.5 and all(r.importance == 0 for r in found[2:])
