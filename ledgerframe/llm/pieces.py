@@ -42,6 +42,8 @@ class PieceCoder:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
         self.longest = max(map(len, self.pieces))
+        # Where text is not the end of any piece, no longer text up to the same place is one.
+        self.endings = {p[i:] for p in self.pieces for i in range(len(p))}
         # A character without a piece is spelled in bytes, at less than any ordinary piece.
         self.spelled = min(score for score, _ in self.pieces.values() if score > NEVER) - 10
         self.bytes_of = [b""] * len(ids)
@@ -56,20 +58,25 @@ class PieceCoder:
     def search(self, text: str) -> Iterator[int]:
         """The ids of the best segmentation, each given out as soon as it is final."""
         score, back = {0: 0.0}, {}
+        pieces, endings = self.pieces, self.endings
         done = 0
         for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(done, end - self.longest), end):
-                found = self.pieces.get(text[start:end])
-                if found:
-                    option = (score[start] + found[0], start, found[1])
+            best, last = None, None
+            for start in range(end - 1, max(done, end - self.longest) - 1, -1):
+                part = text[start:end]
+                if part in pieces:
+                    value, piece = pieces[part]
                 elif start == end - 1:
-                    option = (score[start] + self.spelled, start, None)
-                else:
+                    value, piece = self.spelled, None
+                elif part in endings:
                     continue
-                if best is None or option[0] > best[0]:
-                    best = option
-            score[end], back[end] = best[0], best[1:]
+                else:
+                    break
+                value += score[start]
+                # Of equal scores, the longest last piece wins.
+                if best is None or value >= best:
+                    best, last = value, (start, piece)
+            score[end], back[end] = best, last
             if end % LOOK_EVERY == 0 or end == len(text):
                 common = self._common(back, done, end, final=end == len(text))
                 yield from self._ids(text, back, done, common)
