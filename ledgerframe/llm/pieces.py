@@ -11,10 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pandas as pd
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,8 +27,6 @@ from ledgerframe.llm.tokens import REMEMBERED_WORDS, tokenizer_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-# Pieces with such scores are in the vocabulary but not meant to be chosen.
-NEVER = -1e8
 # Steps between two looks for a common boundary.
 LOOK_EVERY = 32
 # Longer words are searched each time instead of being remembered.
@@ -42,10 +43,13 @@ class PieceCoder:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
         self.longest = max(map(len, self.pieces))
-        # Where text is not the end of any piece, no longer text up to the same place is one.
-        self.endings = {p[i:] for p in self.pieces for i in range(len(p))}
-        # A character without a piece is spelled in bytes, at less than any ordinary piece.
-        self.spelled = min(score for score, _ in self.pieces.values() if score > NEVER) - 10
+        # Finds all pieces in a text, by the place where they end.
+        self.found = Automaton()
+        for p, (score, i) in self.pieces.items():
+            self.found.add_word(p, (len(p), score, i))
+        self.found.make_automaton()
+        # Characters without a piece of their own are spelled in bytes.
+        self.foreign = re.compile(f"([^{re.escape(''.join(p for p in self.pieces if len(p) == 1))}])")
         self.bytes_of = [b""] * len(ids)
         for p, (_, i) in self.pieces.items():
             self.bytes_of[i] = p.replace(SPACE, " ").encode()
@@ -56,55 +60,59 @@ class PieceCoder:
         self.known: dict[str, bytes] = {}
 
     def search(self, text: str) -> Iterator[int]:
-        """The ids of the best segmentation, each given out as soon as it is final."""
-        score, back = {0: 0.0}, {}
-        pieces, endings = self.pieces, self.endings
-        done = 0
-        for end in range(1, len(text) + 1):
-            best, last = None, None
-            for start in range(end - 1, max(done, end - self.longest) - 1, -1):
-                part = text[start:end]
-                if part in pieces:
-                    value, piece = pieces[part]
-                elif start == end - 1:
-                    value, piece = self.spelled, None
-                elif part in endings:
-                    continue
-                else:
-                    break
-                value += score[start]
-                # Of equal scores, the longest last piece wins.
-                if best is None or value >= best:
-                    best, last = value, (start, piece)
-            score[end], back[end] = best, last
-            if end % LOOK_EVERY == 0 or end == len(text):
-                common = self._common(back, done, end, final=end == len(text))
-                yield from self._ids(text, back, done, common)
-                score = {i: s - score[common] for i, s in score.items() if i >= common}
-                back = {i: b for i, b in back.items() if i > common}
-                done = common
-
-    def _common(self, back: dict, done: int, end: int, final: bool) -> int:
+        """The ids of the best segmentation, each given out as soon as it is final.
+
+        No piece reaches across a character that must be spelled in bytes.
+        """
+        parts = self.foreign.split(text)
+        if len(parts) == 1:
+            return self._best_path(text)
+        return chain.from_iterable(self._spell(p) if i % 2 else self._best_path(p) for i, p in enumerate(parts))
+
+    def _spell(self, text: str) -> list[int]:
+        return [self.byte_ids[b] for b in text.encode()]
+
+    def _best_path(self, text: str) -> Iterator[int]:
+        # Scores of the open boundaries, and the last piece's size and id on the best way to each but the first.
+        scores, steps = [0.0], []
+        here, best, step = 0, None, None
+        for at, (size, gain, piece) in self.found.iter(text):
+            if at != here:
+                scores.append(best)
+                steps.append(step)
+                here, best = at, None
+                if at % LOOK_EVERY == 0:
+                    common = self._common(steps)
+                    yield from self._ids(steps[:common])
+                    scores, steps = [s - scores[common] for s in scores[common:]], steps[common:]
+            value = scores[-size] + gain
+            # Longer pieces come first, so of equal scores the longest last piece wins.
+            if best is None or value > best:
+                best, step = value, (size, piece)
+        if text:
+            yield from self._ids([*steps, step])
+
+    def _common(self, steps: list[tuple[int, int]]) -> int:
         """The last boundary that lies on every open path."""
-        if final:
-            return end
-        ends = set(range(max(done, end - self.longest + 1), end + 1))
+        ends = set(range(max(0, len(steps) - self.longest + 1), len(steps) + 1))
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(back[last][0])
+            ends.add(last - steps[last - 1][0])
         return ends.pop()
 
-    def _ids(self, text: str, back: dict, done: int, end: int) -> list[int]:
-        out = []
-        while end > done:
-            start, piece = back[end]
-            out += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
-            end = start
+    def _ids(self, steps: list[tuple[int, int]]) -> list[int]:
+        """The pieces on the way to the last boundary."""
+        out, end = [], len(steps)
+        while end:
+            size, piece = steps[end - 1]
+            out.append(piece)
+            end -= size
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids = np.fromiter(self.search(word), "<i4").tobytes()
+        found = list(self.search(word))
+        ids = pack(f"<{len(found)}i", *found)
         if len(word) <= REMEMBERED_CHARS:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
@@ -120,7 +128,7 @@ class PieceCoder:
             return np.zeros(0, "<i4")
         if SPACE in text:
             parts = text.split(SPACE)
-            mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4")
+            mark = np.array(self._spell(SPACE), "<i4")
             ids = [self._encode_plain(" " + parts[0])]
             for part in parts[1:]:
                 ids += [mark, self._encode_plain(part)]
