@@ -31,7 +31,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 AT = r"(?: ?@ ?| ?[(\[{<] ?at ?[)\]}>] ?| at )"
 DOT = r"(?:\.| ?[(\[{<] ?dot ?[)\]}>] ?| dot )"
-LOOSE_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{AT}[\w-]{{1,63}}(?:{DOT}[\w-]{{1,63}}){{1,8}}", re.I)
+LOOSE_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{1,63}}+){{1,8}}", re.I)
 LOOSE_NUMBER = re.compile(r"(?<![\w.+/-])\+?\(?[0-9](?:[ ()./_-]{0,2}[0-9]){6,18}(?![\w-])")
 
 # Top-level domains common in mail addresses.
@@ -82,7 +82,7 @@ def candidates(text: str) -> list[tuple[Span, int, int]]:
     """
     found: list[tuple[int, re.Match]] = []
     low = text.lower()
-    if "@" in text or "at" in low and "dot" in low:
+    if "@" in text or "at" in low:
         found += [(0, m) for m in LOOSE_EMAIL.finditer(text)]
     if any(d in text for d in "0123456789"):
         found += [(2 if len(digits_of(m[0])) >= 13 else 3, m) for m in LOOSE_NUMBER.finditer(text)]

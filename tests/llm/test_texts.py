@@ -113,6 +113,7 @@ def test_labelers_agree_on_loose_forms(table, odd_rows):
     found = pii.train_classifier(table(rows + odd_rows, "spans"))
     clean = lambda text: pii.redacted(text, pii.personal_spans(text, found)[1])
     assert clean("phone (376) 555-9077, mail jo(at)example(dot)com") == "phone <PHONE>, mail <EMAIL>"
+    assert clean("mail jane(at)example.com") == "mail <EMAIL>"
     assert clean("order 482910573") == "order 482910573"
     docs = table([(1, None), (2, "é jo@example.com"), (3, "")], "clean")
     redacted = pii.redact_personal_data(docs, found)
