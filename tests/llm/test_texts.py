@@ -156,7 +156,8 @@ def test_languages_without_labels(spark):
 # Language-model scores
 
 def test_scores(table, odd_rows, monkeypatch):
-    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 5)  # so that most words take the shuffled way
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 5)  # so that most words and pairs take the shuffled way
+    monkeypatch.setattr(scoring, "FREQUENT_PAIRS", 5)
     rng = random.Random(11)
     rows = [(i, prose(rng, 40)) for i in range(100, 160)] + odd_rows + [(300, "never seen words")]
     got = scoring.score_documents(table(rows, "score"), F.col("doc_id") < 150).collect()
@@ -172,16 +173,26 @@ def test_scores(table, odd_rows, monkeypatch):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_the_whole_previous_word_counts(table):
+    """'of' and 'if' end alike, yet other words follow them."""
+    rows = [(i, "of course" if i % 2 else "if only") for i in range(40)]
+    rows += [(100, "of course"), (101, "of only"), (102, "if only"), (103, "if course")]
+    got = {r["doc_id"]: r["score"] for r in scoring.score_documents(table(rows), F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 0.5 and got[102] > got[103] + 0.5
+
+
 def test_predictions_sum_to_one(table):
     rng = random.Random(12)
-    docs = table([(i, prose(rng, 50)) for i in range(40)]).withColumn("train", F.lit(True))
-    words = scoring.word_counts(docs, "text", "train").cache()
-    sizes = scoring.fit_sizes(words)
-    rows = scoring.predictions(words, sizes).collect()
-    for context in np.flatnonzero(sizes.customers):
-        own = sum(o for r in rows for c, o in zip(r["contexts"], r["own"]) if c == context)
-        total = own + sizes.new_table[context] * (sum(r["shared"] for r in rows) + sizes.new_word)
-        assert total == pytest.approx(1, abs=0.1)  # the sizes are draws of their own
+    rows = table([(i, prose(rng, 50)) for i in range(40)]).withColumn("trained", F.lit(True))
+    pairs, words, sizes, frequent = scoring.fit(scoring.count_pairs(rows).cache())
+    seen = words.where("total > 0").select("key")
+    every = (seen.withColumnRenamed("key", "previous").crossJoin(seen.withColumnRenamed("key", "word"))
+             .join(pairs, ["previous", "word"], "left").fillna(0))
+    totals = scoring.predictions(every, words, sizes, frequent).groupBy("previous").agg(F.sum("p").alias("p"))
+    left = {r["key"]: (1 + sizes.discount * r["tables"]) / (1 + r["total"]) * sizes.new_word for r in words.collect()}
+    assert totals.count() > 10
+    for r in totals.collect():
+        assert r["p"] + left[r["previous"]] == pytest.approx(1, abs=1e-9)
 
 
 # Pieces
