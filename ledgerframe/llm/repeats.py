@@ -11,6 +11,9 @@ sorted by their most significant digits only as far as a window reaches:
    the digit repeats. Where the surroundings differ, their bytes are the next digits, and
    equal groups at full depth are exactly the repeated windows.
 
+A digit that very many documents share would fill a range by itself. Its suffixes are dealt
+out by digit and surroundings together, and Spark aggregates their windows one by one.
+
 Hashes stand for digits: 96 bits or more must agree.
 """
 
@@ -34,6 +37,12 @@ ROW = AROUND + 4  # these bytes, how many lie in the text on each side, and two
 # Suffixes that one task sorts at a time, about 5 MB.
 RANGE_SUFFIXES = 250_000
 SUFFIX_SHARE = 0.075
+# From about so many documents on, a digit is common. One document in ``SAMPLE`` is looked at to find out; the
+# result is the same for common digits and others.
+COMMON = 25_000
+SAMPLE = 32
+# Tasks among which the documents with one common window are dealt out.
+SALTS = 64
 # Bytes of a text that are looked at together, and of the texts that a task sorts before it hands them on.
 BLOCK = 1 << 20
 SLICE = 8 << 20
@@ -105,6 +114,18 @@ def _range_of(digit: np.ndarray, ranges: int) -> np.ndarray:
     return ((digit >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _is_common(digit: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each digit is in ``common``, which is sorted."""
+    if not len(common):
+        return np.zeros(len(digit), bool)
+    return common[np.minimum(np.searchsorted(common, digit), len(common) - 1)] == digit
+
+
+def _range_of_kind(digit: np.ndarray, around: np.ndarray, ranges: int, common: np.ndarray) -> np.ndarray:
+    """The range of each suffix: by its digit or, if that is common, by its surroundings too."""
+    return _range_of(np.where(_is_common(digit, common), _mix(digit * ODD + around), digit), ranges)
+
+
 def _short(ids: np.ndarray) -> bytes:
     """Ids as distances from the least one, in as few bytes as the largest distance needs."""
     least = ids.min()
@@ -125,8 +146,24 @@ def _by_range(place: np.ndarray, ranges: int, settled: bool, *columns: np.ndarra
             for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
-def sort_by_digit(rows: DataFrame, ranges: int) -> DataFrame:
-    """(id, key, settled): suffixes that repeat from a lower id, and those to sort further.
+def common_digits(rows: DataFrame) -> np.ndarray:
+    """The digits that at least about ``COMMON`` documents have, sorted."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            digits = [np.unique(suffixes(x)[1]) for x in batch["body"]]
+            digit, n = np.unique(np.concatenate(digits), return_counts=True)
+            yield pd.DataFrame({"digit": digit.view(np.int64), "n": n})
+
+    found = (rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select("body")
+             .mapInPandas(count, "digit long, n long").groupBy("digit").agg(F.sum("n").alias("n"))
+             .where(F.col("n") * SAMPLE >= COMMON).select("digit").toPandas())
+    return np.sort(found["digit"].to_numpy(np.int64).view(np.uint64))
+
+
+def sort_by_digit(rows: DataFrame, ranges: int, common: np.ndarray) -> DataFrame:
+    """(id, key, state): suffixes that repeat from a lower id (``settled``), and those to sort further.
+
+    The latter are ``open`` or, if their digit is common, ``common``.
 
     A task first sorts its own rows and hands on one of each kind of suffix. So a passage that
     a third of all documents carry reaches its range once for each batch of rows.
@@ -147,7 +184,7 @@ def sort_by_digit(rows: DataFrame, ranges: int) -> DataFrame:
             first = ids[new][np.cumsum(new) - 1] if len(new) else ids
             again = _first_rows(digit, around, ids) & (first < ids)
             out = []
-            for part, place, settled in ((new, _range_of(digit[new], ranges), False),
+            for part, place, settled in ((new, _range_of_kind(digit[new], around[new], ranges, common), False),
                                          (again, ids[again] % ranges, True)):
                 out += [(*row[:-1], _short(np.frombuffer(row[-1], "<i8"))) for row in _by_range(
                     place, ranges, settled, digit[part], around[part].astype("<u4"), ids[part])]
@@ -164,17 +201,46 @@ def sort_by_digit(rows: DataFrame, ranges: int) -> DataFrame:
                 new, new_digit = _first_rows(digit, around), _first_rows(digit)
                 kinds = np.bincount(np.cumsum(new_digit) - 1, new)
                 again = ids[new][np.cumsum(new) - 1] < ids
-                open_ = ~again & (kinds[np.cumsum(new_digit) - 1] > 1)
+                # Other kinds of a common digit may be in other ranges.
+                open_ = ~again & ((kinds[np.cumsum(new_digit) - 1] > 1) | _is_common(digit, common))
                 pick = again | open_
                 digit, around, ids, again = digit[pick], around[pick], ids[pick], again[pick]
             else:
                 again = np.ones(len(ids), bool)
             key = _mix(digit * ODD + around.astype(np.uint64)).view(np.int64)
-            out.append(pd.DataFrame({"id": ids, "key": key, "settled": again}))
+            state = np.where(again, "settled", np.where(_is_common(digit, common), "common", "open"))
+            out.append(pd.DataFrame({"id": ids, "key": key, "state": state}))
         return pd.concat(out)
 
     return (rows.mapInPandas(split, "range int, settled boolean, digit binary, around binary, ids binary")
-            .groupBy("range").applyInPandas(merge, "id long, key long, settled boolean"))
+            .groupBy("range").applyInPandas(merge, "id long, key long, state string"))
+
+
+def _spelled_out(batch: pd.DataFrame, wanted: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, keys, digits and surrounding bytes of the suffixes with the wanted keys, each key once for each row."""
+    ids, keys, digits, texts = [], [], [], []
+    for doc_id, data, listed in zip(batch["id"], batch["body"], batch[wanted]):
+        at, digit, _, key = suffixes(data)
+        pick = np.flatnonzero(np.isin(key, np.asarray(listed, np.int64).view(np.uint64)))
+        pick = pick[np.unique(key[pick], return_index=True)[1]]
+        padded = np.frombuffer(bytes(REACH) + data + bytes(WINDOW), np.uint8)
+        near = np.zeros((len(pick), ROW), np.uint8)
+        near[:, :AROUND] = padded[at[pick, None] + np.arange(AROUND)]
+        near[:, AROUND] = np.minimum(at[pick], REACH)
+        near[:, AROUND + 1] = np.minimum(len(data) - at[pick], WINDOW)
+        keys.append(key[pick]), digits.append(digit[pick]), texts.append(near)
+        ids.append(np.full(len(pick), doc_id, np.int64))
+    return tuple(map(np.concatenate, (ids, keys, digits, texts)))
+
+
+def _windows(near: np.ndarray, digit: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each start of a window over the digit: the rows whose text holds it whole, and all rows' hashes."""
+    before, after = near[AROUND::ROW].astype(int), near[AROUND + 1::ROW].astype(int)
+    for start in range(STARTS):
+        h = digit.copy()
+        for offset in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            h = _mix(h * ODD + _eights(near, len(digit), start + offset, ROW))
+        yield start, np.flatnonzero((before >= REACH - start) & (after >= WINDOW - REACH + start)), h
 
 
 def sort_to_depth(open_rows: DataFrame, ranges: int) -> DataFrame:
@@ -184,21 +250,8 @@ def sort_to_depth(open_rows: DataFrame, ranges: int) -> DataFrame:
     """
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, digits, ids, texts = [], [], [], []
-            for doc_id, data, wanted in zip(batch["id"], batch["body"], batch["open"]):
-                at, digit, _, key = suffixes(data)
-                pick = np.flatnonzero(np.isin(key, np.asarray(wanted, np.int64).view(np.uint64)))
-                pick = pick[np.unique(key[pick], return_index=True)[1]]
-                padded = np.frombuffer(bytes(REACH) + data + bytes(WINDOW), np.uint8)
-                near = np.zeros((len(pick), ROW), np.uint8)
-                near[:, :AROUND] = padded[at[pick, None] + np.arange(AROUND)]
-                near[:, AROUND] = np.minimum(at[pick], REACH)
-                near[:, AROUND + 1] = np.minimum(len(data) - at[pick], WINDOW)
-                keys.append(key[pick]), digits.append(digit[pick]), texts.append(near)
-                ids.append(np.full(len(pick), doc_id, np.int64))
-            digit = np.concatenate(digits)
-            out = _by_range(_range_of(digit, ranges), ranges, False, np.concatenate(keys), digit,
-                            np.concatenate(ids), np.concatenate(texts))
+            ids, key, digit, near = _spelled_out(batch, "open")
+            out = _by_range(_range_of(digit, ranges), ranges, False, key, digit, ids, near)
             yield pd.DataFrame(out, columns=["range", "settled", "keys", "digits", "ids", "texts"]).drop(
                 columns="settled")
 
@@ -206,13 +259,8 @@ def sort_to_depth(open_rows: DataFrame, ranges: int) -> DataFrame:
         key, digit, ids = (np.frombuffer(b"".join(rows[c]), t)
                            for c, t in (("keys", "<i8"), ("digits", "<u8"), ("ids", "<i8")))
         near = np.frombuffer(b"".join(rows["texts"]), np.uint8)
-        before, after = near[AROUND::ROW].astype(int), near[AROUND + 1::ROW].astype(int)
         starts = np.zeros(len(ids), np.int64)
-        for start in range(STARTS):
-            inside = np.flatnonzero((before >= REACH - start) & (after >= WINDOW - REACH + start))
-            h = digit.copy()
-            for offset in (*range(0, WINDOW - 8, 8), WINDOW - 8):
-                h = _mix(h * ODD + _eights(near, len(ids), start + offset, ROW))
+        for start, inside, h in _windows(near, digit):
             order = inside[np.lexsort((ids[inside], digit[inside], h[inside]))]
             if len(order):
                 new = _first_rows(h[order], digit[order])
@@ -225,6 +273,27 @@ def sort_to_depth(open_rows: DataFrame, ranges: int) -> DataFrame:
             .groupBy("range").applyInPandas(compare, "id long, key long, starts long"))
 
 
+def compare_common(common_rows: DataFrame) -> DataFrame:
+    """Like ``sort_to_depth`` for suffixes with common digits, whose windows are aggregated by Spark.
+
+    So the documents that share a digit or a window never meet in one task.
+    """
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, key, digit, near = _spelled_out(batch, "common")
+            for start, inside, h in _windows(near.ravel(), digit):
+                yield pd.DataFrame({"id": ids[inside], "key": key[inside].view(np.int64), "start": start,
+                                    "digit": digit[inside].view(np.int64), "hash": h[inside].view(np.int64)})
+
+    windows = stored(common_rows.mapInPandas(cut_out, "id long, key long, start int, digit long, hash long"))
+    first = (windows.groupBy("digit", "hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .where("first < last").select("digit", "hash", "first",
+                                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    return (windows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+            .join(first, ["digit", "hash", "salt"]).where("id > first")
+            .groupBy("id", "key").agg(F.expr("bit_or(shiftleft(1L, start))").alias("starts")))
+
+
 def cut_repeats(data: bytes, settled: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[bytes, int, int]:
     """The text without its repeated windows, the bytes removed, and the runs they form."""
     at, _, _, key = suffixes(data)
@@ -263,11 +332,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     ranges = 1 + int(size * SUFFIX_SHARE / RANGE_SUFFIXES)
 
-    marks = stored(sort_by_digit(rows, ranges).groupBy("id").agg(
-        F.collect_list(F.when(F.col("settled"), F.col("key"))).alias("settled"),
-        F.collect_list(F.when(~F.col("settled"), F.col("key"))).alias("open")))
-    deep = (sort_to_depth(rows.join(marks.where(F.size("open") > 0), "id").select("id", "body", "open"), ranges)
-            .groupBy("id").agg(F.collect_list(F.struct("key", "starts")).alias("deep")))
+    common = common_digits(rows)
+    marks = stored(sort_by_digit(rows, ranges, common).groupBy("id").agg(
+        *(F.collect_list(F.when(F.col("state") == state, F.col("key"))).alias(state)
+          for state in ("settled", "open", "common"))))
+    further = lambda state: rows.join(marks.where(F.size(state) > 0), "id").select("id", "body", state)
+    deep = sort_to_depth(further("open"), ranges)
+    if len(common):
+        deep = deep.unionByName(compare_common(further("common")))
+    deep = deep.groupBy("id").agg(F.collect_list(F.struct("key", "starts")).alias("deep"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(bodies: pd.Series, settled: pd.Series, keys: pd.Series, starts: pd.Series) -> pd.DataFrame:

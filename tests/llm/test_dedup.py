@@ -127,7 +127,11 @@ def brute_repeats(rows):
     return out
 
 
-def test_repeats(table):
+@pytest.mark.parametrize("common", [repeats.COMMON, 3])
+def test_repeats(table, monkeypatch, common):
+    """With the low limit, the passages' digits count as common."""
+    monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
     rng = random.Random(4)
     passages = [made_up(rng, 12) + rng.choice("ß?!") for _ in range(6)]
     rows = [(i, made_up(rng, rng.randrange(30)) + "".join(p[rng.randrange(9):] for p in rng.sample(passages, 3))
@@ -139,6 +143,18 @@ def test_repeats(table):
     assert got == brute_repeats(rows)
 
 
+def test_common_digits_fill_no_range():
+    """Documents with one phrase in different surroundings are dealt out over all ranges."""
+    phrase = b"a phrase of thirty-six bytes or more"
+    found = [repeats.suffixes(made_up(random.Random(i), 9).encode() + phrase + made_up(random.Random(-i), 9).encode())
+             for i in range(1, 400)]
+    digit, around = (np.concatenate([f[k] for f in found]) for k in (1, 2))
+    values, counts = np.unique(digit, return_counts=True)
+    shared = digit == values[counts.argmax()]
+    place = repeats._range_of_kind(digit[shared], around[shared], 20, values[counts > 100])
+    assert shared.sum() > 100 and np.bincount(place, minlength=20).max() < shared.sum() / 5
+
+
 def test_repeats_of_odd_rows(table, odd_rows):
     got = repeats.remove_repeats(table([*odd_rows, (None, "lost id " * 20)], "body")).collect()
     assert len(got) == len(odd_rows) + 1
