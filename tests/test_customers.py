@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.functions.columns import normalize_postal_code, one_hot_fixed, row_content_key
 from ledgerframe.operators import profile
 from ledgerframe.plans import customers

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.plans import prep, usage
 from ledgerframe.sources import files
 from ledgerframe.sources.versions import current_version, read_committed

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.functions.columns import goal_value, kickoff_epoch_seconds, match_date
 from ledgerframe.plans import league
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.functions.columns import incentive_tier
 from ledgerframe.operators import metrics
 from ledgerframe.plans import scores

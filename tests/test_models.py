@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.plans import housing, models
 from ledgerframe.sources.models import load_model
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.operators import generate
 from ledgerframe.operators.sampling import exact_split, expected_test_rows, random_split
 from ledgerframe.plans import housing, prep

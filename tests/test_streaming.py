@@ -9,7 +9,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same
+from compare import assert_same
 from ledgerframe.plans import league, models
 from ledgerframe.streaming import jobs
 
