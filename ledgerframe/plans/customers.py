@@ -152,17 +152,11 @@ def customer_master_validation(spark: SparkSession, source_dir: str, output_path
     return written.select(KEY, "postal_code", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def merge_master(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """One row per customer: incoming rows replace those of known customers."""
-    rows = distinct_by_key(incoming)
-    return rows if current is None else current.join(rows, KEY, "left_anti").unionByName(rows)
-
-
 def customer_master_upsert(spark: SparkSession, source_dir: str, target_path: str | None = None,
                            delivery: str | None = None) -> DataFrame:
     """Merges a delivery of master rows into a current master keyed by ``customer_id``."""
     target = target_path or fresh_path(spark, "customer_master_upsert")
-    return merge_delivery(spark, master(spark, source_dir), target, merge_master, KEY, delivery)
+    return merge_delivery(spark, master(spark, source_dir), target, KEY, delivery=delivery)
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str, lg_size: int = 14) -> DataFrame:

@@ -15,6 +15,7 @@ division-season, which is bounded by the number of teams in a league.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ from ledgerframe.functions.columns import (
 )
 from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
 from ledgerframe.session import ensure_checkpoint_dir, fresh_path
-from ledgerframe.plans.upsert import merge_delivery
+from ledgerframe.plans.upsert import deliver, delivery_log, merge_delivery
 from ledgerframe.sources.files import publish_parquet, read_csv, read_table, write_csv, write_parquet
 
 # The feed as delivered: every field text except the ids and the delivery time.
@@ -396,16 +397,6 @@ def quarantined_reports(spark: SparkSession, validation_path: str) -> DataFrame:
     return spark.read.parquet(validation_path).where(F.col("route") == "quarantine").drop("route")
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upserts a batch of reports into a current-results table keyed by ``match_id``.
-
-    A report replaces the stored one only when it is later; equal reports are
-    identical, so merging a batch twice, or in another batching, changes nothing.
-    """
-    combined = batch if current is None else current.unionByName(batch)
-    return latest_reports(combined)
-
-
 def match_feed_upsert(spark: SparkSession, source_dir: str, target_path: str | None = None,
                       delivery: str | None = None) -> DataFrame:
     """Merges a delivery of the feed into a current-results table with one row per match.
@@ -414,7 +405,31 @@ def match_feed_upsert(spark: SparkSession, source_dir: str, target_path: str | N
     reports again changes nothing.
     """
     target = target_path or fresh_path(spark, "match_feed_upsert")
-    return merge_delivery(spark, read_match_feed(spark, source_dir), target, merge_latest, "match_id", delivery)
+    return merge_delivery(spark, read_match_feed(spark, source_dir), target, "match_id", "reported_at", delivery)
+
+
+def match_feed_deliveries(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
+    """Delivers the feed to one growing results table, quarter by quarter, and returns the delivery log.
+
+    A delivery is all reports of a calendar quarter (UTC) by ``reported_at``, the oldest first. Each
+    reads its own quarter only, and quarters that are already in are skipped. So a run that was
+    stopped goes on where it ended, and later quarters can be added to the same target.
+    """
+    target = target_path or fresh_path(spark, "match_feed_deliveries")
+    feed = read_match_feed(spark, source_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / 86_400).cast("int"))
+    starts = feed.select(F.trunc(day, "quarter").alias("start")).distinct().where("start IS NOT NULL").collect()
+    done = {r.delivery for r in delivery_log(spark, target).select("delivery").collect()}
+    instant = lambda date: F.timestamp_seconds(F.unix_date(F.lit(date)) * 86_400)
+    for start in sorted(r.start for r in starts):
+        if start.isoformat() not in done:
+            end = dt.date(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
+            reports = feed.where((F.col("reported_at") >= instant(start)) & (F.col("reported_at") < instant(end)))
+            deliver(spark, reports, target, "match_id", "reported_at", start.isoformat())
+    return delivery_log(spark, target).select(
+        F.to_date("delivery").alias("delivery_start"), F.col("delivered").alias("reports"),
+        F.col("added").alias("new_matches"), F.col("updated").alias("updated_matches"),
+        F.col("table_rows").alias("table_matches"))
 
 
 def matches_typed_parquet(spark: SparkSession, source_dir: str, output_path: str | None = None,
@@ -604,6 +619,20 @@ FROM match_results
 QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY reported_at DESC) = 1
 """
 
+MATCH_FEED_DELIVERIES_SQL = """
+WITH r AS (
+  SELECT match_id, CAST(date_trunc('quarter', reported_at) AS DATE) AS q,
+         min(date_trunc('quarter', reported_at)::DATE) OVER (PARTITION BY match_id) AS first_q
+  FROM match_results
+), d AS (
+  SELECT q AS delivery_start, CAST(count(*) AS BIGINT) AS reports,
+         CAST(count(DISTINCT match_id) FILTER (WHERE q = first_q) AS BIGINT) AS new_matches,
+         CAST(count(DISTINCT match_id) FILTER (WHERE q > first_q) AS BIGINT) AS updated_matches
+  FROM r GROUP BY q
+)
+SELECT *, CAST(sum(new_matches) OVER (ORDER BY delivery_start) AS BIGINT) AS table_matches FROM d
+"""
+
 MATCHES_TYPED_PARQUET_SQL = f"""
 SELECT match_id, Div, Season, try_strptime(Date, '%d/%m/%Y')::DATE AS Date, Time, HomeTeam, AwayTeam,
        {_goal_sql('FTHG')} AS FTHG, {_goal_sql('FTAG')} AS FTAG, reported_at

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerframe.operators import generate
 from ledgerframe.operators.relational import split_table
 from ledgerframe.operators.sampling import random_split as split_by_key
-from ledgerframe.session import broadcast_if_small, fresh_path
+from ledgerframe.session import broadcast_if_small, ensure_checkpoint_dir, fresh_path
 from ledgerframe.sources.files import (
     publish_parquet,
     read_csv,
@@ -131,11 +131,12 @@ UPLOAD_TABLES = {
 def number_rows(rows: DataFrame) -> DataFrame:
     """Adds ``_row``: 0..n-1 in the input's partition order, without a shuffle or sort.
 
-    Each partition's row count is aggregated into a small table (one row per input
+    The rows are stored first, since another evaluation could place them in other partitions. Each partition's row count is aggregated into a small table (one row per input
     partition), turned into running offsets, and added to each row's position
     inside its partition.
     """
-    tagged = rows.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    ensure_checkpoint_dir(rows.sparkSession)
+    tagged = rows.checkpoint().withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

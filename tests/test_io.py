@@ -133,6 +133,19 @@ def test_batch_upload_takes_every_delivery(spark, odd_dir, scratch):
         assert prep.read_uploaded(spark, target, name).count() == wide.count()
 
 
+def test_batch_upload_of_a_computed_table_is_whole(spark, scratch):
+    # Adaptive execution chooses the partitions of an aggregate anew in each run.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(0, 120_000, 1, 8).groupBy((F.col("id") % 60_000).alias("customer_id")).agg(
+        F.lit("0001").alias("postal_code"), F.lit(0).alias("target"), F.avg("id").alias("n1"), F.rand().alias("n2"),
+        F.lit(0.0).alias("n3"))
+    prep.upload_in_batches(spark, rows, f"{scratch}/computed", batch_rows=20_000)
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    for name in prep.UPLOAD_TABLES:
+        ids = prep.read_uploaded(spark, f"{scratch}/computed", name).select("customer_id")
+        assert ids.count() == ids.distinct().count() == 60_000
+
+
 def test_large_partition_value_is_split(spark, scratch):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     rows = spark.range(0, 400_000, 1, 8).withColumn("day", F.lit("monday")).withColumn("r", F.rand(1))

@@ -87,6 +87,7 @@ EXPECTED = [
     (league.top_scoring_teams, league.TOP_SCORING_TEAMS_SQL),
     (league.match_feed_validation, league.MATCH_FEED_VALIDATION_SQL),
     (league.match_feed_upsert, league.MATCH_FEED_UPSERT_SQL),
+    (league.match_feed_deliveries, league.MATCH_FEED_DELIVERIES_SQL),
     (league.matches_typed_parquet, league.MATCHES_TYPED_PARQUET_SQL),
     (league.season_matches_sql, league.SEASON_MATCHES_SQL),
     (league.home_away_table, league.HOME_AWAY_TABLE_SQL),
