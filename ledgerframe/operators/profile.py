@@ -64,31 +64,36 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over pairwise-complete rows.
 
     Null when fewer than two complete rows or a column is constant over them; the
-    diagonal is exactly 1 otherwise. Computed from ``regr_sxx/syy/sxy`` (which skip
-    rows with a null on either side) in one aggregation.
+    diagonal is exactly 1 otherwise.
+
+    Rows are grouped by which columns are missing. Within such a group every pair is complete or
+    absent as a whole, so one sum of products for each pair is enough, and pairs add up the groups
+    that have both. There are as many groups as combinations of missing columns that occur. Values
+    are centred by the columns' means first, which keeps the sums exact to rounding.
     """
     cols = list(cols)
+    n = range(len(cols))
     values = df.select(*[numeric_value(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"c{i}"), F.col(f"c{j}")
-            aggs += [F.regr_sxy(y, x).alias(f"xy{i}_{j}"), F.regr_sxx(y, x).alias(f"xx{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"yy{i}_{j}")]
-    wide = values.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            sxy, sxx, syy = F.col(f"xy{lo}_{hi}"), F.col(f"xx{lo}_{hi}"), F.col(f"yy{lo}_{hi}")
-            ok = (sxx > 0) & (syy > 0)
-            if i == j:
-                corr = F.when(ok, F.lit(1.0))
-            else:
-                raw = sxy / F.sqrt(sxx * syy)
-                corr = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*structs)))
+    means = values.agg(*[F.avg(f"c{i}") for i in n]).first()
+    centred = [(F.col(f"c{i}") - F.lit(means[i] or 0.0)).alias(f"d{i}") for i in n]
+    missing = F.concat(*[F.isnull(f"c{i}").cast("int").cast("string") for i in n]).alias("missing")
+    sums = values.select(missing, *[f"c{i}" for i in n], *centred).groupBy("missing").agg(
+        F.count("*").alias("n"), *[F.sum(f"d{i}").alias(f"s{i}") for i in n],
+        *[fn(f"c{i}").alias(f"{name}{i}") for i in n for name, fn in (("lo", F.min), ("hi", F.max))],
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}") for i in n for j in n if i <= j])
+    side = lambda k, name: [F.col(f"{stat}{k}").alias(f"{stat}_{name}") for stat in ("s", "lo", "hi")] + [
+        F.col(f"p{k}_{k}").alias(f"p_{name}")]
+    pairs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(
+        F.col(f"p{min(i, j)}_{max(i, j)}").isNotNull(), F.struct(
+            "n", *side(i, "a"), *side(j, "b"), F.col(f"p{min(i, j)}_{max(i, j)}").alias("p_ab"))).alias("x"))
+                      for i, a in enumerate(cols) for j, b in enumerate(cols)])
+    varies = (F.min("x.lo_a") < F.max("x.hi_a")) & (F.min("x.lo_b") < F.max("x.hi_b"))
+    total = lambda x, y, p: F.sum(f"x.{p}") - F.sum(f"x.{x}") * F.sum(f"x.{y}") / F.sum("x.n")
+    raw = total("s_a", "s_b", "p_ab") / F.sqrt(total("s_a", "s_a", "p_a") * total("s_b", "s_b", "p_b"))
+    corr = F.when(F.col("col_a") == F.col("col_b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    found = sums.select(F.inline(pairs)).groupBy("col_a", "col_b").agg(F.when(varies, corr).alias("corr"))
+    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    return names.join(found, ["col_a", "col_b"], "left")
 
 
 def value_counts(df: DataFrame, col: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -21,9 +21,17 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from ledgerframe.functions.columns import class_probability, hash_uniform, incentive_tier
 from ledgerframe.operators import metrics
+from ledgerframe.operators.drift import compare_distributions
 from ledgerframe.operators.relational import persisted
 from ledgerframe.operators.sampling import split_label
-from ledgerframe.plans.customers import build_customer_features, demographics, master, usage
+from ledgerframe.plans.customers import (
+    CUSTOMER_FEATURES_SQL,
+    build_customer_features,
+    customer_features,
+    demographics,
+    master,
+    usage,
+)
 from ledgerframe.session import fresh_path, shared_dir
 from ledgerframe.sources.files import read_table, write_run_snapshot
 from ledgerframe.sources.models import has_model, load_model, save_model
@@ -181,8 +189,8 @@ def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
     The model is the logistic regression of the classification report (fitted on its
     train rows); input columns are kept unchanged.
     """
-    train = wide_split(spark, source_dir).where(F.col("split") == "train")
-    model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
+    with persisted(wide_split(spark, source_dir).where(F.col("split") == "train")) as train:
+        model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
     wide = read_table(spark, source_dir, "customer_wide")
     rows = wide.where(features_present())
     return model.transform(rows).select(*wide.columns, "proba", "prediction")
@@ -191,8 +199,8 @@ def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
 def assembled_logistic_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Assembly and logistic regression fitted as one object, saved, reloaded and applied to test rows."""
     rows = wide_split(spark, source_dir)
-    train = rows.where(F.col("split") == "train")
-    model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
+    with persisted(rows.where(F.col("split") == "train")) as train:
+        model = logistic_classifier_pipeline(full_rank_features(train)).fit(train)
     path = model_path or fresh_path(spark, "assembled_logistic_model")
     save_model(spark, model, path)
     reloaded = load_model(spark, path)
@@ -249,7 +257,8 @@ def cross_validate(spark: SparkSession, source_dir: str, run: list[tuple] | None
     """
     reg, net, cv_auc, _ = next(t for t in run or tuning_run(spark, source_dir) if t[3])
     rows = wide_split(spark, source_dir)
-    model = logistic_pipeline(reg, net).fit(rows.where(F.col("split") == "train"))
+    with persisted(rows.where(F.col("split") == "train")) as train:
+        model = logistic_pipeline(reg, net).fit(train)
     test = with_proba(model.transform(rows.where(F.col("split") == "test")))
     test_auc = _scalar(metrics.roc_auc(test, [], "proba", LABEL), "auc")
     return spark.createDataFrame([(float(reg), float(net), float(cv_auc), test_auc)], CROSS_VALIDATION_SCHEMA)
@@ -303,6 +312,53 @@ TRAINING_SCHEMA = StructType([StructField("n_rows", LongType()), StructField("n_
                               StructField("max_depth", IntegerType()), StructField("train_auc", DoubleType())])
 
 
+SELECTION_SCHEMA = ("model string, n_train long, n_test long, accuracy double, f1 double, auc double, "
+                    "selected boolean")
+
+
+def selected_model_path(spark: SparkSession) -> str:
+    """Where :func:`churn_model_selection` saves the better model by default."""
+    return f"{shared_dir(spark)}/models/churn_selected"
+
+
+def churn_model_selection(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fits the churn forest and a logistic regression on the same customers and saves the better one.
+
+    A fifth of the labelled customers, chosen by seed and id, is held out. Both candidates are
+    measured there, and the one with the greater AUC is saved with its feature order (the forest
+    if they are equal). The model of :func:`churn_training` lies elsewhere and stays. A metric
+    is null where the held-out rows do not define it.
+    """
+    rows = churn_feature_rows(spark, source_dir).where(F.col(LABEL).isNotNull()).withColumns(
+        {LABEL: F.col(LABEL).cast("double"), "split": split_label(KEY, SEED, TEST_FRACTION)})
+    candidates = []
+    with persisted(rows) as kept:
+        train, test = (kept.where(F.col("split") == part) for part in ("train", "test"))
+        sizes = (train.count(), test.count())
+        for name, pipeline in (("forest", forest_pipeline()),
+                               ("logistic", logistic_mle_pipeline(full_rank_features(train)))):
+            model = pipeline.fit(train)
+            scored = model.transform(test)
+            if name == "forest":
+                scored = scored.withColumn("proba", class_probability("probability")).drop("prediction")
+            scored = scored.select(LABEL, "proba", F.when(F.col("proba") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+            candidates.append((name, model, _scalar(metrics.accuracy(scored, [], LABEL), "accuracy"),
+                               _scalar(metrics.weighted_f1(scored, [], LABEL), "f1"),
+                               _scalar(metrics.roc_auc(scored, [], "proba", LABEL), "auc")))
+    best = max(candidates, key=lambda c: -1.0 if c[4] is None else c[4])
+    save_model(spark, best[1], model_path or selected_model_path(spark))
+    return spark.createDataFrame([(name, *sizes, accuracy, f1, auc, name == best[0])
+                                  for name, _, accuracy, f1, auc in candidates], SELECTION_SCHEMA)
+
+
+def feature_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the customers due for scoring differ from those of the wide training table, for each feature."""
+    training = read_table(spark, source_dir, "customer_wide").dropDuplicates([KEY])
+    return compare_distributions(training, customer_features(spark, source_dir), FEATURES).select(
+        "feature", F.col("n_first").alias("n_training"), F.col("n_second").alias("n_scoring"),
+        F.col("mean_first").alias("mean_training"), F.col("mean_second").alias("mean_scoring"), "ks")
+
+
 def load_or_train(spark: SparkSession, source_dir: str, model_path: str) -> PipelineModel:
     """Loads the saved churn model; trains and saves it first if none exists yet."""
     if not has_model(spark, model_path):
@@ -351,3 +407,27 @@ FROM customer_wide
 WHERE n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS NOT NULL AND n4_1 IS NOT NULL AND n4_2 IS NOT NULL
   AND n4_3 IS NOT NULL AND NOT isnan(n1) AND NOT isnan(n2) AND NOT isnan(n3)
 """
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}), w AS (SELECT DISTINCT * FROM customer_wide), v AS (
+  SELECT 'n1' AS feature, CAST(n1 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n1', n1, 0, 1 FROM f
+  UNION ALL
+  SELECT 'n2' AS feature, CAST(n2 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n2', n2, 0, 1 FROM f
+  UNION ALL
+  SELECT 'n3' AS feature, CAST(n3 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n3', n3, 0, 1 FROM f
+  UNION ALL
+  SELECT 'n4_1' AS feature, CAST(n4_1 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n4_1', n4_1, 0, 1 FROM f
+  UNION ALL
+  SELECT 'n4_2' AS feature, CAST(n4_2 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n4_2', n4_2, 0, 1 FROM f
+  UNION ALL
+  SELECT 'n4_3' AS feature, CAST(n4_3 AS DOUBLE) AS v, 1 AS t, 0 AS s FROM w UNION ALL SELECT 'n4_3', n4_3, 0, 1 FROM f
+), present AS (SELECT * FROM v WHERE v IS NOT NULL AND NOT isnan(v)),
+running AS (
+  SELECT DISTINCT feature, v, sum(t) OVER upto AS ct, sum(s) OVER upto AS cs, sum(t) OVER whole AS nt,
+         sum(s) OVER whole AS ns
+  FROM present WINDOW upto AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature)
+), distance AS (SELECT feature, max(abs(ct / nullif(nt, 0) - cs / nullif(ns, 0))) AS ks FROM running GROUP BY feature)
+SELECT feature, CAST(sum(t) AS BIGINT) AS n_training, CAST(sum(s) AS BIGINT) AS n_scoring,
+       avg(v) FILTER (WHERE t = 1) AS mean_training, avg(v) FILTER (WHERE s = 1) AS mean_scoring, any_value(ks) AS ks
+FROM present JOIN distance USING (feature) GROUP BY feature
+"""

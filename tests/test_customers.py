@@ -46,6 +46,18 @@ def test_correlation_hand_case(spark):
     assert got[("a", "a")] == 1.0 and got[("a", "c")] is None and got[("c", "c")] is None
 
 
+def test_correlation_of_empty_and_offset_columns(spark):
+    nothing = spark.createDataFrame([], "a double, b double")
+    assert [r["corr"] for r in profile.correlation_matrix(nothing, ["a", "b"]).collect()] == [None] * 4
+    # b never occurs with a; c is constant where d is present; e and f vary little around a large value.
+    rows = [(1.0, None, 0.1, 1.0, 1e9, 1e9 + 3), (2.0, None, 0.1, 2.0, 1e9 + 1, 1e9 + 2),
+            (None, 5.0, 0.1, 4.0, 1e9 + 2, 1e9 + 1), (None, 6.0, 7.0, None, 1e9 + 3, 1e9)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double, f double")
+    got = {(r.col_a, r.col_b): r["corr"] for r in profile.correlation_matrix(df, df.columns).collect()}
+    assert got[("a", "b")] is None and got[("c", "d")] is None and got[("c", "c")] == 1.0
+    assert got[("e", "f")] == pytest.approx(-1.0)
+
+
 def test_correlation_matches_pandas(spark, sf_small):
     wide = spark.read.parquet(f"{sf_small}/customer_wide.parquet")
     cols = ["n1", "n2", "n3", "n4_1", "target"]

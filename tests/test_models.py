@@ -170,3 +170,18 @@ def test_forest_importance_finds_the_deciding_feature(spark, sf_small, scratch):
     assert [r.feature for r in found] == models.FEATURES
     assert abs(sum(r.importance for r in found) - 1) < 1e-9
     assert found[1].importance > 0.5 and all(r.importance == 0 for r in found[2:])
+
+
+def test_selection_saves_the_better_model_beside_the_forest(spark, sf_mid, scratch):
+    models.churn_training(spark, sf_mid, f"{scratch}/forest")
+    before = os.listdir(f"{scratch}/forest")
+    rows = {r.model: r for r in models.churn_model_selection(spark, sf_mid, f"{scratch}/selected").collect()}
+    assert set(rows) == {"forest", "logistic"} and os.listdir(f"{scratch}/forest") == before
+    best = max(rows.values(), key=lambda r: (r.auc, r.model == "forest"))
+    assert [r.model for r in rows.values() if r.selected] == [best.model]
+    total = models.churn_feature_rows(spark, sf_mid).where("target IS NOT NULL").count()
+    for r in rows.values():
+        assert r.n_train + r.n_test == total and 0.18 < r.n_test / total < 0.22
+        assert r.auc >= 0.7 and 0 < r.f1 <= 1 and r.accuracy > 0.5
+    assembly = load_model(spark, f"{scratch}/selected").stages[0]
+    assert assembly.getInputCols() == models.FEATURES[:len(assembly.getInputCols())]
