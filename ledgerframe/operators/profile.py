@@ -75,25 +75,25 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     n = range(len(cols))
     values = df.select(*[numeric_value(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
     means = values.agg(*[F.avg(f"c{i}") for i in n]).first()
-    centred = [(F.col(f"c{i}") - F.lit(means[i] or 0.0)).alias(f"d{i}") for i in n]
-    missing = F.concat(*[F.isnull(f"c{i}").cast("int").cast("string") for i in n]).alias("missing")
-    sums = values.select(missing, *[f"c{i}" for i in n], *centred).groupBy("missing").agg(
-        F.count("*").alias("n"), *[F.sum(f"d{i}").alias(f"s{i}") for i in n],
-        *[fn(f"c{i}").alias(f"{name}{i}") for i in n for name, fn in (("lo", F.min), ("hi", F.max))],
-        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}") for i in n for j in n if i <= j])
-    side = lambda k, name: [F.col(f"{stat}{k}").alias(f"{stat}_{name}") for stat in ("s", "lo", "hi")] + [
-        F.col(f"p{k}_{k}").alias(f"p_{name}")]
-    pairs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(
-        F.col(f"p{min(i, j)}_{max(i, j)}").isNotNull(), F.struct(
-            "n", *side(i, "a"), *side(j, "b"), F.col(f"p{min(i, j)}_{max(i, j)}").alias("p_ab"))).alias("x"))
-                      for i, a in enumerate(cols) for j, b in enumerate(cols)])
-    varies = (F.min("x.lo_a") < F.max("x.hi_a")) & (F.min("x.lo_b") < F.max("x.hi_b"))
-    total = lambda x, y, p: F.sum(f"x.{p}") - F.sum(f"x.{x}") * F.sum(f"x.{y}") / F.sum("x.n")
-    raw = total("s_a", "s_b", "p_ab") / F.sqrt(total("s_a", "s_a", "p_a") * total("s_b", "s_b", "p_b"))
-    corr = F.when(F.col("col_a") == F.col("col_b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    found = sums.select(F.inline(pairs)).groupBy("col_a", "col_b").agg(F.when(varies, corr).alias("corr"))
-    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    return names.join(found, ["col_a", "col_b"], "left")
+    # Many small expressions are quicker to state as SQL text than as one Column object each.
+    centred = [f"c{i} - {means[i] or 0.0!r}D AS d{i}" for i in n]
+    sums = values.selectExpr("*", f"concat({', '.join(f'int(isnull(c{i}))' for i in n)}) AS missing", *centred).groupBy(
+        "missing").agg(F.expr(f"""struct(count(*) AS n, {', '.join(
+            [f'sum(d{i}) AS s{i}, min(c{i}) AS lo{i}, max(c{i}) AS hi{i}' for i in n]
+            + [f'sum(d{i} * d{j}) AS p{i}_{j}' for i in n for j in n if i <= j])})""").alias("t"))
+    # Totals of a pair count only where both columns are present.
+    pairs = [f"struct({i} AS i, {j} AS j, if(t.p{i}_{j} IS NOT NULL, struct(t.n, t.s{i} AS sx, t.s{j} AS sy, "
+             f"t.p{i}_{i} AS xx, t.p{j}_{j} AS yy, t.p{i}_{j} AS xy, t.lo{i} AS lx, t.hi{i} AS hx, t.lo{j} AS ly, "
+             f"t.hi{j} AS hy), NULL) AS t)" for i in n for j in n if i <= j]
+    spread = lambda p, x, y: f"(sum(t.{p}) - sum(t.{x}) * sum(t.{y}) / sum(t.n))"
+    found = sums.select(F.expr(f"inline(array({', '.join(pairs)}))")).groupBy("i", "j").agg(F.expr(
+        f"""CASE WHEN min(t.lx) < max(t.hx) AND min(t.ly) < max(t.hy) THEN if(i = j, 1D, greatest(-1D, least(1D,
+            {spread('xy', 'sx', 'sy')} / sqrt({spread('xx', 'sx', 'sx')} * {spread('yy', 'sy', 'sy')})))) END"""
+    ).alias("corr"))
+    names = df.sparkSession.createDataFrame(
+        [(a, b, min(i, j), max(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "col_a string, col_b string, i int, j int")
+    return names.join(F.broadcast(found), ["i", "j"], "left").select("col_a", "col_b", "corr")
 
 
 def value_counts(df: DataFrame, col: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -90,8 +90,9 @@ def deliver(spark: SparkSession, rows: DataFrame, target: str, key: str, order:
             delivery: str | None = None, buckets: int = BUCKETS) -> None:
     """:func:`merge_delivery` without reading the table afterwards."""
     log = delivery_log(spark, target)
-    last = log.orderBy(F.col("sequence").desc()).first()
-    if delivery is not None and log.where(F.col("delivery") == delivery).first() is not None:
+    last, known = log.agg(F.max(F.struct("sequence", "table_rows", "n_buckets")),
+                          F.bool_or(F.col("delivery") == delivery)).first()
+    if known:
         return
     sequence, before = (last.sequence + 1, last.table_rows) if last else (0, 0)
     n_buckets = last.n_buckets if last else buckets
