@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.texts import documents, shingles, small_batches, stored, utf8
+from ledgerframe.llm.texts import documents, small_batches, stored, utf8
 
 SPARE = 0.25  # blocks to spare, as a share of the others
 COMMON = 20  # a block of more documents is common
@@ -46,10 +46,23 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> HALF)
 
 
+def distinct(h: np.ndarray) -> np.ndarray:
+    """The distinct hashes, ascending."""
+    h = np.sort(h)
+    return h[np.append(True, h[1:] != h[:-1])] if len(h) else h
+
+
 def run_hashes(data: bytes, words: int) -> np.ndarray:
     """Hashes of the distinct runs of a text's words, ascending; A-Z count as a-z."""
-    runs = shingles(data.lower().split(), words)
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs)))
+    found = data.lower().split()
+    if not found:
+        return np.zeros(0, np.uint64)
+    each = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    words = min(words, len(each))
+    runs = np.full(len(each) - words + 1, words, np.uint64)
+    for at in range(words):
+        runs = _mix((runs + each[at:at + len(runs)]) * ODD)
+    return distinct(runs)
 
 
 def print_of(runs: np.ndarray) -> np.ndarray:
@@ -100,13 +113,30 @@ def sketch_blocks(runs: np.ndarray, band: int, blocks: int) -> np.ndarray:
     a block are known by the sum without carry of their mixed numbers.
     """
     place = ((runs >> HALF) * np.uint64(blocks) >> HALF).astype(np.int64)
-    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     content = np.zeros(blocks, np.uint64)
     content[place[starts]] = np.bitwise_xor.reduceat(_mix(runs * ODD), starts)
     number = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)
     return (_mix(_mix(number * ODD) + content) & ~np.uint64(1 << 24)) | np.uint64((band & 1) << 24)
 
 
+def sketch_bits(runs: np.ndarray) -> bytes:
+    """The sketch's leading bits, at least one for each run: a power of two that is no less than 256."""
+    size = 1 << max(8, (len(runs) - 1).bit_length())
+    bits = np.bincount((runs & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def bits_apart(x: bytes, y: bytes) -> int:
+    """In how many bits two sketches differ; the longer one is folded to the other's length."""
+    size = min(len(x), len(y))
+    differing = 0
+    for data in (x, y):
+        for at in range(0, len(data), size):
+            differing ^= int.from_bytes(data[at:at + size], "little")
+    return differing.bit_count()
+
+
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, n, print, sketch, spare) for rows (id, body): the set's size, a fingerprint of it, and 256 bits of its sketch.
 
@@ -208,13 +238,13 @@ class Comparison:
 
     def __init__(self, docs: DataFrame, prints: DataFrame, wanted: DataFrame, words: int, percent: int) -> None:
         """Holds the sets of the ``wanted`` prints ready."""
-        @F.pandas_udf("print long, runs binary")
+        @F.pandas_udf("print long, n long, bits binary, runs binary")
         def set_of(bodies: pd.Series) -> pd.DataFrame:
             rows = []
             for data in bodies:
                 runs = run_hashes(data, words)
-                rows.append((print_of(runs)[0], _short(runs)))
-            return pd.DataFrame(rows, columns=["print", "runs"])
+                rows.append((print_of(runs)[0], len(runs), sketch_bits(runs), _short(runs)))
+            return pd.DataFrame(rows, columns=["print", "n", "bits", "runs"])
 
         ids = prints.join(wanted, "print").select(F.col("least_id").alias("id"), F.col("print").alias("wanted"))
         # Several texts may share an id; the print tells which one is meant.
@@ -235,8 +265,33 @@ class Comparison:
                 out.append(100 * both >= percent * (len(s) + len(t) - both))
             return pd.Series(out, dtype=bool)
 
-        side = lambda name: self.sets.select(F.col("print").alias(name), F.col("runs").alias(f"runs_{name}"))
-        return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(overlap("runs_a", "runs_b")).select("a", "b"))
+        @F.pandas_udf("boolean")
+        def open_(n: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+            return pd.Series([bits_apart(s, t) * (100 + percent) <= k * (100 - percent) for k, s, t in zip(n, x, y)],
+                             dtype=bool)
+
+        def with_sides(pairs: DataFrame, *columns: str) -> DataFrame:
+            for side in ("a", "b"):
+                pairs = pairs.join(self.sets.select(F.col("print").alias(side), *[
+                    F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+            return pairs
+
+        # Whole sketches leave few pairs, for which the sets are fetched.
+        few = with_sides(pairs, "n", "bits").where(open_(F.col("n_a") + F.col("n_b"), "bits_a", "bits_b"))
+        return stored(with_sides(few.select("a", "b"), "runs").where(overlap("runs_a", "runs_b")).select("a", "b"))
+
+
+def link_pairs(pairs: DataFrame, comparison: Comparison) -> DataFrame:
+    """Links that connect what the near ones of ``pairs`` (a, b) connect.
+
+    Each document is compared with one other first. Pairs that this connects need no comparison.
+    """
+    links = comparison.near(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    roots = connected_components(links)
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    rest = pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    return stored(links.union(comparison.near(rest)))
 
 
 def link_common(blocks: DataFrame, links: DataFrame, comparison: Comparison) -> DataFrame:
@@ -301,7 +356,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = stored(common.join(dependent, ["print", "odd"]).select("block", "print", "n", "sketch"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).union(blocks.select("print")).distinct()
     comparison = Comparison(rows, prints, wanted, words, percent)
-    links = link_common(blocks, comparison.near(pairs), comparison)
+    links = link_common(blocks, link_pairs(pairs, comparison), comparison)
 
     roots = connected_components(links)
     rooted = prints.join(roots, prints["print"] == roots["node"], "left").select(
