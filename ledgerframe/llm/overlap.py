@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.texts import documents, small_batches, stored, utf8
+from ledgerframe.session import broadcast_if_small
 
 SPARE = 0.25  # blocks to spare, as a share of the others
 COMMON = 20  # a block of more documents is common
-ROUNDS = 4  # comparisons with one document of each common block, before pairs are formed
-FEW_PAIRS = 50  # pairs for each document of a common block that may be formed earlier
+ROUNDS = 4  # comparisons with one document of each common block, at most
+FEW_PAIRS = 1_000  # pairs for each document of a common block that are left to the short sketches
 # Blocks that one task compares at a time, and the text that a task takes in before it hands on blocks.
 RANGE_BLOCKS = 1_500_000
 SLICE = 16 << 20
@@ -138,13 +139,13 @@ def bits_apart(x: bytes, y: bytes) -> int:
 
 
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, print, sketch, spare) for rows (id, body): the set's size, a fingerprint of it, and 256 bits of its sketch.
+    """(id, n, print, sketch, bits, spare) for rows (id, body): the set's size, a fingerprint of it and its sketch.
 
-    ``spare`` has the blocks to spare in even and odd bands.
+    ``sketch`` has 256 bits, ``bits`` one or more for each run. ``spare`` has the blocks to spare in even and odd bands.
     """
     bands = Bands(percent)
 
-    @F.pandas_udf("n long, print long, sketch array<long>, spare array<int>")
+    @F.pandas_udf("n long, print long, sketch array<long>, bits binary, spare array<int>")
     def of(bodies: pd.Series) -> pd.DataFrame:
         rows = []
         for data in bodies:
@@ -153,8 +154,8 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             spare = [0, 0]
             for band in bands.of(len(runs)) if len(runs) else ():
                 spare[band & 1] = bands.blocks(band)[1]
-            rows.append((len(runs), print_of(runs)[0], np.packbits(bits).view(np.int64), spare))
-        return pd.DataFrame(rows, columns=["n", "print", "sketch", "spare"])
+            rows.append((len(runs), print_of(runs)[0], np.packbits(bits).view(np.int64), sketch_bits(runs), spare))
+        return pd.DataFrame(rows, columns=["n", "print", "sketch", "bits", "spare"])
 
     return docs.select("id", of("body").alias("s")).select("id", "s.*")
 
@@ -233,92 +234,78 @@ def may_be_near(x: str, y: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
 
 
-class Comparison:
-    """Exact comparison of sets that are known by their prints."""
-
-    def __init__(self, docs: DataFrame, prints: DataFrame, wanted: DataFrame, words: int, percent: int) -> None:
-        """Holds the sets of the ``wanted`` prints ready."""
-        @F.pandas_udf("print long, n long, bits binary, runs binary")
-        def set_of(bodies: pd.Series) -> pd.DataFrame:
-            rows = []
-            for data in bodies:
-                runs = run_hashes(data, words)
-                rows.append((print_of(runs)[0], len(runs), sketch_bits(runs), _short(runs)))
-            return pd.DataFrame(rows, columns=["print", "n", "bits", "runs"])
+def with_sides(pairs: DataFrame, of: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of ``of`` (print, ...) for both, named ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(of.select(F.col("print").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
 
-        ids = prints.join(wanted, "print").select(F.col("least_id").alias("id"), F.col("print").alias("wanted"))
-        # Several texts may share an id; the print tells which one is meant.
-        self.sets = stored(docs.join(ids, "id").select("wanted", set_of("body").alias("s"))
-                           .where("wanted = s.print").select("s.*").dropDuplicates(["print"]))
-        self.percent = percent
 
-    def near(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are near."""
-        percent = self.percent
+def open_pairs(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sketches leave it open that their sets are near, each once."""
+    @F.pandas_udf("boolean")
+    def open_(n: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([bits_apart(s, t) * (100 + percent) <= k * (100 - percent) for k, s, t in zip(n, x, y)],
+                         dtype=bool)
 
-        @F.pandas_udf("boolean")
-        def overlap(x: pd.Series, y: pd.Series) -> pd.Series:
-            out = []
-            for s, t in zip(x, y):
-                s, t = _long(s), _long(t)
-                both = len(s) + len(t) - len(np.union1d(s, t))
-                out.append(100 * both >= percent * (len(s) + len(t) - both))
-            return pd.Series(out, dtype=bool)
+    return stored(with_sides(pairs.distinct(), prints, "n", "bits").where(
+        open_(F.col("n_a") + F.col("n_b"), "bits_a", "bits_b")).select("a", "b"))
 
-        @F.pandas_udf("boolean")
-        def open_(n: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
-            return pd.Series([bits_apart(s, t) * (100 + percent) <= k * (100 - percent) for k, s, t in zip(n, x, y)],
-                             dtype=bool)
 
-        def with_sides(pairs: DataFrame, *columns: str) -> DataFrame:
-            for side in ("a", "b"):
-                pairs = pairs.join(self.sets.select(F.col("print").alias(side), *[
-                    F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-            return pairs
+def sets_of(docs: DataFrame, prints: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(print, runs): the sets of the ``wanted`` prints, from the texts of rows (id, body)."""
+    @F.pandas_udf("print long, runs binary")
+    def set_of(bodies: pd.Series) -> pd.DataFrame:
+        sets = [run_hashes(data, words) for data in bodies]
+        return pd.DataFrame({"print": [print_of(runs)[0] for runs in sets], "runs": [_short(runs) for runs in sets]})
 
-        # Whole sketches leave few pairs, for which the sets are fetched.
-        few = with_sides(pairs, "n", "bits").where(open_(F.col("n_a") + F.col("n_b"), "bits_a", "bits_b"))
-        return stored(with_sides(few.select("a", "b"), "runs").where(overlap("runs_a", "runs_b")).select("a", "b"))
+    ids = stored(prints.join(wanted, "print").select(F.col("least_id").alias("id"), F.col("print").alias("wanted")))
+    # Several texts may share an id; the print tells which one is meant.
+    return stored(docs.join(broadcast_if_small(ids), "id").select("wanted", set_of("body").alias("s"))
+                  .where("wanted = s.print").select("s.*"))
 
 
-def link_pairs(pairs: DataFrame, comparison: Comparison) -> DataFrame:
-    """Links that connect what the near ones of ``pairs`` (a, b) connect.
+def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are near, by exact comparison."""
+    @F.pandas_udf("boolean")
+    def overlap(x: pd.Series, y: pd.Series) -> pd.Series:
+        out = []
+        for s, t in zip(x, y):
+            s, t = _long(s), _long(t)
+            both = len(s) + len(t) - len(distinct(np.concatenate([s, t])))
+            out.append(100 * both >= percent * (len(s) + len(t) - both))
+        return pd.Series(out, dtype=bool)
 
-    Each document is compared with one other first. Pairs that this connects need no comparison.
-    """
-    links = comparison.near(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    roots = connected_components(links)
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    rest = pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    return stored(links.union(comparison.near(rest)))
+    return stored(with_sides(broadcast_if_small(pairs), sets, "runs").where(overlap("runs_a", "runs_b")).select("a", "b"))
 
 
-def link_common(blocks: DataFrame, links: DataFrame, comparison: Comparison) -> DataFrame:
+def link_common(blocks: DataFrame, links: DataFrame, prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``links`` and what else connects the documents (print, n, sketch) of common ``blocks``.
 
     Not every link is found, but no two near documents stay unconnected.
     """
+    placed = blocks.withColumn("root", F.col("print"))
     for turn in range(ROUNDS + 1):
-        roots = connected_components(links)
-        placed = blocks.join(roots, blocks["print"] == roots["node"], "left").select(
-            "block", "print", "n", "sketch", F.coalesce("root", "print").alias("root"))
+        if turn:
+            roots = connected_components(links)
+            placed = blocks.join(roots, blocks["print"] == roots["node"], "left").select(
+                "block", "print", "n", "sketch", F.coalesce("root", "print").alias("root"))
         split = (placed.groupBy("block", "root").count().groupBy("block")
                  .agg(F.sum("count").alias("size"), F.sum(F.col("count") * F.col("count")).alias("same"))
                  .where("size * size > same"))
-        open_ = stored(placed.join(split.select("block"), "block"))
         rows, pairs = split.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("same")) / 2)).first()
         if not rows:
             return links
-        last = turn == ROUNDS or pairs <= FEW_PAIRS * rows
-        x = open_ if last else open_.groupBy("block").agg(
+        last = turn == ROUNDS or (turn > 0 and pairs <= FEW_PAIRS * rows)
+        y = placed.join(split.select("block"), "block")
+        x = y if last else y.groupBy("block").agg(
             F.min_by(F.struct("print", "n", "sketch", "root"), F.xxhash64("print", F.lit(turn))).alias("x")).select(
             "block", "x.*")
         apart = F.col("x.root") < F.col("y.root") if last else F.col("x.root") != F.col("y.root")
-        found = (x.alias("x").join(open_.alias("y"), (F.col("x.block") == F.col("y.block")) & apart
-                                   & may_be_near("x", "y", comparison.percent))
-                 .select(F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b")).distinct())
-        links = stored(links.union(comparison.near(found)))
+        found = (x.alias("x").join(y.alias("y"), (F.col("x.block") == F.col("y.block")) & apart
+                                   & may_be_near("x", "y", percent))
+                 .select(F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b")))
+        links = stored(links.union(near_pairs(open_pairs(found, prints, percent), sets, percent)))
         if last:
             return links
     return links
@@ -339,15 +326,12 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(describe(rows, words, percent))
     usable = members.where("id IS NOT NULL AND n > 0")
     prints = stored(usable.groupBy("print").agg(F.min("id").alias("least_id"), *[
-        F.first(c).alias(c) for c in ("n", "sketch", "spare")]))
+        F.first(c).alias(c) for c in ("n", "sketch", "bits", "spare")]))
     total = prints.agg(F.sum("n")).first()[0] or 0
     ranges = 1 + int(total * 0.75 / RANGE_BLOCKS)
     found = stored(shared_blocks(rows.where(F.col("id").isNotNull()), words, percent, ranges))
 
-    x, y = prints.alias("x"), prints.alias("y")
-    pairs = stored(found.where("NOT common").select("a", "b").distinct()
-                   .join(x, F.col("a") == F.col("x.print")).join(y, F.col("b") == F.col("y.print"))
-                   .where(may_be_near("x", "y", percent)).select("a", "b"))
+    pairs = open_pairs(found.where("NOT common").select("a", "b"), prints, percent)
     # The last bit of a block's name tells the band, for which each document has blocks to spare.
     common = found.where("common").select(F.col("a").alias("block"), F.col("b").alias("print"),
                                           F.col("a").bitwiseAND(F.lit(1)).cast("int").alias("odd"))
@@ -355,8 +339,8 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .where(F.col("count") > F.col("spare")[F.col("odd")]).select("print", "odd", "n", "sketch"))
     blocks = stored(common.join(dependent, ["print", "odd"]).select("block", "print", "n", "sketch"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).union(blocks.select("print")).distinct()
-    comparison = Comparison(rows, prints, wanted, words, percent)
-    links = link_common(blocks, link_pairs(pairs, comparison), comparison)
+    sets = sets_of(rows, prints, wanted, words)
+    links = link_common(blocks, near_pairs(pairs, sets, percent), prints, sets, percent)
 
     roots = connected_components(links)
     rooted = prints.join(roots, prints["print"] == roots["node"], "left").select(
