@@ -12,9 +12,9 @@ sorted by their most significant digits only as far as a window reaches:
    equal groups at full depth are exactly the repeated windows.
 
 A digit that very many documents share would fill a range by itself. Its suffixes are dealt
-out by digit and surroundings together, and Spark aggregates their windows one by one.
+out by digit and surroundings together, and their windows are dealt out one by one.
 
-Hashes stand for digits: 96 bits or more must agree.
+Hashes of 64 bits stand for digits, surroundings and windows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.texts import documents, small_batches, stored, utf8
+from ledgerframe.session import broadcast_if_small
 
 WINDOW = 50
 DIGIT = 24
@@ -41,8 +42,6 @@ SUFFIX_SHARE = 0.075
 # result is the same for common digits and others.
 COMMON = 25_000
 SAMPLE = 32
-# Tasks among which the documents with one common window are dealt out.
-SALTS = 64
 # Bytes of a text that are looked at together, and of the texts that a task sorts before it hands them on.
 BLOCK = 1 << 20
 SLICE = 8 << 20
@@ -99,7 +98,6 @@ def suffixes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     around = (np.minimum(at, REACH) * 1000 + np.minimum(n - at, WINDOW)).astype(np.uint64)
     for offset in (*range(0, AROUND - 8, 8), AROUND - 8):
         around = _mix(around * ODD + eights[at + offset])
-    around &= np.uint64(0xFFFFFFFF)
     return at, digit, around, _mix(digit * ODD + around)
 
 
@@ -187,13 +185,13 @@ def sort_by_digit(rows: DataFrame, ranges: int, common: np.ndarray) -> DataFrame
             for part, place, settled in ((new, _range_of_kind(digit[new], around[new], ranges, common), False),
                                          (again, ids[again] % ranges, True)):
                 out += [(*row[:-1], _short(np.frombuffer(row[-1], "<i8"))) for row in _by_range(
-                    place, ranges, settled, digit[part], around[part].astype("<u4"), ids[part])]
+                    place, ranges, settled, digit[part], around[part], ids[part])]
             yield pd.DataFrame(out, columns=["range", "settled", "digit", "around", "ids"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for settled, part in rows.groupby("settled"):
-            digit, around = (np.frombuffer(b"".join(part[c]), t) for c, t in (("digit", "<u8"), ("around", "<u4")))
+            digit, around = (np.frombuffer(b"".join(part[c]), t) for c, t in (("digit", "<u8"), ("around", "<u8")))
             ids = np.concatenate([_long(x) for x in part["ids"]])
             if not settled:
                 order = np.lexsort((ids, around, digit))
@@ -207,7 +205,7 @@ def sort_by_digit(rows: DataFrame, ranges: int, common: np.ndarray) -> DataFrame
                 digit, around, ids, again = digit[pick], around[pick], ids[pick], again[pick]
             else:
                 again = np.ones(len(ids), bool)
-            key = _mix(digit * ODD + around.astype(np.uint64)).view(np.int64)
+            key = _mix(digit * ODD + around).view(np.int64)
             state = np.where(again, "settled", np.where(_is_common(digit, common), "common", "open"))
             out.append(pd.DataFrame({"id": ids, "key": key, "state": state}))
         return pd.concat(out)
@@ -273,25 +271,41 @@ def sort_to_depth(open_rows: DataFrame, ranges: int) -> DataFrame:
             .groupBy("range").applyInPandas(compare, "id long, key long, starts long"))
 
 
-def compare_common(common_rows: DataFrame) -> DataFrame:
-    """Like ``sort_to_depth`` for suffixes with common digits, whose windows are aggregated by Spark.
+def compare_common(common_rows: DataFrame, ranges: int) -> DataFrame:
+    """Like ``sort_to_depth`` for suffixes with common digits, dealt out by whole windows.
 
-    So the documents that share a digit or a window never meet in one task.
+    So the documents that share a digit don't meet in one task. Of those that share a window, each
+    batch of rows hands on the first.
     """
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, key, digit, near = _spelled_out(batch, "common")
-            for start, inside, h in _windows(near.ravel(), digit):
-                yield pd.DataFrame({"id": ids[inside], "key": key[inside].view(np.int64), "start": start,
-                                    "digit": digit[inside].view(np.int64), "hash": h[inside].view(np.int64)})
+            parts = [(_mix(h[inside] * ODD + np.uint64(start)), key[inside], ids[inside], np.full(len(inside), start, "u1"))
+                     for start, inside, h in _windows(near.ravel(), digit)]
+            window, key, ids, start = map(np.concatenate, zip(*parts))
+            order = np.lexsort((ids, window))
+            window, key, ids, start = window[order], key[order], ids[order], start[order]
+            new = _first_rows(window)
+            again = ids > (ids[new][np.cumsum(new) - 1] if len(new) else ids)
+            place = _range_of(window, ranges)
+            out = [row for part, settled in ((new, False), (again, True))
+                   for row in _by_range(place[part], ranges, settled, window[part], key[part], ids[part], start[part])]
+            yield pd.DataFrame(out, columns=["range", "settled", "windows", "keys", "ids", "starts"])
 
-    windows = stored(common_rows.mapInPandas(cut_out, "id long, key long, start int, digit long, hash long"))
-    first = (windows.groupBy("digit", "hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where("first < last").select("digit", "hash", "first",
-                                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    return (windows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-            .join(first, ["digit", "hash", "salt"]).where("id > first")
-            .groupBy("id", "key").agg(F.expr("bit_or(shiftleft(1L, start))").alias("starts")))
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        window, key, ids, start = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
+            ("windows", "<u8"), ("keys", "<i8"), ("ids", "<i8"), ("starts", "u1")))
+        settled = np.repeat(rows["settled"].to_numpy(bool), rows["ids"].map(len) // 8)
+        order = np.lexsort((ids, window))
+        new = _first_rows(window[order])
+        hit = settled[order] | (ids[order] > ids[order][new][np.cumsum(new) - 1])
+        found = order[hit]
+        return pd.DataFrame({"id": ids[found], "key": key[found], "starts": np.int64(1) << start[found].astype(np.int64)})
+
+    return (common_rows.mapInPandas(cut_out, "range int, settled boolean, windows binary, keys binary, ids binary, "
+                                             "starts binary")
+            .groupBy("range").applyInPandas(compare, "id long, key long, starts long")
+            .groupBy("id", "key").agg(F.expr("bit_or(starts)").alias("starts")))
 
 
 def cut_repeats(data: bytes, settled: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[bytes, int, int]:
@@ -336,11 +350,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = stored(sort_by_digit(rows, ranges, common).groupBy("id").agg(
         *(F.collect_list(F.when(F.col("state") == state, F.col("key"))).alias(state)
           for state in ("settled", "open", "common"))))
-    further = lambda state: rows.join(marks.where(F.size(state) > 0), "id").select("id", "body", state)
+
+    def further(state: str) -> DataFrame:
+        listed = marks.where(F.size(state) > 0).select("id", state)
+        # Texts without such suffixes stay where they are.
+        few = rows.join(broadcast_if_small(listed.select("id")), "id", "left_semi")
+        return few.join(listed, "id").select("id", "body", state)
+
     deep = sort_to_depth(further("open"), ranges)
     if len(common):
-        deep = deep.unionByName(compare_common(further("common")))
+        deep = deep.unionByName(compare_common(further("common"), ranges))
     deep = deep.groupBy("id").agg(F.collect_list(F.struct("key", "starts")).alias("deep"))
+    found = stored(marks.where(F.size("settled") > 0).select("id", "settled").join(deep, "id", "full"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(bodies: pd.Series, settled: pd.Series, keys: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -349,14 +370,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                              for b, s, k, m in zip(bodies, settled, keys, starts)],
                             columns=["kept", "n_removed", "n_spans"])
 
-    marked = rows.join(marks.select("id", "settled"), "id", "left").join(deep, "id", "left")
-    touched = (F.size("settled") > 0) | F.col("deep").isNotNull()
     whole = F.struct(F.col("body").alias("kept"), F.lit(0).cast("long").alias("n_removed"),
                      F.lit(0).cast("long").alias("n_spans"))
-    done = marked.select("id", F.octet_length("body").cast("long").alias("n_bytes"),
-                         F.when(touched, cut("body", "settled", "deep.key", "deep.starts")).otherwise(whole).alias("r"))
-    untouched = all_rows.where(F.col("id").isNull()).select(
-        "id", F.octet_length("body").cast("long").alias("n_bytes"), whole.alias("r"))
+    size = F.octet_length("body").cast("long").alias("n_bytes")
+    touched = broadcast_if_small(found.select("id"))
+    done = rows.join(touched, "id", "left_semi").join(found, "id").select(
+        "id", size, cut("body", "settled", "deep.key", "deep.starts").alias("r"))
+    untouched = rows.join(touched, "id", "left_anti").union(all_rows.where(F.col("id").isNull())).select(
+        "id", size, whole.alias("r"))
     return done.union(untouched).select(F.col("id").alias(id_col), "r.kept", "n_bytes", "r.n_removed", "r.n_spans")
 
 

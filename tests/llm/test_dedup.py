@@ -143,6 +143,16 @@ def test_repeats(table, monkeypatch, common):
     assert got == brute_repeats(rows)
 
 
+def test_phrase_in_other_surroundings_stays(table):
+    # Made up: 32 bits of a hash of what surrounds the phrase agree, but no 50 bytes do.
+    texts = ["rcdknruejnyhwix htt klhunlfzobowkunqchviuzdnbeybpu wzlqqxwvyAll rights reserved by the publisher of this "
+             "pagefqhtihniiebulzgeclaptsq zsnhodpewcfydobyknznsvgmwndd ttyfp ",
+             "zygcib l xchtmu obq ojvmgbrwswsfpfekrzhgippetsgrnjp dhrjvmcxAll rights reserved by the publisher of this "
+             "pagikqoe rpjzybesfltdmjpebgymrcvfapqmeuuksnisdtb fvnhxqbpgyphmo"]
+    got = repeats.remove_repeats(table(list(enumerate(texts)))).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(0, 0), (1, 0)]
+
+
 def test_common_digits_fill_no_range():
     """Documents with one phrase in different surroundings are dealt out over all ranges."""
     phrase = b"a phrase of thirty-six bytes or more"
