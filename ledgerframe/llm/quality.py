@@ -94,21 +94,39 @@ class LineModel:
 NO_LABELS = LineModel(np.array([1.0] + [0.0] * 9), 0.0)
 
 
-def fit_line_model(examples: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 3.0) -> LineModel:
-    """Maximises the likelihood of the labels; each example is (line features, label of all its lines).
+def joined_examples(documents: list[tuple[np.ndarray, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Lines of good and bad documents one after another, each with its document's label.
 
-    Forward and backward sums run over all examples at once. Both classes weigh the same.
+    Documents are paired in order, those of the rarer label again and again. Every other pair begins
+    with the bad one. So the model sees lines of both labels in one text, and where they meet.
     """
-    if len({y for _, y in examples}) < 2:
+    good, bad = ([x for x, label in documents if label == kind] for kind in (1, 0))
+    joined = []
+    for i in range(max(len(good), len(bad)) if good and bad else 0):
+        parts = [(good[i % len(good)], 1), (bad[i % len(bad)], 0)]
+        if i % 2:
+            parts.reverse()
+        joined.append((np.concatenate([x for x, _ in parts]), np.repeat([y for _, y in parts], [len(x) for x, _ in parts])))
+    return joined
+
+
+def fit_line_model(documents: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 3.0) -> LineModel:
+    """Maximises the likelihood of line labels, given (line features, label) of whole documents.
+
+    Examples are :func:`joined_examples`. Forward and backward sums run over all of them at once.
+    """
+    examples = joined_examples(documents)
+    if not examples:
         return NO_LABELS
     longest = max(len(x) for x, _ in examples)
     x = np.zeros((len(examples), longest, examples[0][0].shape[1]))
     real = np.zeros((len(examples), longest))
-    for i, (rows, _) in enumerate(examples):
-        x[i, :len(rows)], real[i, :len(rows)] = rows, 1
-    y = np.array([label for _, label in examples], float)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / real.sum(1) / len(y)
+    y = np.zeros(real.shape)
+    for i, (rows, label) in enumerate(examples):
+        x[i, :len(rows)], real[i, :len(rows)], y[i, :len(rows)] = rows, 1, label
+    weight = 1 / real.sum(1) / len(y)
     pairs = real[:, 1:]
+    equal = (y[:, 1:] == y[:, :-1]) * pairs
     w, stay = np.zeros(x.shape[2]), 0.0
     for _ in range(steps):
         score = np.stack([np.zeros(real.shape), x @ w], -1) * real[..., None]
@@ -124,8 +142,8 @@ def fit_line_model(examples: list[tuple[np.ndarray, int]], steps: int = 150, rat
         total = np.logaddexp.reduce(ahead[:, -1], axis=1)
         chance = np.exp(ahead[..., 1] + behind[..., 1] - total[:, None]) * real
         same = np.exp(ahead[:, :-1] + score[:, 1:] + stay + behind[:, 1:] - total[:, None, None]).sum(-1) * pairs
-        w = w + rate * (np.einsum("ntf,nt,n->f", x, y[:, None] * real - chance, weight) - 1e-4 * w)
-        stay += rate * (((pairs - same).sum(1) * weight).sum() - 1e-2 * stay)
+        w = w + rate * (np.einsum("ntf,nt,n->f", x, y - chance, weight) - 1e-4 * w)
+        stay += rate * (((equal - same).sum(1) * weight).sum() - 1e-2 * stay)
     return LineModel(w, float(stay))
 
 
@@ -133,8 +151,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      label_col: str = "quality", max_docs: int = TRAIN_DOCS, max_lines: int = TRAIN_LINES) -> LineModel:
     """Fits the line model on at most ``max_docs`` labelled documents of at most ``max_lines`` lines.
 
-    Documents are picked by a hash of their id, half of them good ones. Every line takes its
-    document's label. Without documents of both labels all lines count as content.
+    Documents are picked by a hash of their id, half of them good ones. A line's label is that of
+    its document. Without documents of both labels all lines count as content.
     """
     @F.pandas_udf("binary")
     def features(data: pd.Series) -> pd.Series:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -91,6 +92,39 @@ def test_line_model_separates_held_out_documents(spark, table, odd_rows):
     assert {r["doc_id"] for r in kept.collect() if r["doc_id"] < 900} == {i for i in range(60, 120) if i % 2}
 
 
+def test_menu_above_prose_is_labelled_apart(spark, table):
+    rng = random.Random(7)
+    menu = lambda: [f"{w.upper()} | {rng.randrange(99)} $$" for w in prose(rng, 6).split()]
+    lines = lambda n: [prose(rng, 14) for _ in range(n)]
+    docs = table([(i, "\n".join(lines(3) if i % 2 else menu())) for i in range(80)])
+    model = quality.train_line_model(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
+    page = [x.encode() for x in menu() + lines(4)]
+    assert model.content(page).tolist() == [False] * 6 + [True] * 4
+    rules = table([(1, b"\n".join(page).decode())]).select(quality.quality_rules(F.col("text"), model).alias("r")).first().r
+    assert 0.5 < rules.content_share < 1 and rules.kept
+
+
+def brute_counts(text):
+    """Word characters, symbols, repeated lines, words in repeated windows, and the base verdict."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+            len(repeated), len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
+def test_rule_counts_match_brute_force(table, odd_rows):
+    rng = random.Random(12)
+    rows = [r for r in odd_rows if len(r[1] or "") < 1_000]
+    rows += [(100 + i, "".join(rng.choice(["a ", "b ", "é# ", "c\t", "\n", "$", "\r", "d\x0b "]) for _ in range(rng.randrange(90))))
+             for i in range(80)]
+    got = table(rows).select("doc_id", "text", quality.quality_rules(F.col("text"), quality.NO_LABELS).alias("r")).collect()
+    for r in got:
+        assert tuple(r.r)[:6] == brute_counts(r.text), r.text
+    assert quality.keep_good_documents(table([]), quality.NO_LABELS).count() == 0
+
+
 def test_line_model_without_labels(spark, table):
     model = quality.train_line_model(table([(1, "a")]), spark.createDataFrame([], "doc_id long, quality int"))
     assert model.content([b"x", b""]).all()
