@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,57 @@ REGRESSION_REPORT_SCHEMA = StructType([StructField("n_train", LongType()), Struc
                                        StructField("rmse", DoubleType()), StructField("r2", DoubleType())])
 
 
+ESTIMATE_FEATURES = [*COORDINATES, "median_age", "rooms", "bedrooms", "population", "households", "median_income"]
+ESTIMATE_FOLDS = 5
+
+
+def house_value_pipeline(rows: DataFrame) -> Pipeline:
+    """Least squares on all features, ready to be fitted on ``rows`` and applied to raw housing rows.
+
+    Its first stage holds what ``rows`` teach about preparing features: the mean of the finite values,
+    which replaces missing and infinite ones, and the categories of ``proximity``. The first category
+    has no indicator, and one not met in ``rows`` has 0 in all.
+    """
+    finite = {c: f"CASE WHEN abs({c}) < double('infinity') THEN {c} END" for c in ESTIMATE_FEATURES}
+    known = rows.agg(*(F.avg(F.expr(value)).alias(c) for c, value in finite.items()),
+                     F.array_sort(F.collect_set("proximity")).alias("categories")).first()
+    prepared = [f"coalesce({value}, double('{known[c] or 0.0!r}')) AS known_{c}" for c, value in finite.items()]
+    # Categories are written as hexadecimal UTF-8, so that any text is safe in the statement.
+    prepared += [f"CASE WHEN encode(proximity, 'UTF-8') = X'{name.encode().hex()}' THEN 1.0D ELSE 0.0D END AS is_{i}"
+                 for i, name in enumerate(known["categories"][1:], 1)]
+    names = [p.rsplit(" ", 1)[1] for p in prepared]
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="estimate", regParam=0.0,
+                         solver="normal", standardization=False, tol=1e-12, maxIter=1000)])
+
+
+def house_value_estimates(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every block's value as estimated by a model that has not learned from its fold.
+
+    The fold is the id modulo 5. A model of all rows is saved at ``model_path`` for valuing other blocks.
+    An estimate is null if all blocks are in one fold.
+    """
+    rows = housing(spark, source_dir).dropDuplicates([KEY]).where(F.abs(LABEL) < float("inf"))
+    rows = rows.withColumn("fold", F.pmod(F.col(KEY), F.lit(ESTIMATE_FOLDS)).cast("int"))
+    wanted = [KEY, "fold", LABEL, "estimate"]
+    path = fresh_path(spark, "house_value_estimates")
+    with persisted(rows) as kept:
+        sizes = {r["fold"]: r["count"] for r in kept.groupBy("fold").count().collect()}
+        estimates = kept.limit(0).withColumn("estimate", F.lit(None).cast("double")).select(*wanted)
+        for fold in sizes:
+            own, others = kept.where(F.col("fold") == fold), kept.where(F.col("fold") != fold)
+            valued = (house_value_pipeline(others).fit(others).transform(own) if len(sizes) > 1
+                      else own.withColumn("estimate", F.lit(None).cast("double")))
+            estimates = estimates.unionByName(valued.select(*wanted))
+        if sizes:
+            save_model(spark, house_value_pipeline(kept).fit(kept), model_path or fresh_path(spark, "house_value_all"))
+        estimates.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def exact_split_housing(spark: SparkSession, source_dir: str, test_fraction: float = 0.3) -> DataFrame:
     """Distinct blocks split with exactly ceil(0.3 n) test rows, decided by seed 42 and id."""
     rows = housing(spark, source_dir).select(KEY).distinct()

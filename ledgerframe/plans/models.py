@@ -154,6 +154,29 @@ def logistic_regression_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def churn_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each usage measure and the region move every customer's log-odds of churn from the average.
+
+    An effect is the coefficient of the fit of :func:`logistic_regression_fit` times the distance from
+    the mean. The region's indicators count together, since only their sum is determined.
+    ``main_reason`` is the greatest effect above 0, the first of equal ones.
+    """
+    rows = wide_rows(spark, source_dir)
+    with persisted(rows) as kept:
+        features = full_rank_features(kept)
+        fitted = logistic_mle_pipeline(features).fit(kept).stages[-1]
+        means = kept.agg(*(F.avg(c).alias(c) for c in features)).first()
+    moved = {c: (F.col(c) - means[c]) * float(w) for c, w in zip(features, fitted.coefficients)}
+    region = sum((moved.pop(c) for c in REGION_INDICATORS if c in moved), F.lit(0.0))
+    effects = {**moved, "region": region}
+    out = rows.select(KEY, *(effect.alias(f"{name}_effect") for name, effect in effects.items()))
+    greatest = F.greatest(*(F.col(f"{name}_effect") for name in effects))
+    reason = F.when(greatest <= 0, F.lit(None))
+    for name in effects:
+        reason = reason.when(F.col(f"{name}_effect") == greatest, name)
+    return out.withColumn("main_reason", reason)
+
+
 CLASSIFICATION_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),
                                     StructField("accuracy", DoubleType()), StructField("f1", DoubleType()),
                                     StructField("auc", DoubleType())])

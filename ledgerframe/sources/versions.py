@@ -67,6 +67,15 @@ def version_of(spark: SparkSession, path: str, delivery: str) -> str | None:
     return f"{path}/version={found.version}" if found else None
 
 
+def version_before(spark: SparkSession, path: str, folder: str) -> str:
+    """Folder of the version that the one in ``folder`` replaced."""
+    log = spark.read.schema(_VERSION_LOG).json(f"{path}/_versions")
+    order = F.struct("published_at", "version")
+    own = log.where(F.col("version") == folder.rsplit("=", 1)[1]).select(order.alias("own"))
+    earlier = log.join(F.broadcast(own), order < F.col("own")).agg(F.max_by("version", order)).first()[0]
+    return f"{path}/version={earlier}"
+
+
 def publish_version(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True,
                     delivery: str | None = None) -> str:
     """Writes a new version with ``write(folder)`` and makes it current; returns its folder.
