@@ -14,31 +14,25 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerframe.functions.columns import points_for
+from ledgerframe.operators.relational import persisted, rank_within
 from ledgerframe.plans.customers import KEY, customer_regions, with_usage
-from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, latest_reports, standings
+from ledgerframe.plans.league import GROUP, MATCH_FEED_SCHEMA, place_order, typed_matches
 from ledgerframe.plans.models import churn_model, features_present, score_incentives
 from ledgerframe.plans.usage import MEASURES, USAGE_SCHEMA
-from ledgerframe.session import broadcast_if_small, ensure_checkpoint_dir, fresh_path
+from ledgerframe.session import ensure_checkpoint_dir, fresh_path
 from ledgerframe.sources.files import read_table, table_path
-from ledgerframe.sources.versions import (
-    append_attempt,
-    chosen_attempts_or_empty,
-    commit_attempt,
-    new_id,
-    read_committed,
-)
-
-STANDINGS_SCHEMA = StructType([
-    StructField("Div", StringType()), StructField("Season", StringType()), StructField("Team", StringType()),
-    StructField("Goals", LongType()), StructField("GoalsAgainst", LongType()), StructField("Points", LongType()),
-    StructField("GoalDifference", LongType()), StructField("Place", LongType()),
-])
+from ledgerframe.sources.versions import append_attempt, commit_attempt, new_id, read_committed
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
@@ -73,84 +67,82 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def _append(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
-    """Appends rows under ``partition_by`` folders; rows are clustered first so each folder
-    is written by one task."""
-    df.repartition(*cluster_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+# What the stream remembers of each match: its latest report, with missing goals as 0.
+MATCH_STATE = ("reported long, Div string, Season string, home string, away string, hg long, ag long, "
+               "home_points long, away_points long")
+MATCH_COLUMNS = [field.split(" ")[0] for field in MATCH_STATE.split(", ")]
+TOTALS = ["matches", "Goals", "GoalsAgainst", "Points"]
 
 
-# Division-seasons are spread over this many hash buckets in the stream's report log
-# and standings table; a micro-batch rewrites only the buckets it touches, so the
-# number of folders written per batch is bounded whatever the number of leagues.
-STANDINGS_BUCKETS = 64
+def _replace_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Takes in a match's new reports; gives the latest with sign 1 and the one that it replaces with -1."""
+    known = tuple(state.get) if state.exists else None
+    latest = known
+    for batch in batches:
+        for report in batch[MATCH_COLUMNS].itertuples(index=False, name=None):
+            if latest is None or report[0] > latest[0]:
+                latest = report
+    if latest is not known:
+        state.update(latest)
+        signed = [(1, *latest)] if known is None else [(1, *latest), (-1, *known)]
+        yield pd.DataFrame(signed, columns=["sign", *MATCH_COLUMNS])
 
 
-def _bucket_of_group(buckets: int):
-    return F.pmod(F.xxhash64(*GROUP), F.lit(buckets)).cast("int")
+def _team_changes(signed: DataFrame) -> DataFrame:
+    """What signed reports add to or take from each team's totals; teams without a change are left out."""
+    sides = F.array(*(F.struct(F.col(team).alias("Team"), F.lit(1).alias("matches"), F.col(scored).alias("Goals"),
+                               F.col(conceded).alias("GoalsAgainst"), F.col(f"{team}_points").alias("Points"))
+                      for team, scored, conceded in (("home", "hg", "ag"), ("away", "ag", "hg"))))
+    changes = signed.select("sign", *GROUP, F.inline(sides)).groupBy(*GROUP, "Team").agg(
+        *(F.sum(F.col("sign") * F.col(c)).cast("long").alias(c) for c in TOTALS))
+    return changes.where(" OR ".join(f"{c} <> 0" for c in TOTALS))
 
 
 def start_standings_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
                            pattern: str = "*.parquet", available_now: bool = True,
-                           max_files_per_trigger: int | None = None, recursive: bool = False,
-                           buckets: int = STANDINGS_BUCKETS) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, recursive: bool = False) -> StreamingQuery:
     """Keeps league standings current while match reports arrive.
 
-    Each micro-batch (1) appends its reports to a report log under its group buckets,
-    batch id and a fresh attempt id, (2) recomputes the standings of every
-    division-season in the buckets it touched from their full committed history plus
-    this batch (latest report per match wins, however late it arrived), (3) appends
-    those standings as the batch's version of the touched buckets and (4) commits the
-    attempt. The published table (:func:`read_standings`) takes, per bucket, the rows
-    of the latest committed batch that wrote it.
+    The stream's state holds the latest report of each match, however late it arrives. A
+    micro-batch appends only the changes in the totals of the teams whose matches it touched, so
+    its work follows the number of new reports and not the history. :func:`read_standings` adds
+    the changes up. A replayed micro-batch starts from the same state and gives the same changes,
+    of which one attempt counts.
     """
-    reports = stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive)
-    log_path, standings_path, commits = f"{output}/reports", f"{output}/standings", f"{output}/_commits"
-    log_schema = StructType(MATCH_FEED_SCHEMA.fields + [StructField("bucket", IntegerType()),
-                                                        StructField("batch_id", LongType()),
-                                                        StructField("attempt", StringType())])
+    reports = typed_matches(stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive))
+    goals = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("hg", "ag")}
+    matches = reports.select(
+        "match_id", F.unix_micros("reported_at").alias("reported"), *GROUP, "home", "away",
+        *(value.alias(c) for c, value in goals.items()), points_for("hg", "ag").cast("long").alias("home_points"),
+        points_for("ag", "hg").cast("long").alias("away_points"))
+    signed = matches.groupBy("match_id").applyInPandasWithState(
+        _replace_report, f"sign long, {MATCH_STATE}", MATCH_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = new_id()
-        tagged = batch.withColumns({"bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long"),
-                                    "attempt": F.lit(attempt)})
-        tagged = tagged.persist()
-        try:
-            touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            n_rows = tagged.count()
-            _append(tagged, log_path, ["bucket", "batch_id", "attempt"], ["bucket"])
-        finally:
-            tagged.unpersist()
-        log = spark.read.schema(log_schema).parquet(log_path).where(F.col("bucket").isin(touched))
-        # Committed attempts plus this one; a replayed batch may add identical rows, which
-        # the latest-report step absorbs.
-        valid = chosen_attempts_or_empty(spark, commits).withColumnRenamed("batch", "batch_id").unionByName(
-            spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string"))
-        history = log.join(broadcast_if_small(valid), ["batch_id", "attempt"], "left_semi")
-        history = history.drop("bucket", "batch_id", "attempt")
-        table = standings(latest_reports(history)).withColumns({
-            "bucket": _bucket_of_group(buckets), "batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
-        _append(table, standings_path, ["bucket", "batch_id", "attempt"], ["bucket"])
-        commit_attempt(spark, commits, attempt, {batch_id: n_rows})
-
-    writer = reports.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+        with persisted(_team_changes(batch)) as changes:
+            changed = changes.count()
+            if changed:
+                append_attempt(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{output}/changes",
+                               "batch_id", attempt, one_batch=True)
+                commit_attempt(spark, f"{output}/_commits", attempt, {batch_id: changed})
+
+    writer = signed.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_standings(spark: SparkSession, output: str) -> DataFrame:
-    """The published standings of :func:`start_standings_stream`: per group bucket, the rows
-    of the latest committed batch that wrote it."""
-    schema = StructType(STANDINGS_SCHEMA.fields + [StructField("bucket", IntegerType()),
-                                                   StructField("batch_id", LongType()),
-                                                   StructField("attempt", StringType())])
-    committed = read_committed(spark, f"{output}/standings", f"{output}/_commits", "batch_id", schema,
-                               keep_batch=True)
-    latest = committed.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    current = committed.join(latest, ["bucket", "batch_id"], "left_semi")
-    return current.select(*[f.name for f in STANDINGS_SCHEMA.fields])
+    """The standings that :func:`start_standings_stream` keeps: all committed changes added up and ranked."""
+    schema = StructType.fromDDL("Div string, Season string, Team string, matches long, Goals long, "
+                                "GoalsAgainst long, Points long, batch_id long, attempt string")
+    changes = read_committed(spark, f"{output}/changes", f"{output}/_commits", "batch_id", schema)
+    # A correction may have taken a team's only match away.
+    totals = (changes.groupBy(*GROUP, "Team").agg(*(F.sum(c).alias(c) for c in TOTALS)).where("matches > 0")
+              .withColumn("GoalDifference", F.col("Goals") - F.col("GoalsAgainst")))
+    return rank_within(totals, list(GROUP), place_order(), "Place").select(
+        *GROUP, "Team", "Goals", "GoalsAgainst", "Points", "GoalDifference", "Place")
 
 
 def standings_stream(spark: SparkSession, source_dir: str, output_path: str | None = None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import uuid
@@ -52,6 +53,23 @@ def test_standings_stream_equals_batch_after_restart(spark, odd_dir, run_dir):
     assert_same(jobs.read_standings(spark, out), odd_dir, league.LEAGUE_STANDINGS_SQL)
 
 
+def test_standings_batch_appends_only_changes(spark, run_dir):
+    inbox, out, ck = f"{run_dir}/inbox", f"{run_dir}/out", f"{run_dir}/ck"
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    report = lambda match, home, away, hg, ag, hour: (match, "D", "s", "01/01/2024", "12:00", home, away, hg, ag, at(hour))
+    # Made-up reports: 30 matches, then a correction of score and team, a repeat and a late older report.
+    first = [report(i, f"H{i}", f"A{i}", "1", "0", 5) for i in range(30)]
+    second = [report(0, "H0", "X", "0", "2", 6), first[1], report(2, "H2", "A2", "9", "9", 4)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, league.MATCH_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.start_standings_stream(spark, inbox, out, ck).awaitTermination()
+    sizes = [r["count"] for r in spark.read.parquet(f"{out}/changes").groupBy("batch_id").count().orderBy("batch_id").collect()]
+    assert sizes == [60, 3]
+    teams = {r.Team: (r.Points, r.GoalDifference) for r in jobs.read_standings(spark, out).collect()}
+    assert len(teams) == 60 and "A0" not in teams
+    assert (teams["H0"], teams["X"], teams["H2"], teams["H1"]) == ((0, -2), (3, 2), (3, 1), (3, 1))
+
+
 def test_dedup_stream_writes_each_report_once(spark, odd_dir, run_dir):
     inbox, out, ck = f"{run_dir}/inbox", f"{run_dir}/out", f"{run_dir}/ck"
     names = stage_parts(odd_dir, "match_results", inbox, parts=5)
