@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.plans.housing import COORDINATES, KEY, LABEL, housing
-from ledgerframe.session import fresh_path
+from ledgerframe.session import stored
 
 NEAREST = 10
 WIDER = 4
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _within_tiles(wanted: DataFrame, points: DataFrame, width: int, nearest: int) -> DataFrame:
     """``x, y, reach, found, total`` for the wanted points: blocks up to the distance of the nearest-th other one.
 
@@ -55,12 +49,12 @@ def compare_nearby(blocks: DataFrame, nearest: int = NEAREST) -> DataFrame:
     The comparables are the ``nearest`` other blocks and all that are exactly as far away as the last
     of them, or all others if there are fewer; their mean value is null if there are none.
     """
-    points = _stored(blocks.groupBy("x", "y").agg(F.count("*").alias("blocks"), F.sum("value").alias("value")), "points")
+    points = stored(blocks.groupBy("x", "y").agg(F.count("*").alias("blocks"), F.sum("value").alias("value")), "points")
     low_x, high_x, low_y, high_y = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     extent = 0 if low_x is None else max(high_x - low_x, high_y - low_y)
     wanted, width, done = points, 1, []
     while True:
-        found = _stored(_within_tiles(wanted, points, width, nearest), "nearby")
+        found = stored(_within_tiles(wanted, points, width, nearest), "nearby")
         if width >= extent:  # every tile around a point together hold all points
             done.append(found)
             break
