@@ -3,7 +3,8 @@
 Documents are routed to the shortest context size that holds them. Windows of each size
 are opened by its longest pieces, and what is left of a window is filled from shorter
 pieces; when none fits, one is cut to measure. So windows are full, most documents stay
-whole, and short documents don't occupy long contexts.
+whole, and short documents don't occupy long contexts. Sequences are then dealt into training
+steps of equal numbers of tokens.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.texts import documents, small_batches, utf8
 from ledgerframe.llm.tokens import tokenizer_path, word_encoder
+from ledgerframe.session import broadcast_if_small, stored
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -35,8 +37,8 @@ Piece = tuple[int, int, tuple, int, np.ndarray]
 class Packer:
     """Packs the documents of one task; ``rows`` collects finished pieces."""
 
-    def __init__(self, task: int, tiers: tuple[int, ...], step_tokens: int):
-        self.task, self.tiers, self.step_tokens = task, tiers, step_tokens
+    def __init__(self, task: int, tiers: tuple[int, ...]):
+        self.task, self.tiers = task, tiers
         self.pieces: list[Piece] = []
         self.tokens = self.made = self.numbered = 0
         self.by_size: dict[int, int] = {}
@@ -86,11 +88,10 @@ class Packer:
         nth = self.by_size.get(size, 0)
         self.by_size[size] = nth + 1
         sequence = (self.task << 32) + self.made
-        step = f"{self.task}-{size}-{nth * size // self.step_tokens}"
         self.made += 1
         offset = 0
         for length, _, doc, start, ids in held:
-            self.rows.append((doc[0], start, length, doc[1], sequence, offset, size, step,
+            self.rows.append((doc[0], start, length, doc[1], sequence, offset, size, nth,
                               ids.astype("<u4").tobytes()))
             offset += length
 
@@ -113,14 +114,13 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None,
-                   tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
+                   tiers: tuple[int, ...] = TIERS) -> DataFrame:
     """Packs all documents into sequences whose lengths are those in ``tiers``.
 
     One row per piece: the id, ``start`` (tokens of the document before it), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``sequence_length``,
-    ``step_group`` (sequences of one length that make up a training step of
-    ``step_tokens``) and ``ids`` (little-endian unsigned 32-bit). ``tiers`` are ascending
-    powers of two. Every token is in exactly one piece and no sequence has padding: a
+    ``nth`` (how many sequences of that length its task made before) and ``ids`` (little-endian
+    unsigned 32-bit). ``tiers`` are ascending powers of two. Every token is in exactly one piece and no sequence has padding: a
     task's last tokens go to sequences of smaller powers of two.
 
     A document is its tokens and an end token, so null and empty texts are one token. Ids
@@ -131,11 +131,11 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(
         Path(vocabulary or tokenizer_path(WORD_VOCABULARY)).read_text(encoding="utf-8"))
-    columns = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_group", "ids"]
+    columns = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length", "nth", "ids"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(definition.value)
-        packer = Packer(TaskContext.get().partitionId(), tiers, step_tokens)
+        packer = Packer(TaskContext.get().partitionId(), tiers)
 
         def done() -> pd.DataFrame:
             rows, packer.rows = packer.rows, []
@@ -153,16 +153,42 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("body"))
             .mapInPandas(pack, f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, "
-                               "offset long, sequence_length long, step_group string, ids binary")
+                               "offset long, sequence_length long, nth long, ids binary")
             .withColumnRenamed("id", id_col))
 
 
+def group_steps(pieces: DataFrame, step_tokens: int = STEP_TOKENS) -> DataFrame:
+    """Adds ``step_group``, the number of the training step that a piece's sequence belongs to, in place of ``nth``.
+
+    Sequences of all tasks are lined up from long to short and cut into steps. Each step but the
+    last holds ``step_tokens`` if that is a multiple of the longest sequence, and has sequences
+    of one length, except where one length ends and the next begins.
+
+    ``pieces`` is the result of :func:`pack_documents`; its ``ids`` may be left out. It is stored
+    first, since a second run could pack in another way. Only numbers of sequences for each
+    task and length are added up. An empty table gives no rows.
+    """
+    pieces = stored(pieces, "pieces").withColumn("task", F.shiftright("sequence_id", 32))
+    key = ["task", "sequence_length"]
+    counts = pieces.where("offset = 0").groupBy(*key).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("sequence_length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = counts.select(*key, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # One row for each length, of which there are as many as powers of two up to the longest.
+    longer = Window.orderBy(F.desc("sequence_length")).rowsBetween(Window.unboundedPreceding, -1)
+    lengths = counts.groupBy("sequence_length").agg(F.sum(F.col("n") * F.col("sequence_length")).alias("tokens")).select(
+        "sequence_length", F.coalesce(F.sum("tokens").over(longer), F.lit(0)).alias("longer"))
+    places = broadcast_if_small(tasks.join(F.broadcast(lengths), "sequence_length"))
+    tokens_before = F.col("longer") + (F.col("before") + F.col("nth")) * F.col("sequence_length")
+    return (pieces.join(places, key).withColumn("step_group", F.floor(tokens_before / step_tokens))
+            .select(*(c for c in pieces.columns if c not in ("task", "nth")), "step_group"))
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """The pieces' places, with a checksum in place of their token ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset", "sequence_length", "step_group")
+                         "sequence_id", "offset", "sequence_length", "nth")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens, one row per piece."""
-    return piece_digests(pack_documents(documents(spark, sf_dir)))
+    return group_steps(piece_digests(pack_documents(documents(spark, sf_dir))))

@@ -49,15 +49,35 @@ def test_packing_is_an_exact_round_trip(table, odd_rows):
         assert size == parts[0]["sequence_length"] <= 4096 and size & (size - 1) == 0
 
 
-def test_step_groups_hold_equal_tokens():
-    packer = packing.Packer(0, (4, 8, 16), 32)
-    for i in range(200):
-        packer.add(i, np.arange(1 + i * 7 % 19, dtype=np.uint32))
-    packer.pack(last=True)
-    steps = defaultdict(int)
-    for row in packer.rows:
-        steps[row[7]] += row[2]
-    assert sum(n == 32 for n in steps.values()) >= len(steps) - 8 and max(steps.values()) == 32
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_steps_hold_equal_tokens_across_tasks(table, odd_rows, partitions):
+    rng = random.Random(4)
+    rows = odd_rows + [(100 + i, prose(rng, rng.choice([3, 20, 90]))) for i in range(80)]
+    packed = packing.pack_documents(table(rows).repartition(partitions), tiers=(16, 32, 64))
+    got = packing.group_steps(packed, step_tokens=128).collect()
+    tokens, lengths, steps = Counter(), defaultdict(set), defaultdict(set)
+    for r in got:
+        tokens[r["step_group"]] += r["length"]
+        lengths[r["step_group"]].add(r["sequence_length"])
+        steps[r["sequence_id"]].add(r["step_group"])
+    assert sorted(tokens) == list(range(len(tokens))) and len(tokens) > 10
+    assert all(tokens[step] == 128 for step in range(len(tokens) - 1)) and 0 < tokens[len(tokens) - 1] <= 128
+    assert all(len(own) == 1 for own in steps.values())
+    assert sum(len(own) > 1 for own in lengths.values()) < len({r["sequence_length"] for r in got})
+
+
+def test_digests_are_those_of_plain_packing(spark, tmp_path):
+    # The registered job on a small table: every token once, checksums of the tokenizer's own ids.
+    rows = [(3, "The old mill."), (5, None), (9, ""), (12, "barges wait below the mill " * 900)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    reader = Tokenizer.from_file(tokenizer_path(packing.WORD_VOCABULARY))
+    ids = {i: np.array(reader.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for i, t in rows}
+    pieces = packing.packed_sequences(spark, str(tmp_path)).collect()
+    for r in pieces:
+        own = ids[r["doc_id"]]
+        assert r["doc_tokens"] == len(own)
+        assert r["ids_crc32"] == zlib.crc32(own[r["start"]:r["start"] + r["length"]].tobytes())
+    assert sum(r["length"] for r in pieces) == sum(map(len, ids.values()))
 
 
 # Quality rules
@@ -266,7 +286,7 @@ def test_search_agrees_with_the_public_library(vocabulary):
     assert library.decode(ours) == text
 
 
-@pytest.mark.parametrize("job", [packing.pack_documents, pieces.encode_documents,
+@pytest.mark.parametrize("job", [lambda d: packing.group_steps(packing.pack_documents(d)), pieces.encode_documents,
                                  lambda d: scoring.score_documents(d, F.lit(True)),
                                  lambda d: pii.find_personal_data(d, pii.train_classifier(d))])
 def test_empty_tables(spark, job):
