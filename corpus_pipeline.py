@@ -34,8 +34,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the remaining documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Packs the remaining documents into training sequences and deals these into steps."""
+    return packing.group_steps(packing.pack_documents(docs))
 
 
 STAGES = [
