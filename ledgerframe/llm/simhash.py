@@ -83,6 +83,9 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     At most ``max_bits`` blocks of coordinates can differ, so near fingerprints agree in all
     the others. Each fingerprint enters one grid cell for every choice of agreeing blocks,
     and a pair is reported by the first cell that holds both.
+
+    The cells are many times the size of the fingerprints that Spark judges them by, so the
+    join is told to sort them; a broadcast would gather them all in the driver.
     """
     n_blocks = blocks_for(prints.count(), max_bits)
     masks = block_masks(n_blocks)
@@ -94,7 +97,7 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
                               F.col("at").bitwiseAND(F.lit(_signed(mask))).alias("place")))
     placed = (prints.select("print", segment_counts(F.col("print")).alias("at"))
               .select("print", "at", F.inline(F.array(*cells))))
-    x, y = placed.alias("x"), placed.drop("earlier").alias("y")
+    x, y = placed.alias("x"), placed.drop("earlier").alias("y").hint("merge")
     apart = F.col("x.at").bitwiseXOR(F.col("y.at"))
     agreeing = sum((F.when(apart.bitwiseAND(F.lit(_signed(m))) == 0, 1 << i).otherwise(0)
                     for i, m in enumerate(masks)), F.lit(0))

@@ -96,6 +96,14 @@ def test_near_pairs_are_complete(spark, max_bits):
     assert len(got) == len(want) and {(r["a"], r["b"]) for r in got} == want
 
 
+def test_grid_cells_are_not_broadcast(spark):
+    prints = spark.range(500).selectExpr("xxhash64(id) AS print").distinct()
+    pairs = simhash.near_pairs(prints, 4)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     random.Random(1).shuffle(links)
