@@ -14,6 +14,7 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -68,23 +69,28 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 # What the stream remembers of each match: its latest report, with missing goals as 0.
-MATCH_STATE = ("reported long, Div string, Season string, home string, away string, hg long, ag long, "
-               "home_points long, away_points long")
-MATCH_COLUMNS = [field.split(" ")[0] for field in MATCH_STATE.split(", ")]
+MATCH_FIELDS = ("reported long, Div string, Season string, home string, away string, hg long, ag long, "
+                "home_points long, away_points long")
+MATCH_COLUMNS = [field.split(" ")[0] for field in MATCH_FIELDS.split(", ")]
 TOTALS = ["matches", "Goals", "GoalsAgainst", "Points"]
+# Matches share a state entry with others of the same hash: a call to Python and an entry cost far more
+# than a report. A restarted stream needs the same number.
+STATE_GROUPS = 4096
 
 
-def _replace_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in a match's new reports; gives the latest with sign 1 and the one that it replaces with -1."""
-    known = tuple(state.get) if state.exists else None
-    latest = known
+def _replace_reports(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Takes in new reports; gives each match's latest with sign 1 and the one that it replaces with -1."""
+    latest = json.loads(state.get[0]) if state.exists else {}
+    replaced = {}
     for batch in batches:
-        for report in batch[MATCH_COLUMNS].itertuples(index=False, name=None):
-            if latest is None or report[0] > latest[0]:
-                latest = report
-    if latest is not known:
-        state.update(latest)
-        signed = [(1, *latest)] if known is None else [(1, *latest), (-1, *known)]
+        for match, *report in batch[["match", *MATCH_COLUMNS]].itertuples(index=False, name=None):
+            known = latest.get(match)
+            if known is None or report[0] > known[0]:
+                replaced.setdefault(match, known)
+                latest[match] = report
+    if replaced:
+        state.update((json.dumps(latest),))
+        signed = [(1, *latest[match]) for match in replaced] + [(-1, *old) for old in replaced.values() if old]
         yield pd.DataFrame(signed, columns=["sign", *MATCH_COLUMNS])
 
 
@@ -104,19 +110,21 @@ def start_standings_stream(spark: SparkSession, folder: str, output: str, checkp
     """Keeps league standings current while match reports arrive.
 
     The stream's state holds the latest report of each match, however late it arrives. A
-    micro-batch appends only the changes in the totals of the teams whose matches it touched, so
-    its work follows the number of new reports and not the history. :func:`read_standings` adds
+    micro-batch appends only the changes in the totals of the teams whose matches it touched, and
+    reads and writes only the state entries that hold these matches. :func:`read_standings` adds
     the changes up. A replayed micro-batch starts from the same state and gives the same changes,
     of which one attempt counts.
     """
     reports = typed_matches(stream_files(spark, folder, MATCH_FEED_SCHEMA, pattern, max_files_per_trigger, recursive))
     goals = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("hg", "ag")}
     matches = reports.select(
-        "match_id", F.unix_micros("reported_at").alias("reported"), *GROUP, "home", "away",
+        F.coalesce(F.col("match_id").cast("string"), F.lit("")).alias("match"),
+        F.unix_micros("reported_at").alias("reported"), *GROUP, "home", "away",
         *(value.alias(c) for c, value in goals.items()), points_for("hg", "ag").cast("long").alias("home_points"),
         points_for("ag", "hg").cast("long").alias("away_points"))
-    signed = matches.groupBy("match_id").applyInPandasWithState(
-        _replace_report, f"sign long, {MATCH_STATE}", MATCH_STATE, "update", GroupStateTimeout.NoTimeout)
+    grouped = matches.withColumn("state_group", F.pmod(F.xxhash64("match"), F.lit(STATE_GROUPS)))
+    signed = grouped.groupBy("state_group").applyInPandasWithState(
+        _replace_reports, f"sign long, {MATCH_FIELDS}", "latest string", "update", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = new_id()

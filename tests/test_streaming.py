@@ -70,6 +70,19 @@ def test_standings_batch_appends_only_changes(spark, run_dir):
     assert (teams["H0"], teams["X"], teams["H2"], teams["H1"]) == ((0, -2), (3, 2), (3, 1), (3, 1))
 
 
+def test_standings_state_has_few_entries_for_many_matches(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "STATE_GROUPS", 4)
+    inbox, out, ck = f"{run_dir}/inbox", f"{run_dir}/out", f"{run_dir}/ck"
+    # Made-up reports of 300 matches, each won 2-0 by the same team.
+    rows = [(i, "D", "s", "01/01/2024", "12:00", "H", f"A{i}", "2", "0", dt.datetime(2024, 1, 1)) for i in range(300)]
+    spark.createDataFrame(rows, league.MATCH_FEED_SCHEMA).write.parquet(inbox)
+    query = jobs.start_standings_stream(spark, inbox, out, ck)
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 4
+    top = jobs.read_standings(spark, out).where("Place = 1").first()
+    assert (top.Team, top.Points, top.Goals) == ("H", 900, 600)
+
+
 def test_dedup_stream_writes_each_report_once(spark, odd_dir, run_dir):
     inbox, out, ck = f"{run_dir}/inbox", f"{run_dir}/out", f"{run_dir}/ck"
     names = stage_parts(odd_dir, "match_results", inbox, parts=5)
