@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import ascii_lower, documents, free_name, stored, utf8, whole_text
+from ledgerframe.llm.texts import ascii_lower, documents, free_name, small_batches, stored, utf8, whole_text
 
 CHUNK_BYTES = 65_536
 # Two primes below 2^31: products and chunk sums stay within 64 bits.
@@ -94,34 +94,44 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``name`` is taken, the struct replaces that column. An empty table gives no rows.
 
     Groups are counted by combined partial counts, so thousands of copies of one text are
-    no burden on a single task, and texts travel only where fingerprints are equal.
+    no burden on a single task. They are settled on stored fingerprints, so the texts
+    themselves are marked in one pass.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop(name)
     key, variant = free_name(docs, "fingerprint"), free_name(docs, "variant")
     keyed = with_fingerprint(docs, text_col, key, primes)
+    prints = stored(keyed.select(key, F.col(id_col).alias("id")))
+    shared = prints.groupBy(key).count().where("count > 1").select(key)
 
     # Equal fingerprints are no proof. Chunk by chunk, the least and the greatest text of a
     # group agree only if all its texts do.
-    shared = keyed.groupBy(key).count().where("count > 1").select(key)
     chunks = _chunks(utf8(ascii_lower(whole_text(F.col(text_col)))))
     clashes = stored(keyed.select(key, text_col).join(shared, key)
                      .select(key, F.posexplode(chunks).alias("no", "chunk"))
                      .groupBy(key, "no").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
                      .where("low <> high").select(key).distinct())
     if clashes.isEmpty():
-        keyed = keyed.withColumn(variant, F.lit(""))
+        keyed, members = (df.withColumn(variant, F.lit("")) for df in (keyed, prints))
     else:
         exact = F.sha2(ascii_lower(whole_text(F.col(text_col))), 256)
         keyed = (keyed.join(clashes.withColumn(variant, F.lit(True)), key, "left")
                  .withColumn(variant, F.when(F.col(variant), exact).otherwise("")))
-
-    groups = keyed.groupBy(key, variant).agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
-    joined = keyed.join(groups.select(key, variant, F.struct("keep_id", "group_size").alias(name)), [key, variant])
+        members = keyed.select(key, variant, F.col(id_col).alias("id"))
+
+    groups = stored(members.groupBy(key, variant, "id").count().groupBy(key, variant)
+                    .agg(F.max("id").alias("keep_id"), F.sum("count").alias("group_size"),
+                         F.max(F.struct("id", "count"))["count"].alias("ties")).where("group_size > 1"))
+    found = groups.select(key, variant, F.struct("keep_id", "group_size", "ties").alias(name))
+    alone = F.struct(F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(1).cast("long").alias("ties"))
+    joined = keyed.join(found, [key, variant], "left").withColumn(name, F.coalesce(name, alone))
     wins = F.col(id_col).eqNullSafe(F.col(f"{name}.keep_id"))
-    contested = wins & (F.col(f"{name}.group_size") > 1)
+    result = lambda rows, kept: rows.withColumn(name, F.struct(f"{name}.keep_id", f"{name}.group_size", kept.alias("kept")))
+    if groups.where("ties > 1").isEmpty():
+        return result(joined, wins).drop(key, variant)
+    contested = wins & (F.col(f"{name}.ties") > 1)
     first = F.row_number().over(Window.partitionBy(key, variant).orderBy(id_col)) == 1
-    return (joined.where(~contested).withColumn(name, F.col(name).withField("kept", wins))
-            .unionByName(joined.where(contested).withColumn(name, F.col(name).withField("kept", first)))
+    return (result(joined.where(~contested), wins).unionByName(result(joined.where(contested), first))
             .drop(key, variant))
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import documents, free_name, whole_text
+from ledgerframe.llm.texts import documents, free_name, small_batches, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind's place in KINDS, start, end (code points, end exclusive)
@@ -165,6 +165,8 @@ def train_classifier(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     They are counted by votes and shape, of which there are at most 4 * 81 * 128 kinds,
     however many texts there are.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf(PATTERN_TYPE)
     def seen(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": s[0], "votes": v, "shape": b} for s, v, b in candidates(x)] for x in texts],
@@ -225,6 +227,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, id_col: str
 
 def redact_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in its texts replaced by markers; null texts stay null."""
+    small_batches(docs.sparkSession)
     clean = text_column(lambda x: redacted(x, personal_spans(x, classifier)[1]), "string")
     name = free_name(docs, "clean")
     return (docs.withColumn(name, F.when(F.col(text_col).isNotNull(), clean(F.col(text_col))))

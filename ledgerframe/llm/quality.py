@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.texts import documents, free_name, shingles, utf8
+from ledgerframe.llm.texts import documents, free_name, shingles, small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
@@ -154,6 +154,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Documents are picked by a hash of their id, half of them good ones. A line's label is that of
     its document. Without documents of both labels all lines count as content.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("binary")
     def features(data: pd.Series) -> pd.Series:
         return pd.Series([line_features(x.split(b"\n")).astype("<f4").tobytes() for x in data], dtype=object)
@@ -197,6 +199,7 @@ def quality_rules(text: Column, model: LineModel) -> Column:
 
 def keep_good_documents(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text the rules keep, with all their columns."""
+    small_batches(docs.sparkSession)
     name = free_name(docs, "rules")
     return docs.withColumn(name, quality_rules(F.col(text_col), model)).where(F.col(f"{name}.kept")).drop(name)
 

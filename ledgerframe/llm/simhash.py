@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.texts import documents, free_name, shingles, stored, utf8
+from ledgerframe.llm.texts import documents, free_name, shingles, small_batches, stored, utf8
 
 SEED = 42
 SEGMENTS = 32
@@ -119,6 +119,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     fingerprint zero and links like any other. Rows sharing an id are grouped by their own
     texts; null ids are skipped when the smallest id is taken. Other columns are not carried.
     """
+    small_batches(docs.sparkSession)
     members = stored(docs.select(F.col(id_col).alias("id"),
                                  fingerprint_column(F.col(text_col), shingle_words).alias("print")))
     prints = members.groupBy("print").agg(F.min("id").alias("least_id"))

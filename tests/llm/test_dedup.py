@@ -71,6 +71,13 @@ def test_exact_copies_keep_columns(table):
     assert {r["doc_id"] for r in got.collect()} == {2, 3}
 
 
+def test_exact_copies_are_marked_in_one_pass(table):
+    """The texts' fingerprints (of short texts, of chunks, of long texts) appear once in the plan."""
+    marked = exact.mark_duplicates(table([(i, f"text {i % 3}") for i in range(9)]))
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") <= 3 and "Window" not in plan
+
+
 def brute_print(text, size):
     words = fold(text).split()
     runs = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
