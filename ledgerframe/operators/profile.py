@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from ledgerframe.functions.columns import clean_text
+from ledgerframe.operators.relational import spread
 
+# Rows whose distinct values one task collects: every column has an entry for each.
+QUALITY_ROWS = 500_000
 
 # Plain and scientific notation; casts alone would also take 12d, 1f and Infinity.
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -119,10 +122,10 @@ def table_quality(df: DataFrame, table_name: str) -> DataFrame:
 
     The table is first grouped by all its columns (one shuffle); every count is then
     taken over those distinct rows weighted by their copies, so the distinct counts
-    never rescan the raw table.
+    never rescan the raw table. They are dealt out to tasks of bounded size.
     """
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    grouped = spread(df.groupBy(*cols).agg(F.count("*").alias("_copies")), df.count(), cols, QUALITY_ROWS)
     aggs = [F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct_rows")]
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType

@@ -132,6 +132,15 @@ def test_quality_report_counts(spark, odd_dir):
     assert row.repeated_rows == usage.count() - usage.distinct().count()
 
 
+def test_quality_counts_do_not_depend_on_tasks(spark, sf_small, monkeypatch):
+    usage = customers.usage(spark, sf_small)
+    whole = profile.table_quality(usage, "usage").collect()
+    monkeypatch.setattr(profile, "QUALITY_ROWS", usage.count() // 5)
+    dealt = profile.table_quality(usage, "usage")
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().analyzed().toString()
+    assert sorted(dealt.collect()) == sorted(whole)
+
+
 def test_changed_customers_replace_known_ones(spark, scratch):
     deliveries = [[(1, "0001", 0), (2, "0002", 1)], [(2, "0009", 0), (3, "0003", 1), (3, "0003", 1)]]
     for i, rows in enumerate(deliveries):
