@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -185,3 +186,17 @@ def test_selection_saves_the_better_model_beside_the_forest(spark, sf_mid, scrat
         assert r.auc >= 0.7 and 0 < r.f1 <= 1 and r.accuracy > 0.5
     assembly = load_model(spark, f"{scratch}/selected").stages[0]
     assert assembly.getInputCols() == models.FEATURES[:len(assembly.getInputCols())]
+
+
+def test_large_forests_train_on_dealt_rows(spark, sf_small, scratch, monkeypatch):
+    """Many customers are dealt out over tasks, and the forest is the same each time."""
+    monkeypatch.setattr(models, "FOREST_ROWS", 100)
+    sizes, found = [], []
+    fit = Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: sizes.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = spark.range(1_000).selectExpr("id AS customer_id", "id % 7 / 7D AS n1", "id % 100 / 100D AS n2", "0D AS n3",
+                                         "1 AS n4_1", "0 AS n4_2", "0 AS n4_3", "int(id % 100 > 60) AS target")
+    for name in ("first", "second"):
+        models.train_churn_forest(rows, f"{scratch}/dealt_{name}")
+        found.append(models.forest_feature_importance(spark, sf_small, f"{scratch}/dealt_{name}").collect())
+    assert sizes == [10, 10] and found[0] == found[1]
