@@ -7,6 +7,8 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -200,3 +202,18 @@ def test_large_forests_train_on_dealt_rows(spark, sf_small, scratch, monkeypatch
         models.train_churn_forest(rows, f"{scratch}/dealt_{name}")
         found.append(models.forest_feature_importance(spark, sf_small, f"{scratch}/dealt_{name}").collect())
     assert sizes == [10, 10] and found[0] == found[1]
+
+
+def test_fits_with_many_passes_get_few_tasks(spark):
+    rows = spark.range(1_000).withColumnRenamed("id", models.KEY).repartition(50)
+    cores = spark.sparkContext.defaultParallelism
+    assert models.for_passes(rows, 1_000).rdd.getNumPartitions() == cores
+    assert models.for_passes(rows, 20 * models.FIT_ROWS).rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("labels", ["id % 2", "0", "1"])
+def test_margin_auc_equals_that_of_spark(spark, labels):
+    rows = spark.range(500).selectExpr(f"double({labels}) AS target", "(id * 37 % 101 - 50) / 4D + id % 2 AS m").select(
+        "target", array_to_vector(F.array(-F.col("m"), "m")).alias("rawPrediction"))
+    known = BinaryClassificationEvaluator(labelCol="target", numBins=0).evaluate(rows)
+    assert abs(models.ExactAuc().evaluate(rows) - known) < 1e-12
