@@ -12,6 +12,8 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 # Words a task remembers, about 130 MB.
 REMEMBERED_WORDS = 1_000_000
+# Words that an encoder of whole texts remembers; the frequent ones, which save most of the work, are always among them.
+ENCODER_WORDS = 200_000
 WORD_END = "</w>"
 SIGNS = b".,;:!?|&%$#*()"
 WORDS_ONLY = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -42,7 +44,7 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> np.ndarray:
-        if len(self.known) > REMEMBERED_WORDS // 2:
+        if len(self.known) > ENCODER_WORDS // 2:
             self.older, self.known = self.known, {}
         words = text.lower().split()
         known = self.known
