@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
@@ -279,6 +279,26 @@ def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(with_sides(broadcast_if_small(pairs), sets, "runs").where(overlap("runs_a", "runs_b")).select("a", "b"))
 
 
+def telling_blocks(common: DataFrame, prints: DataFrame) -> DataFrame:
+    """(block, print, n, sketch): the common blocks (block, print, odd) in which documents have to be compared.
+
+    Near documents that share only common blocks share more of them than there are to spare. So each document
+    leaves out its most common ones, as many as there are to spare, and near documents still meet in the rarest
+    block that they share. Blocks of the same documents count together and are compared once.
+    """
+    key = ["print", "odd"]
+    dependent = (common.groupBy(*key).count().join(prints, "print").where(F.col("count") > F.col("spare")[F.col("odd")])
+                 .select(*key, "n", "sketch", F.col("spare")[F.col("odd")].alias("spare")))
+    rows = stored(common.join(dependent.select(*key), key))
+    alike = (rows.groupBy("odd", "block").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("print")).alias("owners"))
+             .groupBy("odd", "size", "owners").agg(F.min("block").alias("block"), F.count("*").alias("blocks")))
+    # A document has a limited number of blocks, so no window is large.
+    most_common = Window.partitionBy(*key).orderBy(F.desc("size"), "block").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(alike.select("block", "size", "blocks"), "block")
+            .withColumn("left_out", F.sum("blocks").over(most_common)).join(dependent, key)
+            .where("left_out > spare").select("block", "print", "n", "sketch"))
+
+
 def link_common(blocks: DataFrame, links: DataFrame, prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``links`` and what else connects the documents (print, n, sketch) of common ``blocks``.
 
@@ -335,9 +355,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # The last bit of a block's name tells the band, for which each document has blocks to spare.
     common = found.where("common").select(F.col("a").alias("block"), F.col("b").alias("print"),
                                           F.col("a").bitwiseAND(F.lit(1)).cast("int").alias("odd"))
-    dependent = (common.groupBy("print", "odd").count().join(prints, "print")
-                 .where(F.col("count") > F.col("spare")[F.col("odd")]).select("print", "odd", "n", "sketch"))
-    blocks = stored(common.join(dependent, ["print", "odd"]).select("block", "print", "n", "sketch"))
+    blocks = stored(telling_blocks(common, prints))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).union(blocks.select("print")).distinct()
     sets = sets_of(rows, prints, wanted, words)
     links = link_common(blocks, near_pairs(pairs, sets, percent), prints, sets, percent)

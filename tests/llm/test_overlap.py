@@ -74,6 +74,17 @@ def test_large_groups_and_common_passages(table, monkeypatch, passage):
     assert sum(r[2] == 100 for r in want) > 20
 
 
+def test_common_blocks_are_left_out_where_rarer_ones_tell(spark):
+    prints = spark.createDataFrame([(p, 9, [0] * 4, [2, 2]) for p in range(1, 6)],
+                                   "print long, n long, sketch array<long>, spare array<int>")
+    # Blocks 0 and 2 belong to the same four documents, of which each has one block more; the fifth has few.
+    owners = {0: [1, 2, 3, 4], 2: [1, 2, 3, 4], 4: [1, 2], 6: [3, 4], 8: [5]}
+    common = spark.createDataFrame([(b, p, 0) for b, held in owners.items() for p in held],
+                                   "block long, print long, odd int")
+    told = overlap.telling_blocks(common, prints).select("block", "print").collect()
+    assert sorted(map(tuple, told)) == [(4, 1), (4, 2), (6, 3), (6, 4)]
+
+
 def test_other_sizes_and_thresholds(table):
     rng = random.Random(9)
     rows = [(0, " ".join(rng.choice(WORDS) for _ in range(25)))]
