@@ -34,7 +34,7 @@ ROUNDS = 4  # comparisons with one document of each common block, at most
 FEW_PAIRS = 1_000  # pairs for each document of a common block that are left to the short sketches
 # Blocks that one task compares at a time, and the text that a task takes in before it hands on blocks.
 RANGE_BLOCKS = 1_500_000
-SLICE = 16 << 20
+SLICE = 4 << 20
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -160,23 +160,25 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("id", of("body").alias("s")).select("id", "s.*")
 
 
+def text_slices(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
+    """The texts in lists of little more than ``SLICE`` bytes; their hashes take several times that room."""
+    texts, size = [], 0
+    for batch in batches:
+        for data in batch["body"]:
+            texts.append(data)
+            size += len(data)
+            if size > SLICE:
+                yield texts
+                texts, size = [], 0
+    yield texts
+
+
 def shared_blocks(docs: DataFrame, words: int, percent: int, ranges: int) -> DataFrame:
     """(common, a, b): prints a < b that agree in a block or, if ``common``, a block a and a print b that has it."""
     bands = Bands(percent)
 
-    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
-        texts, size = [], 0
-        for batch in batches:
-            for data in batch["body"]:
-                texts.append(data)
-                size += len(data)
-                if size > SLICE:
-                    yield texts
-                    texts, size = [], 0
-        yield texts
-
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in slices(batches):
+        for texts in text_slices(batches):
             prints, found = [], []
             for data in texts:
                 runs = run_hashes(data, words)

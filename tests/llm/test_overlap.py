@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerframe.llm import overlap
@@ -98,6 +99,13 @@ def test_no_documents_and_rows_without_id(table):
     assert {tuple(r) for r in got} == {(None, 1, None), (3, 1, 3), (4, 1, 3)}
 
 
+def test_few_megabytes_of_text_are_hashed_at_a_time():
+    texts = [bytes([i]) * 300_000 for i in range(60)]
+    held = list(overlap.text_slices(pd.DataFrame({"body": texts[i:i + 25]}) for i in range(0, 60, 25)))
+    assert [t for part in held for t in part] == texts
+    assert max(sum(map(len, part)) for part in held) < 5_000_000
+
+
 def test_near_sets_always_share_enough_blocks():
     rng = np.random.default_rng(2)
     bands = overlap.Bands(80)
