@@ -31,6 +31,7 @@ from ledgerframe.session import broadcast_if_small
 SPARE = 0.25  # blocks to spare, as a share of the others
 COMMON = 20  # a block of more documents is common
 ROUNDS = 4  # comparisons with one document of each common block, at most
+RARER = 16  # blocks that a document's row names besides its own, so that pairs which share those are not made again
 FEW_PAIRS = 1_000  # pairs for each document of a common block that are left to the short sketches
 # Blocks that one task compares at a time, and the text that a task takes in before it hands on blocks.
 RANGE_BLOCKS = 1_500_000
@@ -282,11 +283,12 @@ def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def telling_blocks(common: DataFrame, prints: DataFrame) -> DataFrame:
-    """(block, print, n, sketch): the common blocks (block, print, odd) in which documents have to be compared.
+    """(block, print, n, sketch, rarer): the common blocks (block, print, odd) in which documents have to be compared.
 
     Near documents that share only common blocks share more of them than there are to spare. So each document
     leaves out its most common ones, as many as there are to spare, and near documents still meet in the rarest
-    block that they share. Blocks of the same documents count together and are compared once.
+    block that they share. Blocks of the same documents count together and are compared once. ``rarer`` has the
+    document's next rarer blocks.
     """
     key = ["print", "odd"]
     dependent = (common.groupBy(*key).count().join(prints, "print").where(F.col("count") > F.col("spare")[F.col("odd")])
@@ -295,10 +297,11 @@ def telling_blocks(common: DataFrame, prints: DataFrame) -> DataFrame:
     alike = (rows.groupBy("odd", "block").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("print")).alias("owners"))
              .groupBy("odd", "size", "owners").agg(F.min("block").alias("block"), F.count("*").alias("blocks")))
     # A document has a limited number of blocks, so no window is large.
-    most_common = Window.partitionBy(*key).orderBy(F.desc("size"), "block").rowsBetween(Window.unboundedPreceding, 0)
+    falling = Window.partitionBy(*key).orderBy(F.desc("size"), "block")
     return (rows.join(alike.select("block", "size", "blocks"), "block")
-            .withColumn("left_out", F.sum("blocks").over(most_common)).join(dependent, key)
-            .where("left_out > spare").select("block", "print", "n", "sketch"))
+            .withColumn("left_out", F.sum("blocks").over(falling.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("rarer", F.collect_list("block").over(falling.rowsBetween(1, RARER))).join(dependent, key)
+            .where("left_out > spare").select("block", "print", "n", "sketch", "rarer"))
 
 
 def link_common(blocks: DataFrame, links: DataFrame, prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -311,7 +314,7 @@ def link_common(blocks: DataFrame, links: DataFrame, prints: DataFrame, sets: Da
         if turn:
             roots = connected_components(links)
             placed = blocks.join(roots, blocks["print"] == roots["node"], "left").select(
-                "block", "print", "n", "sketch", F.coalesce("root", "print").alias("root"))
+                "block", "print", "n", "sketch", "rarer", F.coalesce("root", "print").alias("root"))
         split = (placed.groupBy("block", "root").count().groupBy("block")
                  .agg(F.sum("count").alias("size"), F.sum(F.col("count") * F.col("count")).alias("same"))
                  .where("size * size > same"))
@@ -321,9 +324,11 @@ def link_common(blocks: DataFrame, links: DataFrame, prints: DataFrame, sets: Da
         last = turn == ROUNDS or (turn > 0 and pairs <= FEW_PAIRS * rows)
         y = placed.join(split.select("block"), "block")
         x = y if last else y.groupBy("block").agg(
-            F.min_by(F.struct("print", "n", "sketch", "root"), F.xxhash64("print", F.lit(turn))).alias("x")).select(
+            F.min_by(F.struct("print", "n", "sketch", "rarer", "root"), F.xxhash64("print", F.lit(turn))).alias("x")).select(
             "block", "x.*")
-        apart = F.col("x.root") < F.col("y.root") if last else F.col("x.root") != F.col("y.root")
+        # A pair that also shares a rarer block is compared there, as all documents of a block are in the last turn.
+        apart = ((F.col("x.root") < F.col("y.root")) & ~F.arrays_overlap("x.rarer", "y.rarer") if last
+                 else F.col("x.root") != F.col("y.root"))
         found = (x.alias("x").join(y.alias("y"), (F.col("x.block") == F.col("y.block")) & apart
                                    & may_be_near("x", "y", percent))
                  .select(F.least("x.print", "y.print").alias("a"), F.greatest("x.print", "y.print").alias("b")))

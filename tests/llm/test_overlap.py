@@ -86,6 +86,22 @@ def test_common_blocks_are_left_out_where_rarer_ones_tell(spark):
     assert sorted(map(tuple, told)) == [(4, 1), (4, 2), (6, 3), (6, 4)]
 
 
+def test_documents_that_share_many_common_blocks_are_compared_once(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(overlap, "ROUNDS", 0)
+    monkeypatch.setattr(overlap, "open_pairs", lambda pairs, *_: made.extend(map(tuple, pairs.collect())) or pairs)
+    monkeypatch.setattr(overlap, "near_pairs", lambda pairs, *_: pairs)
+    prints = spark.createDataFrame([(p, 9, [0] * 4, [0, 0]) for p in range(1, 17)],
+                                   "print long, n long, sketch array<long>, spare array<int>")
+    # Four documents share six blocks, each of which has one document more.
+    owners = {2 * i: [1, 2, 3, 4, 10 + i] for i in range(6)}
+    common = spark.createDataFrame([(b, p, 0) for b, held in owners.items() for p in held],
+                                   "block long, print long, odd int")
+    links = spark.createDataFrame([], "a long, b long")
+    overlap.link_common(overlap.telling_blocks(common, prints), links, prints, prints, 80)
+    assert sorted(made) == sorted({(a, b) for held in owners.values() for a in held for b in held if a < b})
+
+
 def test_other_sizes_and_thresholds(table):
     rng = random.Random(9)
     rows = [(0, " ".join(rng.choice(WORDS) for _ in range(25)))]
