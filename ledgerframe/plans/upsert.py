match_feed_deliveries: a delivery shuffles the table once, not twice

Symptom: every delivery moved the whole table through two shuffles, one by key to merge rows and one by bucket to write them, so the job shuffled far more than it read.
Evidence: 410,000 reports (10 MB) in 20 deliveries wrote and read 885 MB of shuffle, took 131.6 s of executor CPU and at most 37.8 MB of execution memory in a task.
Fix: rows are dealt out by bucket first, and the merge groups them where they lie, in the order in which the write needs them. Large buckets are merged in several parts, whose number follows the table's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1107 -> 966 s, shuffle 8.89 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 3694 -> 3533 s, shuffle 53.41 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 13.24 -> 13.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 1031 -> 1039 s, shuffle 8.89 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ from ledgerframe.sources.versions import new_id
 
 # How finely a table's rewrites are cut. Fixed by a table's first delivery; a large table takes more.
 BUCKETS = 32
+# A task merges about so many rows of one bucket at most; a larger bucket is merged in several parts.
+ROWS_PER_PART = 200_000
 
 DELIVERY_LOG = ("sequence long, delivery string, attempt string, buckets array<int>, n_buckets int, schema string, "
                 "delivered long, added long, updated long, table_rows long, committed_at timestamp")
@@ -65,12 +68,26 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
         ADDED, TOUCHED)
 
 
-def _one_per_key(rows: DataFrame, columns: list[str], key: str, order: str | None) -> DataFrame:
-    """The row of each key with the greatest ``order``; of equals, the last delivered."""
+def _one_per_key(rows: DataFrame, columns: list[str], key: str, order: str | None,
+                 within: Sequence[str] = ()) -> DataFrame:
+    """The row of each key with the greatest ``order``; of equals, the last delivered.
+
+    ``within`` names columns that follow from the key. Rows already dealt out by them are not shuffled again.
+    """
     rank = F.struct(*([order] if order else []), TOUCHED)
-    return rows.groupBy(F.col(key).alias("_key")).agg(
+    return rows.groupBy(*within, F.col(key).alias("_key")).agg(
         F.max_by(F.struct(*columns), rank).alias("_row"), F.min(ADDED).alias(ADDED), F.max(TOUCHED).alias(TOUCHED),
-        F.sum("_delivered").alias("_delivered")).select("_row.*", ADDED, TOUCHED, "_delivered")
+        F.sum("_delivered").alias("_delivered")).select("_row.*", ADDED, TOUCHED, "_delivered", *within)
+
+
+def _merged(rows: DataFrame, columns: list[str], key: str, order: str | None, bucket: Column, parts: int) -> DataFrame:
+    """One row per key with its ``_bucket``, for a write by bucket.
+
+    One shuffle serves both the merge and the write. ``parts`` cuts every bucket by a second hash of the key.
+    """
+    dealt = rows.withColumns({"_bucket": bucket, "_part": F.pmod(F.hash(key), F.lit(parts))}).repartition(
+        "_bucket", "_part")
+    return _one_per_key(dealt, columns, key, order, ("_bucket", "_part")).drop("_delivered", "_part")
 
 
 def merge_delivery(spark: SparkSession, rows: DataFrame, target: str, key: str, order: str | None = None,
@@ -103,15 +120,17 @@ def deliver(spark: SparkSession, rows: DataFrame, target: str, key: str, order:
     number = F.lit(sequence).cast("long")
     incoming = _one_per_key(rows.withColumns({ADDED: number, TOUCHED: number, "_delivered": F.lit(1)}),
                             rows.columns, key, order).checkpoint()
-    counts = incoming.groupBy(bucket.alias("bucket")).agg(F.sum("_delivered").alias("n")).collect()
+    counts = incoming.groupBy(bucket.alias("bucket")).agg(F.sum("_delivered").alias("n"),
+                                                          F.count("*").alias("keys")).collect()
     touched = sorted(r.bucket for r in counts)
     current = _read_folders(spark, rows.schema, _bucket_folders(log, target, touched)).withColumn(
         "_delivered", F.lit(0).cast("long"))
 
     attempt = new_id()
     folder = f"{target}/rows/{attempt}"
-    merged = _one_per_key(current.unionByName(incoming), rows.columns, key, order).drop("_delivered")
-    merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+    largest = before // n_buckets + max((r["keys"] for r in counts), default=0)
+    merged = _merged(current.unionByName(incoming), rows.columns, key, order, bucket, 1 + largest // ROWS_PER_PART)
+    merged.write.partitionBy("_bucket").parquet(folder)
     added = updated = 0
     if touched:
         written = _read_folders(spark, rows.schema, [f"{folder}/_bucket={b}" for b in touched])

@@ -76,3 +76,24 @@ def test_quarters_go_on_where_they_ended(spark, odd_dir, scratch):
     assert sum(r.reports for r in rows) == feed.count()
     want = league.match_feed_upsert(spark, odd_dir)
     assert sorted(map(str, upsert.read_merged(spark, target).collect())) == sorted(map(str, want.collect()))
+
+
+def test_merge_and_write_share_one_shuffle_of_the_table(spark):
+    stored = numbered(spark, [*range(500), None], "a").withColumns(
+        {upsert.ADDED: F.lit(0).cast("long"), upsert.TOUCHED: F.lit(0).cast("long"), "_delivered": F.lit(0)})
+    newer = stored.where("k < 100").withColumns({"v": F.lit("b"), upsert.TOUCHED: F.lit(1).cast("long")})
+    merged = upsert._merged(stored.union(newer), ["k", "v"], "k", None, F.pmod(F.xxhash64("k"), F.lit(4)).cast("int"), 3)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    rows = merged.collect()
+    assert {(r.k, r.v) for r in rows} == {(k, "b" if k < 100 else "a") for k in range(500)} | {(None, "a")}
+    assert len(rows) == 501 and {r._bucket for r in rows} == {0, 1, 2, 3}
+
+
+def test_large_buckets_are_merged_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_PART", 20)
+    target = f"{scratch}/growing_{uuid.uuid4().hex}"
+    upsert.merge_delivery(spark, numbered(spark, [*range(2_000), None], "a"), target, "k")
+    table = upsert.merge_delivery(spark, numbered(spark, [*range(1_000, 3_000), None], "b"), target, "k")
+    got = table.collect()
+    assert len(got) == 3_001
+    assert {(r.k, r.v) for r in got} == {(k, "a" if k < 1_000 else "b") for k in range(3_000)} | {(None, "b")}
