standings_by_matchday: the table's rows are no longer shuffled

Symptom: the table has a row for every team on every date of its season, and it went through three shuffles: to fetch the day's results, to add them up and to rank the teams.
Evidence: 410,000 reports (10 MB) make 2.16 million rows. The job wrote and read 217 MB of shuffle, with at most 67 MB of execution memory in a task.
Fix: totals are added up over the days on which a team played, which are far fewer rows. They are spread over the season's dates only where these are ranked, month by month. Goals and dates are read from their text before the first shuffle. The number of tasks follows the number of results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 555 -> 510 s, shuffle 2.89 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 352 -> 210 MB; at 6 GB of input CPU 2134 -> 1810 s, shuffle 20.07 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 495 s, shuffle 2.89 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 210 MB.

@@ -30,7 +30,14 @@ from ledgerframe.functions.columns import (
     points_for,
     result_letter,
 )
-from ledgerframe.operators.relational import latest_per_key, persisted, rank_within, sql_query, top_n_per_group
+from ledgerframe.operators.relational import (
+    latest_per_key,
+    persisted,
+    rank_within,
+    spread,
+    sql_query,
+    top_n_per_group,
+)
 from ledgerframe.session import ensure_checkpoint_dir, fresh_path
 from ledgerframe.plans.upsert import deliver, delivery_log, merge_delivery
 from ledgerframe.sources.files import publish_parquet, read_csv, read_table, write_csv, write_parquet
@@ -51,6 +58,8 @@ MATCH_FEED_SCHEMA = StructType([
 
 GROUP = ("Div", "Season")
 MIN_MATCHES = 45
+# Tasks that spread a season's results over all of its dates take about so many results each.
+RESULTS_PER_TASK = 50_000
 
 
 def read_match_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,42 +228,56 @@ def division_results_summary(spark: SparkSession, source_dir: str, minimum: int
 def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of each division-season as it stood after every match date.
 
-    Per-team, per-date increments are aggregated first and checkpointed; the team-by-date grid of a
-    division-season is an equi-join of its teams with its dates (exactly the output
-    rows); running totals are a window per team ordered by date, and places a window
-    per division-season and date. All windows run on aggregated rows.
+    Results are summed up per team and date and stored. A team's totals hold from one of its
+    dates until its next, so they are kept as spells (one per date on which it played) and only spread over
+    the division-season's dates where these are ranked. Both happen month by month, so that the
+    table's rows, which outnumber the results, are never shuffled.
     """
-    latest = typed_matches(latest_reports(read_match_feed(spark, source_dir)))
-    dated = latest.withColumn("match_date", match_date("Date")).where(F.col("match_date").isNotNull())
+    typed = typed_matches(read_match_feed(spark, source_dir)).withColumn("match_date", match_date("Date"))
+    dated = latest_reports(typed).where(F.col("match_date").isNotNull())
     sides = match_sides(dated, keep=GROUP + ("match_date",))
     daily = (sides.groupBy(*GROUP, "Team", "match_date")
-             .agg(F.count("*").alias("d_played"),
-                  F.sum(F.coalesce("gf", F.lit(0))).cast("long").alias("d_goals"),
-                  F.sum(F.coalesce("ga", F.lit(0))).cast("long").alias("d_against"),
-                  F.sum("pts").cast("long").alias("d_points")))
+             .agg(F.count("*").alias("played"),
+                  F.sum(F.coalesce("gf", F.lit(0))).cast("long").alias("Goals"),
+                  F.sum(F.coalesce("ga", F.lit(0))).cast("long").alias("GoalsAgainst"),
+                  F.sum("pts").cast("long").alias("Points")))
     # The per-day table feeds three consumers; checkpointing it to the shared folder
     # computes the feed deduplication once and cuts the lineage.
     ensure_checkpoint_dir(spark)
     daily = daily.checkpoint()
-    teams = daily.select(*GROUP, "Team").distinct()
-    dates = daily.select(*GROUP, "match_date").distinct()
-    grid = teams.join(dates, list(GROUP))
-    filled = grid.join(daily, list(GROUP) + ["Team", "match_date"], "left").fillna(
-        0, subset=["d_played", "d_goals", "d_against", "d_points"])
-    upto = Window.partitionBy(*GROUP, "Team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
-    totals = filled.select(
-        *GROUP, "match_date", "Team",
-        F.sum("d_played").over(upto).alias("played"),
-        F.sum("d_goals").over(upto).alias("Goals"),
-        F.sum("d_against").over(upto).alias("GoalsAgainst"),
-        F.sum("d_points").over(upto).alias("Points"),
-    )
-    totals = totals.withColumn("GoalDifference", F.col("Goals") - F.col("GoalsAgainst"))
-    ranked = rank_within(totals, list(GROUP) + ["match_date"], place_order(), "Place")
+    dates = daily.select(*GROUP, "match_date").distinct().withColumn("month", F.trunc("match_date", "month"))
+    # A month has few dates, so these are hashed and the spells need no sort for the join.
+    spells = spread(team_spells(daily, dates), daily.count(), [*GROUP, "month"], RESULTS_PER_TASK)
+    totals = (spells.join(dates.hint("shuffle_hash"), [*GROUP, "month"])
+              .where((F.col("since") <= F.col("match_date")) & (F.col("match_date") < F.col("until")))
+              .withColumn("GoalDifference", F.col("Goals") - F.col("GoalsAgainst")))
+    # A date lies in one month, so the month changes no group; named here, it spares another shuffle.
+    ranked = rank_within(totals, [*GROUP, "month", "match_date"], place_order(), "Place")
     return ranked.select(*GROUP, "match_date", "Team", "played", "Goals", "GoalsAgainst", "Points",
                          "GoalDifference", "Place")
 
 
+def team_spells(daily: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each team's running totals with the days ``since`` and ``until`` (exclusive) which they hold, one row per ``month``.
+
+    A team's spells reach from the first to the last of its division-season's ``dates``, with zero totals
+    before its first match. Results without a team name are not added up.
+    """
+    counts = ["played", "Goals", "GoalsAgainst", "Points"]
+    season = dates.groupBy(*GROUP).agg(F.min("match_date").alias("first"),
+                                       F.date_add(F.max("match_date"), 1).alias("end"))
+    bounds = (daily.select(*GROUP, "Team").distinct().join(season, list(GROUP))
+              .select(*GROUP, "Team", F.explode(F.array("first", "end")).alias("match_date"),
+                      *[F.lit(0).cast("long").alias(c) for c in counts]))
+    by_date = Window.partitionBy(*GROUP, "Team").orderBy("match_date")
+    upto = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    spells = daily.where(F.col("Team").isNotNull()).unionByName(bounds).select(
+        *GROUP, "Team", F.col("match_date").alias("since"), F.lead("match_date").over(by_date).alias("until"),
+        *[F.sum(c).over(upto).alias(c) for c in counts])
+    months = F.sequence(F.trunc("since", "month"), F.date_sub("until", 1), F.expr("INTERVAL 1 MONTH"))
+    return spells.where(F.col("since") < F.col("until")).withColumn("month", F.explode(months))
+
+
 def team_form_last5(spark: SparkSession, source_dir: str, last: int = 5) -> DataFrame:
     """Each team's last five results of a season, most recent first, with their points."""
     latest = typed_matches(latest_reports(read_match_feed(spark, source_dir)))

@@ -136,6 +136,29 @@ def test_matchday_table_lists_teams_yet_to_play(spark, scratch):
         (1, "A", 1, 3, 1), (1, "B", 1, 0, 3), (1, "C", 0, 0, 2), (8, "A", 2, 3, 2), (8, "B", 1, 0, 3), (8, "C", 1, 3, 1)}
 
 
+def test_matchday_table_over_breaks_repeated_dates_and_unnamed_teams(spark, scratch):
+    at = dt.datetime(2024, 6, 1)
+    matches = feed(spark, [(1, "A", "B", "1", "0", at, "30/11/2023"), (2, "A", "B", "0", "0", at, "30/11/2023"),
+                           (3, "B", None, "3", "0", at, "01/02/2024"), (4, "B", "A", "1", "0", at, "29/02/2024")])
+    matches.write.parquet(f"{scratch}/winter_break/match_results.parquet")
+    table = league.standings_by_matchday(spark, f"{scratch}/winter_break")
+    rows = {(str(r.match_date), r.Team): (r.played, r.Points, r.GoalDifference, r.Place) for r in table.collect()}
+    assert table.count() == len(rows) == 9
+    assert rows == {
+        ("2023-11-30", "A"): (2, 4, 1, 1), ("2023-11-30", "B"): (2, 1, -1, 2), ("2023-11-30", None): (0, 0, 0, 3),
+        ("2024-02-01", "A"): (2, 4, 1, 2), ("2024-02-01", "B"): (3, 4, 2, 1), ("2024-02-01", None): (0, 0, 0, 3),
+        ("2024-02-29", "A"): (3, 4, 0, 2), ("2024-02-29", "B"): (4, 7, 3, 1), ("2024-02-29", None): (0, 0, 0, 3)}
+
+
+@pytest.mark.parametrize("results_per_task", [1, 50_000])
+def test_matchday_rows_are_ranked_where_they_are_made(spark, sf_small, monkeypatch, results_per_task):
+    monkeypatch.setattr(league, "RESULTS_PER_TASK", results_per_task)
+    table = league.standings_by_matchday(spark, sf_small)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert_same(table, sf_small, league.STANDINGS_BY_MATCHDAY_SQL)
+
+
 def test_unparseable_kickoff_counts_in_reports_only(spark, scratch):
     row = (1, "A", "B", "1", "0", dt.datetime(2024, 3, 5), "31/02/2024")
     feed(spark, [row, row, (*row[:3], "2", *row[4:5], dt.datetime(2024, 3, 6), row[6])]).write.parquet(
