@@ -110,7 +110,12 @@ def place_order():
 
 def standings(matches: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
     """Ranked standings from one row per match (already deduplicated)."""
-    totals = team_totals(match_sides(typed_matches(matches), keep=groups), keys=tuple(groups) + ("Team",))
+    return standings_of_typed(typed_matches(matches), groups)
+
+
+def standings_of_typed(typed: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
+    """:func:`standings` from matches that went through :func:`typed_matches` before."""
+    totals = team_totals(match_sides(typed, keep=groups), keys=tuple(groups) + ("Team",))
     ranked = rank_within(totals, list(groups), place_order(), "Place")
     return ranked.select(*groups, "Team", "Goals", "GoalsAgainst", "Points", "GoalDifference", "Place")
 
@@ -145,6 +150,8 @@ def standings_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
                                                           ("Place", "place")) for table in ("first", "final")]))
 
 
+# A league's file has a few dozen short lines; the CSV parser would set aside a million characters for each file.
+SMALL_FILE_CHARS = 16_384
 STANDINGS_TYPES = ("Div string, Season string, Team string, Goals bigint, GoalsAgainst bigint, Points bigint, "
                    "GoalDifference bigint, Place bigint")
 
@@ -152,16 +159,20 @@ STANDINGS_TYPES = ("Div string, Season string, Team string, Goals bigint, GoalsA
 def standings_csv_export(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Publishes the standings as one headered CSV file per division-season, teams in order of place.
 
-    A file's folder is named by a digest of division and season, which may hold any characters.
+    A file's folder is named by a digest of division and season, which may hold any characters. These
+    folders lie in up to 256 others, named by the digest's first two digits: Spark lists a folder with
+    many subfolders by one task for each of them.
     Returns the files' rows with ``file``, the path below the export folder.
     """
-    table = standings(latest_reports(read_match_feed(spark, source_dir)))
+    # Typed first, so that goals are numbers and not text in the shuffle that finds the latest reports.
+    table = standings_of_typed(latest_reports(typed_matches(read_match_feed(spark, source_dir))))
     league = F.sha2(F.to_json(F.struct(*GROUP)), 256)
     path = output_path or fresh_path(spark, "standings_csv_export")
-    write_csv(table.withColumn("league", league).repartition("league").sortWithinPartitions("league", "Place"),
-              path, partition_by=["league"])
-    rows = read_csv(spark, path, StructType.fromDDL(STANDINGS_TYPES))
-    return rows.select(*table.columns, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
+    # Ranking has brought each division-season into one task, which writes its file.
+    folders = table.withColumn("league", league).withColumn("shelf", F.substring("league", 1, 2))
+    write_csv(folders.sortWithinPartitions("shelf", "league", "Place"), path, partition_by=["shelf", "league"])
+    rows = read_csv(spark, path, StructType.fromDDL(STANDINGS_TYPES), buffer_chars=SMALL_FILE_CHARS)
+    return rows.select(*table.columns, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
 
 
 def match_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:

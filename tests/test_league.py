@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from ledgerframe.functions.columns import goal_value, kickoff_epoch_seconds, match_date
 from ledgerframe.plans import league
+from ledgerframe.sources.files import read_csv, write_csv
 
 def feed(spark, rows):
     """Builds a match feed from (match_id, home, away, fthg, ftag[, reported_at[, date]]) tuples."""
@@ -203,3 +205,21 @@ def test_csv_export_writes_one_ordered_file_per_league(spark, odd_dir, scratch):
         with open(f"{out}/{name}", newline="", encoding="utf-8") as f:
             places = [int(r["Place"]) for r in csv.DictReader(f)]
         assert places == list(range(1, len(places) + 1))
+
+
+def test_csv_export_deals_rows_out_once_for_ranks_and_files(spark, sf_mid, scratch, monkeypatch):
+    written, write = [], league.write_csv
+    monkeypatch.setattr(league, "write_csv", lambda df, *args, **kwargs: written.append(df) or write(df, *args, **kwargs))
+    rows = league.standings_csv_export(spark, sf_mid, f"{scratch}/shelves")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    # By match, by team and by division-season.
+    assert plan.count("Exchange ") == 3
+    files = [r.file for r in rows.select("file").distinct().collect()]
+    assert all(os.path.isfile(f"{scratch}/shelves/{name}") for name in files)
+    assert len(os.listdir(f"{scratch}/shelves")) <= 256 + 2
+
+
+def test_csv_values_longer_than_the_buffer_stay_whole(spark, scratch):
+    df = spark.createDataFrame([(1, 'ä", \n' * 500), (2, None), (3, "")], "k int, v string")
+    path = write_csv(df, f"{scratch}/long_values")
+    assert sorted(read_csv(spark, path, df.schema, buffer_chars=64).collect()) == sorted(df.collect())
